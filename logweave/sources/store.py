@@ -8,7 +8,7 @@ copies.  :func:`compact_log_store` rewrites a store clustered by time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,6 +18,27 @@ from logweave.schema import LOG_COLUMNS, LOG_RECORD_SCHEMA, conform_logs
 BATCH_COLUMN = "ingest_batch"
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: str, partition_by: tuple[str, ...] = ("log_date",)) -> int:
+    """Write one batch below ``path`` idempotently; return the rows written.
+
+    The batch lands in its own ``<partition_by>/ingest_batch=<batch_id>``
+    partitions with dynamic partition overwrite: a retried or replayed batch
+    replaces exactly what it wrote before, and a batch without rows creates
+    no partition.  Rows are counted while writing, not by a second pass.
+    """
+    seen = Observation()
+    batch = rows.withColumn(BATCH_COLUMN, F.lit(str(batch_id))).observe(
+        seen, F.count(F.lit(1)).alias("rows")
+    )
+    (
+        batch.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, BATCH_COLUMN)
+        .parquet(path)
+    )
+    return int(seen.get["rows"])
+
+
 def append_log_store(records: DataFrame, store_path: str, batch_id: str) -> bool:
     """Append one batch of records to the store; return whether it wrote.
 
@@ -25,18 +46,18 @@ def append_log_store(records: DataFrame, store_path: str, batch_id: str) -> bool
     writes nothing.  Writing the same ``batch_id`` again replaces that
     batch's partitions, so retries and replays add nothing.
     """
-    batch = conform_logs(records).withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-    if batch.isEmpty():
+    if records.isEmpty():
         return False
-    (
-        batch.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("log_date", BATCH_COLUMN)
-        .parquet(store_path)
-    )
+    write_batch(conform_logs(records), store_path, batch_id)
     return True
 
 
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows written by :func:`write_batch`, with the given columns."""
+    full = StructType([*schema.fields, StructField(BATCH_COLUMN, StringType())])
+    return spark.read.schema(full).option("basePath", path).parquet(path).select(*schema.fieldNames())
+
+
 def read_log_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The store's nine columns; ``log_date`` stays a partition column."""
     return (
