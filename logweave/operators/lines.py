@@ -31,9 +31,15 @@ OUTCOMES = ("blank", "parsed", "no_match", "bad_timestamp", "bad_response_time")
 REJECT_REASONS = OUTCOMES[2:]
 
 
-def distinct_positions(lines: DataFrame, position: list[str] | None = None) -> DataFrame:
-    """One row per line position; repeated positions are copies of one line."""
-    return lines.dropDuplicates(position or POSITION)
+def distinct_positions(lines: DataFrame) -> DataFrame:
+    """One row per line position; repeated positions are copies of one line.
+
+    Copies of a line are equal rows, and every derived column is a function
+    of the row, so a hash ``distinct`` over the projected columns keeps one
+    row per position without the sort that ``dropDuplicates`` plans for
+    string columns.
+    """
+    return lines.distinct()
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -45,7 +51,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every input row with ``outcome`` and the seven parsed fields (null unless parsed).
 
-    Keeps the input's columns; does not remove repeated positions.
+    Keeps the input's columns; does not remove repeated positions.  The
+    classification ends in a generator, so filters on ``outcome`` stay above
+    it and the regular expressions run once per line instead of being copied
+    into a pushed-down filter.
     """
     stripped = strip_line(F.col("value"))
     with_text = lines.withColumn("_stripped", stripped).withColumn(
@@ -74,28 +83,27 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_response_time").isNull(), F.lit("bad_response_time"))
         .otherwise(F.lit("parsed"))
     )
-    parsed = F.col("outcome") == "parsed"
-    return typed.withColumn("outcome", outcome).select(
-        *lines.columns,
-        "outcome",
+    with_outcome = typed.withColumn("_outcome", outcome)
+    parsed = F.col("_outcome") == "parsed"
+    result = F.struct(
+        F.col("_outcome").alias("outcome"),
         *[F.when(parsed, F.col(f"_{name}")).alias(name) for name in PARSED_FIELDS],
     )
+    return with_outcome.select(*lines.columns, F.inline(F.array(result)))
 
 
 def parse_log_lines(lines: DataFrame, position: list[str] | None = None) -> DataFrame:
     """One row per parsed line: its position and the seven typed fields."""
     position = position or POSITION
     parsed = classify_lines(lines).where(F.col("outcome") == "parsed")
-    return distinct_positions(parsed.select(*position, *PARSED_FIELDS), position)
+    return distinct_positions(parsed.select(*position, *PARSED_FIELDS))
 
 
 def rejected_lines(lines: DataFrame, position: list[str] | None = None) -> DataFrame:
     """One row per non-blank line that does not parse: position, original value, reason."""
     position = position or POSITION
     rejected = classify_lines(lines).where(F.col("outcome").isin(*REJECT_REASONS))
-    return distinct_positions(
-        rejected.select(*position, "value", F.col("outcome").alias("reason")), position
-    )
+    return distinct_positions(rejected.select(*position, "value", F.col("outcome").alias("reason")))
 
 
 def line_accounting(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -71,21 +72,26 @@ def ingest_lines(
     if lines.isEmpty():
         return IngestResult(str(batch_id), 0, 0)
     stamp = F.lit(as_utc(load_time) if load_time is not None else dt.datetime.now(UTC))
-    classified = classify_lines(lines)
-    parsed = distinct_positions(
-        classified.where(F.col("outcome") == "parsed").select(*position, *PARSED_FIELDS), position
-    ).select(
-        *position,
-        *PARSED_FIELDS,
-        stamp.alias("ingestion_time"),
-        F.to_date("timestamp").alias("log_date"),
-    )
-    rejected = distinct_positions(
-        classified.where(F.col("outcome").isin(*REJECT_REASONS)).select(
-            *position, "value", F.col("outcome").alias("reason")
-        ),
-        position,
-    ).withColumn("ingestion_time", stamp)
-    written = write_batch(parsed, store_path, batch_id)
-    quarantined = write_batch(rejected, quarantine_path, batch_id, partition_by=("reason",))
+    rejected_value = F.when(F.col("outcome").isin(*REJECT_REASONS), F.col("value"))
+    # One classification pass; its de-duplicated result is kept on disk for
+    # the two writes instead of running the regular expressions twice.
+    outcomes = distinct_positions(
+        classify_lines(lines)
+        .where(F.col("outcome") != "blank")
+        .select(*position, "outcome", *PARSED_FIELDS, rejected_value.alias("value"))
+    ).persist(StorageLevel.DISK_ONLY)
+    try:
+        parsed = outcomes.where(F.col("outcome") == "parsed").select(
+            *position,
+            *PARSED_FIELDS,
+            stamp.alias("ingestion_time"),
+            F.to_date("timestamp").alias("log_date"),
+        )
+        rejected = outcomes.where(F.col("outcome") != "parsed").select(
+            *position, "value", F.col("outcome").alias("reason"), stamp.alias("ingestion_time")
+        )
+        written = write_batch(parsed, store_path, batch_id)
+        quarantined = write_batch(rejected, quarantine_path, batch_id, partition_by=("reason",))
+    finally:
+        outcomes.unpersist()
     return IngestResult(str(batch_id), written, quarantined)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.operators import lines as ops
 from logweave.plans.defaults import DAY_HOURS, DEFAULT_AS_OF
 from logweave.plans.ingest import ingest_lines, ingested_schema, quarantine_schema
-from logweave.session import configure, new_work_dir
+from logweave.session import configure, new_work_dir, spread_for_cpu
 from logweave.sources.archive import archive_lines, read_archive
 from logweave.sources.store import read_batches
 from logweave.sources.tables import read_log_lines, table_path
@@ -20,8 +20,9 @@ Moment = dt.datetime | str
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed lines, spread over all cores for parsing."""
     configure(spark)
-    return read_log_lines(spark, table_path(tables_dir, "log_lines"))
+    return spread_for_cpu(read_log_lines(spark, table_path(tables_dir, "log_lines")))
 
 
 def input_batch_id(path: str) -> str:
@@ -78,6 +79,6 @@ def archive_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy every landed line, unchanged, to a new text archive; return it read back."""
     source = table_path(tables_dir, "log_lines")
     archive = f"{new_work_dir(spark, 'archive')}/raw"
-    lines = ops.distinct_positions(landed_lines(spark, tables_dir))
+    lines = ops.distinct_positions(landed_lines(spark, tables_dir).select(*ops.POSITION, "value"))
     archive_lines(lines, archive, input_batch_id(source))
     return read_archive(spark, archive)

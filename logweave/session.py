@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC so that hours, dates and 5-minute buckets are
 # UTC; microsecond timestamps in Parquet so row-group statistics on
@@ -54,3 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder below :func:`checkpoint_root` for one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over all cores when its scan yields fewer splits.
+
+    A large input already has many more splits than cores and is returned
+    as is (no shuffle); a small, unsplittable file is redistributed
+    round-robin so that parsing is not left to a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

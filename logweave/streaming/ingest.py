@@ -95,7 +95,7 @@ def start_line_archive(
     lines = unique_landed_lines(read_landed_lines(spark, landing_dir, max_files_per_trigger))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        archive_lines(distinct_positions(batch), archive_path, f"stream-{batch_key(batch_id)}")
+        archive_lines(distinct_positions(batch.select(*POSITION, "value")), archive_path, f"stream-{batch_key(batch_id)}")
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, processing_time, available_now).start()
