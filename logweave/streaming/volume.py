@@ -4,7 +4,7 @@ A stateful windowed count runs in update mode: each micro-batch emits the
 buckets whose counts changed, and they are written keyed by the batch id.
 Reading takes, per bucket, the count from the latest batch that updated it.
 A row is dropped only when its time is more than the watermark delay behind
-the latest time seen in earlier micro-batches.
+the latest time seen in earlier micro-batches among rows stored on time.
 """
 
 from __future__ import annotations
@@ -30,9 +30,18 @@ VOLUME_UPDATE_SCHEMA = StructType(
 
 
 def windowed_counts(records: DataFrame, watermark: str = LATE_ROW_WATERMARK, minutes: int = VOLUME_BUCKET_MINUTES) -> DataFrame:
-    """Rows per clock-aligned bucket, with late rows bounded by ``watermark``."""
+    """Rows per clock-aligned bucket, with late rows bounded by ``watermark``.
+
+    Rows dated after the moment they were stored (clock skew) get a
+    watermark of their own.  Spark's global watermark is the minimum over
+    both, so a single far-future row cannot push the watermark past the
+    history and drop the good rows that follow it.
+    """
+    ahead = F.col("timestamp") > F.col("ingestion_time")
+    on_time = records.where(~ahead | F.col("ingestion_time").isNull()).withWatermark("timestamp", watermark)
+    skewed = records.where(ahead).withWatermark("timestamp", watermark)
     return (
-        records.withWatermark("timestamp", watermark)
+        on_time.unionByName(skewed)
         .groupBy(F.window("timestamp", f"{minutes} minutes").alias("bucket"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
