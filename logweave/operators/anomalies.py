@@ -76,19 +76,30 @@ def latency_findings(
     keys: Sequence[str] = (),
     min_rows: int = MIN_ROWS,
     sigmas: float = SIGMAS,
+    bounded_groups: bool = False,
 ) -> DataFrame:
-    """Per group with ``n >= min_rows`` and a slow row: keys, count, threshold, avg_value."""
+    """Per group with ``n >= min_rows`` and a slow row: keys, count, threshold, avg_value.
+
+    ``bounded_groups`` states that the number of groups has a known small
+    bound (hours of a backfill), so the baseline is always broadcast;
+    otherwise Spark's size check decides.
+    """
     keys = list(keys)
     baseline = latency_baseline(logs, keys, sigmas)
     slow_stats = [F.count(F.lit(1)).alias("count"), F.avg("response_time").alias("avg_value")]
     if keys:
-        slow = (
-            logs.join(baseline.select(*keys, "threshold"), keys)
+        # The baseline is one small row per group: filtered to groups with
+        # enough rows, it is joined to the rows (broadcast when small) and
+        # its n and threshold ride along through the aggregation.
+        eligible = baseline.where(F.col("n") >= min_rows).select(*keys, "n", "threshold")
+        if bounded_groups:
+            eligible = F.broadcast(eligible)
+        found = (
+            logs.join(eligible, keys)
             .where(F.col("response_time") > F.col("threshold"))
             .groupBy(*keys)
-            .agg(*slow_stats)
+            .agg(*slow_stats, F.max("n").alias("n"), F.max("threshold").alias("threshold"))
         )
-        found = baseline.join(slow, keys)
     else:
         row = baseline.select(F.struct("n", "threshold").alias("b")).scalar()
         found = (
@@ -135,13 +146,14 @@ def findings(
     min_rows: int = MIN_ROWS,
     sigmas: float = SIGMAS,
     max_error_pct: float = MAX_ERROR_PCT,
+    bounded_groups: bool = False,
 ) -> DataFrame:
     """Both rules per group as rows of ``keys + FINDING_COLUMNS``, latency first.
 
     Unused fields of a finding are null.
     """
     keys = list(keys)
-    latency = latency_findings(logs, keys, min_rows, sigmas).select(
+    latency = latency_findings(logs, keys, min_rows, sigmas, bounded_groups).select(
         *keys,
         F.lit(LATENCY_FINDING).alias("type"),
         "count",

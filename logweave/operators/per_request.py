@@ -36,6 +36,16 @@ from logweave.operators.topk import (
 
 REQUEST = ["request_id"]
 
+# Up to this many requests, tables with one row (or one row per day) per
+# request are broadcast explicitly; beyond it Spark's shuffle joins, with
+# adaptive skew splitting, take over.
+BROADCAST_REQUESTS_MAX = 100_000
+
+
+def small_request_set(requests: DataFrame) -> bool:
+    """Whether per-request side tables are small enough to always broadcast."""
+    return requests.count() <= BROADCAST_REQUESTS_MAX
+
 
 def request_ranges(requests: DataFrame) -> DataFrame:
     """``request_id``, ``since`` (inclusive start) and ``requested_at`` per request."""
@@ -51,6 +61,7 @@ def rows_per_request(logs: DataFrame, requests: DataFrame) -> DataFrame:
     ranges = request_ranges(requests)
     margin_days = PARTITION_MARGIN.days
     bounds = ranges.agg(
+        F.count(F.lit(1)).alias("requests"),
         F.unix_micros(F.min("since")).alias("since"),
         F.date_sub(F.to_date(F.min("since")), margin_days).alias("first_day"),
         F.date_add(F.to_date(F.max("requested_at")), margin_days).alias("last_day"),
@@ -64,6 +75,8 @@ def rows_per_request(logs: DataFrame, requests: DataFrame) -> DataFrame:
             F.sequence(F.date_sub(F.to_date("since"), margin_days), F.lit(last_day))
         ).alias("_band"),
     )
+    if bounds["requests"] <= BROADCAST_REQUESTS_MAX:
+        bands = F.broadcast(bands)
     candidates = logs.where(
         (F.col("log_date") >= F.lit(first_day))
         & (F.col("timestamp") >= F.timestamp_micros(F.lit(bounds["since"])))
@@ -144,12 +157,15 @@ def response_time_histogram_per_request(rows: DataFrame, max_bins: int = metrics
     return metrics.histogram_from_values(metrics.value_counts(rows, REQUEST), REQUEST, max_bins)
 
 
-def recent_logs_per_request(rows: DataFrame, n: int = RECENT_LOGS_N) -> DataFrame:
+def recent_logs_per_request(rows: DataFrame, n: int = RECENT_LOGS_N, broadcast_floors: bool = True) -> DataFrame:
     """Per request: the ``n`` newest rows with rank.
 
     A cheap first pass counts rows per request and second; the newest second
     at which a request has accumulated ``n`` rows is a safe time floor, so
-    only rows at or after it are sorted and ranked.
+    only rows at or after it are ranked.  The floors (one row per request)
+    are broadcast when ``broadcast_floors`` (see :func:`small_request_set`),
+    so the request rows are never shuffled by request for this join; the
+    final ranking shuffles only each partition's first ``n`` rows per request.
     """
     second = F.date_trunc("second", "timestamp")
     per_second = rows.groupBy("request_id", second.alias("_second")).agg(F.count(F.lit(1)).alias("_n"))
@@ -161,7 +177,7 @@ def recent_logs_per_request(rows: DataFrame, n: int = RECENT_LOGS_N) -> DataFram
         .groupBy("request_id")
         .agg(F.max(F.when(F.col("_seen") >= n, F.col("_second"))).alias("_floor"))
     )
-    candidates = rows.join(floors, "request_id").where(
+    candidates = rows.join(F.broadcast(floors) if broadcast_floors else floors, "request_id").where(
         F.col("_floor").isNull() | (F.col("timestamp") >= F.col("_floor"))
     )
     order = [F.col("timestamp").desc()] + [F.col(c).asc_nulls_last() for c in RECENT_COLUMNS[1:]]

@@ -56,9 +56,13 @@ def hour_windows(logs: DataFrame, as_of: Moment, hours: int) -> DataFrame:
 def hourly_anomaly_backfill(
     spark: SparkSession, tables_dir: str, as_of: Moment = DEFAULT_AS_OF, hours: int = BACKFILL_HOURS
 ) -> DataFrame:
-    """Both anomaly rules for every hour of the history: one row per finding."""
+    """Both anomaly rules for every hour of the history: one row per finding.
+
+    The per-hour baseline has at most ``hours`` rows, so it is broadcast to
+    the rows rather than shuffling the history by hour.
+    """
     windows = hour_windows(_store(spark, tables_dir), as_of, hours)
-    return rules.findings(windows, ["hour_end"])
+    return rules.findings(windows, ["hour_end"], bounded_groups=True)
 
 
 _BACKFILL_ROWS_SQL = (

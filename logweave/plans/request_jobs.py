@@ -14,12 +14,15 @@ from logweave.session import configure
 from logweave.sources.tables import read_log_records, read_range_requests, table_path
 
 
+def requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return read_range_requests(spark, table_path(tables_dir, "range_requests"))
+
+
 def request_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request's rows, tagged with ``request_id``."""
-    configure(spark)
     logs = read_log_records(spark, table_path(tables_dir, "log_records"))
-    requests = read_range_requests(spark, table_path(tables_dir, "range_requests"))
-    return ops.rows_per_request(logs, requests)
+    return ops.rows_per_request(logs, requests_table(spark, tables_dir))
 
 
 REQUEST_ROWS_SQL = (
@@ -125,7 +128,8 @@ RESPONSE_TIME_HISTOGRAM_PER_REQUEST_SQL = (
 
 def recent_logs_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 newest rows per request."""
-    return ops.recent_logs_per_request(request_rows(spark, tables_dir))
+    small = ops.small_request_set(requests_table(spark, tables_dir))
+    return ops.recent_logs_per_request(request_rows(spark, tables_dir), broadcast_floors=small)
 
 
 RECENT_LOGS_PER_REQUEST_SQL = (
