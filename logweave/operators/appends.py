@@ -31,12 +31,17 @@ FILE_KEY = ["source_file", "byte_offset"]
 
 
 def unique_chunks(appends: DataFrame) -> DataFrame:
-    """One row per ``(source_file, byte_offset)``; repeated chunks are copies."""
-    return appends.select("source_file", "byte_offset", "chunk").dropDuplicates(FILE_KEY)
+    """One row per ``(source_file, byte_offset)``; repeated chunks are equal rows."""
+    return appends.select("source_file", "byte_offset", "chunk").distinct()
 
 
 def open_line_starts(chunks: DataFrame) -> DataFrame:
-    """Per chunk: ``prev_open``, the start of the line open before the chunk begins."""
+    """Per chunk offset: ``prev_open``, the start of the line open before it begins.
+
+    Only maxima over strictly smaller offsets are taken, so repeated chunks
+    need not be removed first: copies change no maximum and get equal
+    results.  The output has one row per distinct ``(source_file, byte_offset)``.
+    """
     chunk = F.col("chunk")
     after_last_lf = F.octet_length(F.substring_index(chunk, "\n", -1))
     open_at_end = (
@@ -52,7 +57,7 @@ def open_line_starts(chunks: DataFrame) -> DataFrame:
     earlier_in_segment = (
         Window.partitionBy("source_file", "_segment")
         .orderBy("byte_offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     earlier_segments = (
         Window.partitionBy("source_file").orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
@@ -71,13 +76,14 @@ def open_line_starts(chunks: DataFrame) -> DataFrame:
             "byte_offset",
             F.coalesce(F.greatest("_in_segment", "_carry"), F.lit(0)).cast("bigint").alias("prev_open"),
         )
+        .distinct()
     )
 
 
-def chunk_pieces(chunks: DataFrame) -> DataFrame:
-    """Chunks split on line feeds: one row per piece with its byte start and line start."""
-    starts = open_line_starts(chunks)
-    with_start = chunks.join(starts, FILE_KEY)
+def chunk_pieces(appends: DataFrame) -> DataFrame:
+    """Unique chunks split on line feeds: one row per piece with its byte and line start."""
+    starts = open_line_starts(appends.select("source_file", "byte_offset", "chunk"))
+    with_start = unique_chunks(appends).join(starts, FILE_KEY)
     exploded = with_start.select(
         "source_file",
         "byte_offset",
@@ -108,7 +114,7 @@ def drop_carriage_return(text):
 
 def lines_from_appends(appends: DataFrame) -> DataFrame:
     """Every complete line as ``(source_file, line_offset, value)``."""
-    pieces = chunk_pieces(unique_chunks(appends))
+    pieces = chunk_pieces(appends)
     whole = F.col("ends_line") & (F.col("line_start") == F.col("piece_start"))
     single = pieces.where(whole).select(
         "source_file", F.col("line_start").alias("line_offset"), drop_carriage_return(F.col("text")).alias("value")
