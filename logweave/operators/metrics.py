@@ -8,7 +8,7 @@ keys never form groups; repeated rows count each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.timecols import bucket_start
@@ -41,15 +41,11 @@ def service_counts(logs: DataFrame) -> DataFrame:
 def level_share(logs: DataFrame) -> DataFrame:
     """Each level's count and percentage of the rows with a level.
 
-    The denominator is a sum over the few aggregated rows, not over the logs.
+    The denominator is a scalar subquery over the few aggregated rows.
     """
     counts = level_counts(logs)
-    everything = Window.partitionBy()
-    return counts.select(
-        "level",
-        "count",
-        (F.lit(100.0) * F.col("count") / F.sum("count").over(everything)).alias("share"),
-    )
+    leveled = counts.agg(F.sum("count").alias("total")).scalar()
+    return counts.select("level", "count", (F.lit(100.0) * F.col("count") / leveled).alias("share"))
 
 
 def response_time_stats(logs: DataFrame) -> DataFrame:

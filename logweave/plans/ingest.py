@@ -21,23 +21,26 @@ from logweave.functions.timecols import UTC, as_utc
 from logweave.operators.lines import POSITION, REJECT_REASONS, classify_lines, distinct_positions
 from logweave.schema import LOG_RECORD_SCHEMA, PARSED_FIELDS
 from logweave.sources.store import write_batch
+from logweave.sources.tables import read_text_lines
 
 _FIELDS = {f.name: f for f in LOG_RECORD_SCHEMA.fields}
+_POSITION_TYPES = {"source_file": StringType(), "line_no": LongType(), "line_offset": LongType()}
+
+# Lines read from plain text files are identified by their file only.
+TEXT_POSITION = ["source_file"]
 
 
 def ingested_schema(position: list[str]) -> StructType:
     """Store rows that keep their source position in front of the log columns."""
-    pos_types = {"source_file": StringType(), "line_no": LongType(), "line_offset": LongType()}
     return StructType(
-        [StructField(p, pos_types[p]) for p in position]
+        [StructField(p, _POSITION_TYPES[p]) for p in position]
         + [_FIELDS[name] for name in PARSED_FIELDS + ["ingestion_time", "log_date"]]
     )
 
 
 def quarantine_schema(position: list[str]) -> StructType:
-    pos_types = {"source_file": StringType(), "line_no": LongType(), "line_offset": LongType()}
     return StructType(
-        [StructField(p, pos_types[p]) for p in position]
+        [StructField(p, _POSITION_TYPES[p]) for p in position]
         + [
             StructField("value", StringType()),
             StructField("reason", StringType()),
@@ -62,11 +65,14 @@ def ingest_lines(
     batch_id: str,
     load_time: dt.datetime | str | None = None,
     position: list[str] | None = None,
+    positions_repeat: bool = True,
 ) -> IngestResult:
     """Load one batch of raw lines; repeated positions load once.
 
     ``ingestion_time`` is one value for the whole batch (``load_time``,
-    default now).  ``log_date`` is the UTC date of the parsed time.
+    default now).  ``log_date`` is the UTC date of the parsed time.  With
+    ``positions_repeat=False`` (lines read from files, where equal text is
+    always a separate line) nothing is de-duplicated.
     """
     position = position or POSITION
     if lines.isEmpty():
@@ -75,11 +81,14 @@ def ingest_lines(
     rejected_value = F.when(F.col("outcome").isin(*REJECT_REASONS), F.col("value"))
     # One classification pass; its de-duplicated result is kept on disk for
     # the two writes instead of running the regular expressions twice.
-    outcomes = distinct_positions(
+    outcomes = (
         classify_lines(lines)
         .where(F.col("outcome") != "blank")
         .select(*position, "outcome", *PARSED_FIELDS, rejected_value.alias("value"))
-    ).persist(StorageLevel.DISK_ONLY)
+    )
+    if positions_repeat:
+        outcomes = distinct_positions(outcomes)
+    outcomes = outcomes.persist(StorageLevel.DISK_ONLY)
     try:
         parsed = outcomes.where(F.col("outcome") == "parsed").select(
             *position,
@@ -95,3 +104,22 @@ def ingest_lines(
     finally:
         outcomes.unpersist()
     return IngestResult(str(batch_id), written, quarantined)
+
+
+def ingest_text_files(
+    spark,
+    paths: list[str],
+    store_path: str,
+    quarantine_path: str,
+    batch_id: str,
+    load_time: dt.datetime | str | None = None,
+) -> IngestResult:
+    """Load plain UTF-8 log files: every line of every file, none de-duplicated.
+
+    Lines are split on line feeds only; a carriage return before the line
+    feed is outer white space and is stripped with the rest.
+    """
+    lines = read_text_lines(spark, *paths)
+    return ingest_lines(
+        lines, store_path, quarantine_path, batch_id, load_time, TEXT_POSITION, positions_repeat=False
+    )

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from logweave.functions.timecols import UTC
 from logweave.operators.lines import POSITION, distinct_positions
-from logweave.plans.ingest import ingest_lines
+from logweave.plans.ingest import TEXT_POSITION, ingest_lines
 from logweave.sources.archive import archive_lines
 from logweave.streaming.common import batch_key, prepare, read_landed_lines, with_trigger
 
@@ -99,3 +99,38 @@ def start_line_archive(
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, processing_time, available_now).start()
+
+
+def start_text_ingest(
+    spark: SparkSession,
+    text_dir: str,
+    store_path: str,
+    quarantine_path: str,
+    checkpoint_dir: str,
+    processing_time: str = "3 seconds",
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+    path_glob: str | None = None,
+) -> StreamingQuery:
+    """Parse finished plain-text log files moved into ``text_dir``.
+
+    Each file is read once (the file source records it in the checkpoint);
+    every line of it loads, equal text included.  Use ``path_glob`` (for
+    example ``*.log``) to pick files in a shared folder.
+    """
+    prepare(spark)
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    lines = reader.text(text_dir).selectExpr("_metadata.file_path AS source_file", "value")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        ingest_lines(
+            batch, store_path, quarantine_path, batch_key(batch_id),
+            position=TEXT_POSITION, positions_repeat=False,
+        )
+
+    writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    return with_trigger(writer, processing_time, available_now).start()
