@@ -20,7 +20,7 @@ from logweave.functions.timecols import UTC
 from logweave.operators.lines import POSITION, distinct_positions
 from logweave.plans.ingest import TEXT_POSITION, ingest_lines
 from logweave.sources.archive import archive_lines
-from logweave.streaming.common import batch_key, prepare, read_landed_lines, with_trigger
+from logweave.streaming.common import batch_key, for_each_batch, prepare, read_landed_lines, with_trigger
 
 # How long a line position is remembered to drop its re-sent copies.
 DEDUP_WATERMARK = "24 hours"
@@ -67,7 +67,7 @@ def start_line_ingest(
         metrics = batch.sparkSession.createDataFrame(row, INGEST_METRICS_SCHEMA)
         metrics.coalesce(1).write.mode("overwrite").parquet(f"{metrics_path}/batch={key}")
 
-    writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = lines.writeStream.foreachBatch(for_each_batch(each_batch)).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, processing_time, available_now).start()
 
 
@@ -97,7 +97,7 @@ def start_line_archive(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         archive_lines(distinct_positions(batch.select(*POSITION, "value")), archive_path, f"stream-{batch_key(batch_id)}")
 
-    writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = lines.writeStream.foreachBatch(for_each_batch(each_batch)).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, processing_time, available_now).start()
 
 
@@ -132,5 +132,5 @@ def start_text_ingest(
             position=TEXT_POSITION, positions_repeat=False,
         )
 
-    writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = lines.writeStream.foreachBatch(for_each_batch(each_batch)).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, processing_time, available_now).start()

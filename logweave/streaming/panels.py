@@ -28,6 +28,7 @@ from logweave.streaming.common import (
     AsOf,
     as_of_key,
     batch_key,
+    for_each_batch,
     prepare,
     read_landed_records,
     trigger_as_of,
@@ -72,7 +73,7 @@ def start_store_refresh(
         append_log_store(batch, store_path, batch_key(batch_id))
         refresh(read_log_store(batch.sparkSession, store_path), clock())
 
-    writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = records.writeStream.foreachBatch(for_each_batch(each_batch)).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, processing_time, available_now).start()
 
 
