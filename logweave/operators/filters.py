@@ -52,3 +52,14 @@ def error_rows(logs: DataFrame) -> DataFrame:
 def level_rows(logs: DataFrame, level: str) -> DataFrame:
     """Rows of exactly one level."""
     return logs.where(F.col("level") == F.lit(level))
+
+
+# Columns the dashboard's recent-rows table shows, in display order.
+DISPLAY_COLUMNS = ["timestamp", "level", "service", "user_id", "message", "response_time"]
+
+
+def project_logs(logs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The record columns without storage bookkeeping (``log_date``), or ``columns``."""
+    if columns:
+        return logs.select(*columns)
+    return logs.select(*[c for c in logs.columns if c != "log_date"])

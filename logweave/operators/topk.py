@@ -15,15 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.operators.filters import is_error
+from logweave.operators.filters import DISPLAY_COLUMNS, is_error, project_logs
 from logweave.operators.metrics import key_counts
 
 FREQUENT_ERRORS_TOP_N = 5
 TOP_SERVICES_N = 10
 RECENT_LOGS_N = 50
 
-# Columns of the dashboard's recent-rows table, in display order.
-RECENT_COLUMNS = ["timestamp", "level", "service", "user_id", "message", "response_time"]
+RECENT_COLUMNS = DISPLAY_COLUMNS
 
 
 def _count_order(key: str) -> list[Column]:
@@ -68,7 +67,7 @@ def top_services(logs: DataFrame, top_n: int = TOP_SERVICES_N) -> DataFrame:
 
 def recent_logs(logs: DataFrame, n: int = RECENT_LOGS_N) -> DataFrame:
     """The ``n`` newest rows, ties broken by the other columns (nulls last)."""
-    return take_ranked(logs.select(*RECENT_COLUMNS), _recent_order(), n)
+    return take_ranked(project_logs(logs, RECENT_COLUMNS), _recent_order(), n)
 
 
 def logs_newest_first(logs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logweave.operators.filters import lookback
+from logweave.operators.filters import lookback, project_logs
 from logweave.operators.lines import render_log_lines as render
 from logweave.plans.defaults import DAY_HOURS, DEFAULT_AS_OF
 from logweave.plans.report import REPORT_JSON_SCHEMA, analysis_report as build_report, from_report_json
@@ -68,7 +68,7 @@ def export_recent_logs_csv(
 ) -> DataFrame:
     """Export the last day's rows to CSV for a BI tool; return the CSV read back."""
     target = f"{new_work_dir(spark, 'export')}/logs_export"
-    rows = lookback(_store(spark, tables_dir), as_of, hours).select(*EXPORT_COLUMNS)
+    rows = project_logs(lookback(_store(spark, tables_dir), as_of, hours))
     export_csv(rows, target)
     schema = StructType([LOG_RECORD_SCHEMA[name] for name in EXPORT_COLUMNS])
     return read_csv_export(spark, target, schema)

@@ -12,6 +12,7 @@ from tests import reference_parser as ref
 from tests.compare import same_rows
 from tests.conftest import tables_dir
 
+# A made-up log line for the test; each case below edits one part of it.
 BASE = (
     "2024-01-01 10:00:00.123 | INFO     | AuthService          | UserID: USER_1001 | "
     "IP: 10.0.0.1        | ResponseTime: 120ms | Message: Request completed"
