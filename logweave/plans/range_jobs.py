@@ -2,7 +2,7 @@
 
 Each job reads ``log_records`` from a folder of tables, keeps the rows with
 ``timestamp >= as_of - hours`` (inclusive, no upper bound: later-dated rows
-count) and applies one operator.  Each has DuckDB reference SQL beside it,
+count) and applies one operator.  Each has equivalent DuckDB SQL beside it,
 stating the same result over a ``log_records`` view for the default
 parameters; the tests compare the two.
 """

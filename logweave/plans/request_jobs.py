@@ -1,7 +1,7 @@
 """Jobs answering every dashboard range request in ``range_requests``.
 
 Each request is answered over the store as it stood at request time (rows
-stored by then) with the range it asked for.  DuckDB reference SQL beside
+stored by then) with the range it asked for.  equivalent DuckDB SQL beside
 each job states the same result with a plain range join.
 """
 

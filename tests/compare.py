@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and reference answers."""
+"""Row comparison between Spark results and expected answers."""
 
 from __future__ import annotations
 
@@ -39,4 +39,4 @@ def same_rows(left, right) -> tuple[bool, str]:
         return True, ""
     only_left = list((a - b).elements())[:5]
     only_right = list((b - a).elements())[:5]
-    return False, f"only spark: {only_left}\nonly reference: {only_right}"
+    return False, f"only spark: {only_left}\nonly expected: {only_right}"

@@ -8,7 +8,7 @@ import pytest
 
 from logweave.operators import lines as ops
 from logweave.plans import line_jobs
-from tests import reference_parser as ref
+from tests import plain_parser as ref
 from tests.compare import same_rows
 from tests.conftest import tables_dir
 

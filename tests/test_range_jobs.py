@@ -1,4 +1,4 @@
-"""Range jobs over log_records against their DuckDB reference SQL."""
+"""Range jobs over log_records against equivalent DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_range_job_matches_reference_sql(spark, folder, name, sql):
+def test_range_job_matches_equivalent_sql(spark, folder, name, sql):
     path = tables_dir(folder)
     got = getattr(jobs, name)(spark, path).collect()
     expected = duck(path).execute(sql).fetchall()

@@ -1,4 +1,4 @@
-"""Per-request jobs against their DuckDB reference SQL."""
+"""Per-request jobs against equivalent DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -22,11 +22,11 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_request_job_matches_reference_sql(spark, folder, name, sql):
+def test_request_job_matches_equivalent_sql(spark, folder, name, sql):
     path = tables_dir(folder)
     got = getattr(jobs, name)(spark, path).collect()
     expected = duck(path).execute(sql).fetchall()
-    assert expected, "reference answer should not be empty"
+    assert expected, "expected answer should not be empty"
     ok, diff = same_rows(got, expected)
     assert ok, diff
 
