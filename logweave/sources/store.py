@@ -68,7 +68,17 @@ def read_log_store(spark: SparkSession, store_path: str) -> DataFrame:
     )
 
 
-def compact_log_store(logs: DataFrame, target_path: str, partitions: int | None = None) -> None:
+# Rows per compacted file: a few hundred MB of Parquet, large enough for
+# efficient scans, small enough that a time filter skips most of a day.
+COMPACT_ROWS_PER_FILE = 5_000_000
+
+
+def compact_log_store(
+    logs: DataFrame,
+    target_path: str,
+    partitions: int | None = None,
+    rows_per_file: int = COMPACT_ROWS_PER_FILE,
+) -> None:
     """Rewrite ``logs`` to a new location clustered by time.
 
     Rows are range-partitioned on ``(log_date, timestamp)`` with a row hash
@@ -76,7 +86,9 @@ def compact_log_store(logs: DataFrame, target_path: str, partitions: int | None
     timestamp can pile up in one task; files are sorted by time, so Parquet
     row-group statistics let time filters skip unrelated data.  Bloom filters
     on ``level`` and ``service`` let equality lookups skip row groups too.
-    The rows are unchanged as a multiset.
+    The rows are unchanged as a multiset.  ``partitions`` sets the range
+    partitions (default: the session's shuffle partitions, coalesced by
+    adaptive execution); ``rows_per_file`` caps each output file.
     """
     rows = conform_logs(logs)
     tiebreak = F.xxhash64(*[F.col(c) for c in LOG_COLUMNS])
@@ -89,6 +101,7 @@ def compact_log_store(logs: DataFrame, target_path: str, partitions: int | None
     (
         clustered.sortWithinPartitions("log_date", "timestamp")
         .write.mode("errorifexists")
+        .option("maxRecordsPerFile", int(rows_per_file))
         .option("parquet.bloom.filter.enabled#level", "true")
         .option("parquet.bloom.filter.enabled#service", "true")
         .partitionBy("log_date")

@@ -22,7 +22,11 @@ from logweave.plans.ingest import TEXT_POSITION, ingest_lines
 from logweave.sources.archive import archive_lines
 from logweave.streaming.common import batch_key, for_each_batch, prepare, read_landed_lines, with_trigger
 
-# How long a line position is remembered to drop its re-sent copies.
+# How long a line position is remembered to drop its re-sent copies.  The
+# state holds one key per line position that arrived within this delay, and
+# lines arriving more than this delay behind the newest arrival are dropped
+# as late, so it trades state size against tolerance to files landing out
+# of order.
 DEDUP_WATERMARK = "24 hours"
 
 INGEST_METRICS_SCHEMA = StructType(
@@ -51,6 +55,7 @@ def start_line_ingest(
     processing_time: str = "3 seconds",
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    dedup_watermark: str = DEDUP_WATERMARK,
 ) -> StreamingQuery:
     """Parse newly landed lines into the store; quarantine the rest; record metrics.
 
@@ -58,7 +63,7 @@ def start_line_ingest(
     row: rows written to the store and rows rejected.
     """
     prepare(spark)
-    lines = unique_landed_lines(read_landed_lines(spark, landing_dir, max_files_per_trigger))
+    lines = unique_landed_lines(read_landed_lines(spark, landing_dir, max_files_per_trigger), dedup_watermark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(batch_id)
@@ -89,10 +94,11 @@ def start_line_archive(
     processing_time: str = "5 seconds",
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    dedup_watermark: str = DEDUP_WATERMARK,
 ) -> StreamingQuery:
     """Copy newly landed lines, unchanged and each position once, to the archive."""
     prepare(spark)
-    lines = unique_landed_lines(read_landed_lines(spark, landing_dir, max_files_per_trigger))
+    lines = unique_landed_lines(read_landed_lines(spark, landing_dir, max_files_per_trigger), dedup_watermark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         archive_lines(distinct_positions(batch.select(*POSITION, "value")), archive_path, f"stream-{batch_key(batch_id)}")
