@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -64,6 +65,8 @@ def start_line_ingest(
     """
     prepare(spark)
     lines = unique_landed_lines(read_landed_lines(spark, landing_dir, max_files_per_trigger), dedup_watermark)
+    # Lines per micro-batch also show in the query's progress (observedMetrics).
+    lines = lines.observe("landed_lines", F.count(F.lit(1)).alias("lines"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(batch_id)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from logweave.functions.text import strip_line
 from logweave.operators import lines as line_ops
 from logweave.plans import history_jobs, range_jobs, report_jobs
-from logweave.plans.report import analysis_report
 from logweave.sources.tables import read_log_records, table_path
 from tests.compare import rows_of, same_rows
 from tests.conftest import duck, tables_dir
