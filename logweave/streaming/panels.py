@@ -105,3 +105,49 @@ def report_refresh(reports_dir: str) -> Callable[[DataFrame, dt.datetime], None]
 def read_reports(spark: SparkSession, reports_dir: str) -> DataFrame:
     """Every report a stream has written."""
     return from_report_json(read_report_json(spark, reports_dir, REPORT_JSON_SCHEMA))
+
+
+def start_dashboard_kpis_stream(
+    spark: SparkSession, landing_dir: str, store_path: str, output_dir: str, checkpoint_dir: str,
+    hours: float = DASHBOARD_HOURS, processing_time: str = "30 seconds", **options,
+) -> StreamingQuery:
+    """Refresh the dashboard's headline numbers (``kpis``) every 30 seconds."""
+    refresh = answers_refresh(dashboard_kpis_answers(hours), output_dir)
+    return start_store_refresh(spark, landing_dir, store_path, checkpoint_dir, refresh, processing_time, **options)
+
+
+def start_frequent_errors_stream(
+    spark: SparkSession, landing_dir: str, store_path: str, output_dir: str, checkpoint_dir: str,
+    hours: float = DASHBOARD_HOURS, processing_time: str = "30 seconds", **options,
+) -> StreamingQuery:
+    """Refresh the most-frequent-errors panel (``frequent_errors``) every 30 seconds."""
+    refresh = answers_refresh(frequent_errors_answers(hours), output_dir)
+    return start_store_refresh(spark, landing_dir, store_path, checkpoint_dir, refresh, processing_time, **options)
+
+
+def start_anomaly_alerts(
+    spark: SparkSession, landing_dir: str, store_path: str, output_dir: str, checkpoint_dir: str,
+    hours: float = STATISTICS_HOURS, processing_time: str = "60 seconds", **options,
+) -> StreamingQuery:
+    """Evaluate both anomaly rules as records arrive; findings land in ``findings``."""
+    refresh = answers_refresh(anomaly_answers(hours), output_dir)
+    return start_store_refresh(spark, landing_dir, store_path, checkpoint_dir, refresh, processing_time, **options)
+
+
+def start_dashboard_stream(
+    spark: SparkSession, landing_dir: str, store_path: str, output_dir: str, checkpoint_dir: str,
+    hours: float = DASHBOARD_HOURS, processing_time: str = "30 seconds", **options,
+) -> StreamingQuery:
+    """Keep all eight dashboard panels current, one output per panel."""
+    refresh = answers_refresh(dashboard_answers(hours), output_dir)
+    return start_store_refresh(spark, landing_dir, store_path, checkpoint_dir, refresh, processing_time, **options)
+
+
+def start_report_stream(
+    spark: SparkSession, landing_dir: str, store_path: str, reports_dir: str, checkpoint_dir: str,
+    processing_time: str = "300 seconds", **options,
+) -> StreamingQuery:
+    """Regenerate the analysis report every 300 seconds, one JSON report per ``as_of``."""
+    return start_store_refresh(
+        spark, landing_dir, store_path, checkpoint_dir, report_refresh(reports_dir), processing_time, **options
+    )
