@@ -4,21 +4,23 @@ A request ``(request_id, requested_at, hours)`` sees the rows with
 ``timestamp >= requested_at - hours`` and ``ingestion_time <= requested_at``;
 requests sharing a time stay separate.
 
-The rows of all requests are produced by one equi-join on a day band rather
-than by a nested-loop or cross join: each request is expanded to the days its
-range can touch, each log row carries its ``log_date`` (folded into the last
-request day when later), and the exact conditions are a residual filter.  The
-expanded request table has one row per request and day, so Spark's size
-check broadcasts it when small and falls back to a shuffled join otherwise;
-the log rows are never shuffled for the join, and every per-request answer
-is aggregated (partially, before its shuffle) right after it.
-
-Bands use ``log_date`` with the same one-day margin as the lookback, since a
-partition date may be a local date up to a day from the UTC date.
+The rows of all requests come from one scan and one equi-join on a time
+band, never from a nested-loop or cross join.  A row stored at or after its
+own time (``timestamp <= ingestion_time``) can only qualify when its
+timestamp lies in ``[since, requested_at]``, so it carries the clock hour of
+its timestamp and each request is expanded to the hours of that interval.
+Rows dated after they were stored (clock skew, rare) carry a sentinel band
+that every request also holds.  The exact conditions are a residual filter,
+so candidates are close to the answer itself.  The band table (one row per
+request and hour, plus one) is broadcast under a fixed size bound and joined
+by a shuffle beyond it; every per-request answer is aggregated, partially
+before its shuffle, right after the join.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,10 +38,14 @@ from logweave.operators.topk import (
 
 REQUEST = ["request_id"]
 
-# Up to this many requests, tables with one row (or one row per day) per
-# request are broadcast explicitly; beyond it Spark's shuffle joins, with
-# adaptive skew splitting, take over.
+# Up to this many requests, tables with one row per request are broadcast
+# explicitly; beyond it Spark's shuffle joins, with adaptive skew splitting,
+# take over.
 BROADCAST_REQUESTS_MAX = 100_000
+# Up to this many band rows (requests times hours) the band table is broadcast.
+BROADCAST_BANDS_MAX = 1_000_000
+# Band of rows dated after they were stored: every request holds it.
+SKEWED_BAND = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
 
 
 def small_request_set(requests: DataFrame) -> bool:
@@ -59,28 +65,28 @@ def request_ranges(requests: DataFrame) -> DataFrame:
 def rows_per_request(logs: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's rows: ``request_id`` plus the log columns, one row per match."""
     ranges = request_ranges(requests)
-    margin_days = PARTITION_MARGIN.days
+    hour = F.expr("INTERVAL 1 HOUR")
+    hours_of = F.sequence(F.date_trunc("hour", "since"), F.date_trunc("hour", "requested_at"), hour)
     bounds = ranges.agg(
-        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.size(hours_of) + F.lit(1)).alias("bands"),
         F.unix_micros(F.min("since")).alias("since"),
-        F.date_sub(F.to_date(F.min("since")), margin_days).alias("first_day"),
-        F.date_add(F.to_date(F.max("requested_at")), margin_days).alias("last_day"),
+        F.date_sub(F.to_date(F.min("since")), PARTITION_MARGIN.days).alias("first_day"),
     ).first()
     if bounds is None or bounds["since"] is None:
         return logs.limit(0).select(F.lit(None).cast("bigint").alias("request_id"), *logs.columns)
-    first_day, last_day = bounds["first_day"], bounds["last_day"]
-    bands = ranges.select(
-        "*",
-        F.explode(
-            F.sequence(F.date_sub(F.to_date("since"), margin_days), F.lit(last_day))
-        ).alias("_band"),
-    )
-    if bounds["requests"] <= BROADCAST_REQUESTS_MAX:
+    skewed = F.lit(SKEWED_BAND)
+    bands = ranges.select("*", F.explode(F.concat(hours_of, F.array(skewed))).alias("_band"))
+    if bounds["bands"] <= BROADCAST_BANDS_MAX:
         bands = F.broadcast(bands)
     candidates = logs.where(
-        (F.col("log_date") >= F.lit(first_day))
+        (F.col("log_date") >= F.lit(bounds["first_day"]))
         & (F.col("timestamp") >= F.timestamp_micros(F.lit(bounds["since"])))
-    ).withColumn("_band", F.least(F.col("log_date"), F.lit(last_day)))
+    ).withColumn(
+        "_band",
+        F.when(F.col("timestamp") > F.col("ingestion_time"), skewed).otherwise(
+            F.date_trunc("hour", "timestamp")
+        ),
+    )
     matched = candidates.join(bands, "_band").where(
         (F.col("timestamp") >= F.col("since")) & (F.col("ingestion_time") <= F.col("requested_at"))
     )
