@@ -45,9 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder on shared storage"
             )
-        root = tempfile.mkdtemp(prefix="logweave-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logweave-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
