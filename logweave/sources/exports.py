@@ -53,29 +53,45 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def report_name(as_of: dt.datetime | str) -> str:
-    """``report_YYYYMMDD_HHMMSS`` for the report's ``as_of``."""
-    return "report_" + as_utc(as_of).strftime("%Y%m%d_%H%M%S")
+    """``report_YYYYMMDD_HHMMSS.json`` for the report's ``as_of``."""
+    return "report_" + as_utc(as_of).strftime("%Y%m%d_%H%M%S") + ".json"
+
+
+def open_filesystem(path: str):
+    """``(pyarrow filesystem, path within it)`` for a local, HDFS or object-store path."""
+    from urllib.parse import urlparse
+
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), urlparse(path).path
+    if "://" not in path:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(path)
 
 
 def write_report_json(report: DataFrame, reports_dir: str, as_of: dt.datetime | str) -> str:
-    """Write a one-row report as a single JSON file set named from ``as_of``.
+    """Write a one-row report as one JSON file named from ``as_of``; return its path.
 
-    Null fields are written as ``null`` rather than dropped.  Writing the same
-    ``as_of`` again overwrites that report.  Returns the report's path.
+    Spark serialises the row (null fields written as ``null``, times in
+    ISO-8601 with microseconds); the single small document is then written
+    as one file.  Writing the same ``as_of`` again overwrites it; a failed
+    write raises.
     """
+    options = {"ignoreNullFields": "false", "timestampFormat": JSON_TIME_FORMAT}
+    rows = report.select(F.to_json(F.struct(*report.columns), options).alias("doc")).take(2)
+    if len(rows) != 1:
+        raise ValueError(f"a report is one row, got {len(rows)}")
     path = f"{reports_dir.rstrip('/')}/{report_name(as_of)}"
-    (
-        report.coalesce(1)
-        .write.mode("overwrite")
-        .option("ignoreNullFields", "false")
-        .option("timestampFormat", JSON_TIME_FORMAT)
-        .json(path)
-    )
+    filesystem, inner = open_filesystem(path)
+    filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(inner) as out:
+        out.write((rows[0]["doc"] + "\n").encode("utf-8"))
     return path
 
 
 def read_report_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read reports written by :func:`write_report_json`."""
+    """Read reports written by :func:`write_report_json` (a file or a folder of them)."""
     return (
         spark.read.schema(schema)
         .option("timestampFormat", JSON_TIME_FORMAT)

@@ -12,7 +12,7 @@ from tests.conftest import tables_dir
 def test_report_export_ingest_and_compact(spark, tmp_path, capsys):
     tables = tables_dir("sf0.001")
     assert main(["report", tables, "--as-of", "2026-03-08T00:00:00", "--out", str(tmp_path / "reports")]) == 0
-    assert glob.glob(str(tmp_path / "reports" / "report_20260308_000000" / "part-*.json"))
+    assert os.path.isfile(tmp_path / "reports" / "report_20260308_000000.json")
     assert main(["export", tables, str(tmp_path / "csv"), "--as-of", "2026-03-08T00:00:00"]) == 0
     count = int(capsys.readouterr().out.strip().splitlines()[-1])
     assert count > 0

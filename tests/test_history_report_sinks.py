@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import json
 import os
 
@@ -85,8 +84,8 @@ def test_report_json_keeps_nulls_and_name(spark, tmp_path):
     as_of = dt.datetime(2030, 1, 2, 3, 4, 5, tzinfo=UTC)
     [report] = report_jobs.generate_report(spark, logs, str(tmp_path), as_of).collect()
     assert report.statistics is None and report.anomalies == [] and report.peak_hours == {}
-    [folder] = glob.glob(str(tmp_path / "report_20300102_030405"))
-    [part] = glob.glob(os.path.join(folder, "part-*.json"))
+    part = tmp_path / "report_20300102_030405.json"
+    assert os.path.isfile(part)
     doc = json.loads(open(part, encoding="utf-8").read())
     assert doc["statistics"] is None and doc["frequent_errors"] == []
     assert doc["generated_at"].startswith("2030-01-02T03:04:05")
@@ -96,7 +95,7 @@ def test_report_latencies_are_numbers(spark, tmp_path):
     logs = read_log_records(spark, table_path(tables_dir("sf0.01"), "log_records"))
     as_of = dt.datetime(2026, 3, 8, tzinfo=UTC)
     report_jobs.generate_report(spark, logs, str(tmp_path), as_of).collect()
-    [part] = glob.glob(str(tmp_path / "report_20260308_000000" / "part-*.json"))
+    part = tmp_path / "report_20260308_000000.json"
     doc = json.loads(open(part, encoding="utf-8").read())
     assert isinstance(doc["statistics"]["max_response_time"], int)
     assert doc["anomalies"][0]["type"] == "High Response Time"
