@@ -43,13 +43,21 @@ def export_csv(rows: DataFrame, path: str) -> int:
     return int(seen.get["rows"])
 
 
+# When reading, an unquoted empty field becomes this marker and is then
+# taken as null, while a quoted empty field stays empty text.
+_READ_NULL_MARKER = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export written by :func:`export_csv` back with its types."""
+    """Read an export written by :func:`export_csv` back with its types.
+
+    Null (an empty field) and empty text (``""``) stay distinct.
+    """
     reader = spark.read.schema(schema).option("multiLine", "true")
     for key, value in CSV_OPTIONS.items():
-        if key != "emptyValue":
+        if key not in ("emptyValue", "nullValue"):
             reader = reader.option(key, value)
-    return reader.option("emptyValue", "").csv(path)
+    return reader.option("emptyValue", "").option("nullValue", _READ_NULL_MARKER).csv(path)
 
 
 def report_name(as_of: dt.datetime | str) -> str:
