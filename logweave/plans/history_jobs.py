@@ -44,8 +44,7 @@ def hour_windows(logs: DataFrame, as_of: Moment, hours: int) -> DataFrame:
     end = as_utc(as_of)
     start = end - dt.timedelta(hours=hours)
     end_micros = int(end.timestamp()) * 1_000_000 + end.microsecond
-    back = F.lit(end_micros) - F.unix_micros("timestamp")
-    steps = F.floor((back - F.lit(1)) / F.lit(_HOUR_MICROS)).cast("bigint")
+    steps = F.expr(f"({end_micros} - unix_micros(timestamp) - 1) div {_HOUR_MICROS}")
     return logs.where(
         (F.col("log_date") >= F.lit((start - PARTITION_MARGIN).date()))
         & (F.col("timestamp") >= F.lit(start))
