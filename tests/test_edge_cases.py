@@ -16,7 +16,7 @@ AS_OF = dt.datetime(2026, 3, 8, 12, 0, tzinfo=UTC)
 
 
 def logs(spark, rows):
-    """Rows of (level, response_time[, timestamp[, service[, message]]]); defaults INFO-ish."""
+    """Made-up log rows for the test from (level, response_time[, timestamp[, service[, message]]])."""
     full = []
     for i, r in enumerate(rows):
         level, rt = r[0], r[1]

@@ -12,6 +12,7 @@ from logweave.operators import metrics
 from logweave.schema import LOG_RECORD_SCHEMA
 
 UTC = dt.timezone.utc
+# Generated, made-up field values for the round trip.
 word = st.text(alphabet=st.sampled_from("abcXYZ019_éÜ"), min_size=1, max_size=22)
 address = st.text(alphabet="0123456789.", min_size=1, max_size=17)
 message = st.text(alphabet=st.sampled_from("abc |:é-_.!0"), min_size=1, max_size=40).filter(
