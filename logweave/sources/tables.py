@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave.schema import (
     LOG_APPEND_SCHEMA,
@@ -43,9 +44,11 @@ def read_text_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
     Lines are split on line feeds only, so a carriage return before the line
     feed stays in ``value`` (it is white space that stripping removes).
+    Invalid UTF-8 byte sequences are replaced with U+FFFD so one damaged
+    line cannot stop a load.
     """
     return (
         spark.read.option("lineSep", "\n")
         .text(list(paths))
-        .selectExpr("_metadata.file_path AS source_file", "value")
+        .select(F.col("_metadata.file_path").alias("source_file"), F.make_valid_utf8("value").alias("value"))
     )

@@ -133,7 +133,9 @@ def start_text_ingest(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    lines = reader.text(text_dir).selectExpr("_metadata.file_path AS source_file", "value")
+    lines = reader.text(text_dir).select(
+        F.col("_metadata.file_path").alias("source_file"), F.make_valid_utf8("value").alias("value")
+    )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_lines(

@@ -45,3 +45,14 @@ def test_stream_text_ingest_reads_each_file_once(spark, tmp_path):
     wait(start_text_ingest(spark, text, store, q, ckpt, available_now=True, path_glob="*.log"))
     rows = read_batches(spark, store, ingested_schema(TEXT_POSITION)).collect()
     assert sorted(os.path.basename(r.source_file) for r in rows) == ["a.log", "a.log", "b.log"]
+
+
+def test_invalid_utf8_is_replaced_not_fatal(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # Made-up bytes for the test: a good line and a line with a broken UTF-8 sequence.
+    (folder / "bad.log").write_bytes(GOOD.encode("utf-8") + b"\n" + GOOD.replace("token rejected", "bad").encode("utf-8")[:-3] + b"\xff\xfe\n")
+    result = ingest_text_files(spark, [str(folder)], str(tmp_path / "store"), str(tmp_path / "q"), "b1")
+    assert result.written == 2
+    rows = read_batches(spark, str(tmp_path / "store"), ingested_schema(TEXT_POSITION)).collect()
+    assert any("�" in r.message for r in rows)
