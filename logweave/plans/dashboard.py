@@ -1,7 +1,11 @@
 """Every dashboard panel over one range of the store.
 
-The panels share one filtered input; each is a small aggregate (or the 50
-newest rows), so refreshing the dashboard never moves log rows to the driver.
+Seven of the eight panels are sums over one small aggregate of the range,
+keyed by 5-minute bucket, level, service, latency and (for error rows only)
+message.  Computing that aggregate once and deriving the panels from it
+replaces seven scans of the range with one; the eighth panel, the newest
+rows, is a bounded top-k over the rows themselves.  No log rows move to the
+driver.
 """
 
 from __future__ import annotations
@@ -9,26 +13,83 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from logweave.functions.timecols import bucket_start
 from logweave.operators import metrics, topk
-from logweave.operators.filters import lookback
+from logweave.operators.filters import is_error, lookback
 from logweave.plans.defaults import DASHBOARD_HOURS
 
+PANEL_NAMES = (
+    "kpis",
+    "level_share",
+    "log_volume",
+    "top_services",
+    "response_time_histogram",
+    "frequent_errors",
+    "errors_by_service",
+    "recent_logs",
+)
+
+
+def dashboard_cube(rows: DataFrame) -> DataFrame:
+    """Rows of the range aggregated to ``(bucket_start, level, service, response_time, error_message, n)``."""
+    error_message = F.when(is_error() & F.col("message").isNotNull(), F.col("message"))
+    return rows.groupBy(
+        bucket_start(F.col("timestamp"), metrics.VOLUME_BUCKET_MINUTES).alias("bucket_start"),
+        "level",
+        "service",
+        "response_time",
+        error_message.alias("error_message"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _sum_by(cube: DataFrame, key: str, where=None) -> DataFrame:
+    selected = cube.where(F.col(key).isNotNull())
+    if where is not None:
+        selected = selected.where(where)
+    return selected.groupBy(key).agg(F.sum("n").cast("bigint").alias("count"))
+
+
+def panels_from_cube(cube: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+    """The eight panels from the range's aggregate (and its rows for the newest rows)."""
+    rt = F.col("response_time")
+    kpis = cube.agg(
+        F.sum("n").cast("bigint").alias("total_logs"),
+        F.coalesce(F.sum(F.when(is_error(), F.col("n"))), F.lit(0)).cast("bigint").alias("error_count"),
+        F.rint(F.try_divide(F.sum(rt * F.col("n")).cast("double"), F.sum(F.when(rt.isNotNull(), F.col("n"))))).alias(
+            "avg_response_time_ms"
+        ),
+        F.count_distinct("service").alias("active_services"),
+    ).where(F.col("total_logs") > 0)
+    levels = _sum_by(cube, "level")
+    leveled = levels.agg(F.sum("count").alias("total")).scalar()
+    volume = cube.groupBy("bucket_start").agg(F.sum("n").cast("bigint").alias("count"))
+    values = cube.where(rt.isNotNull()).groupBy("response_time").agg(F.sum("n").cast("bigint").alias("count"))
+    def count_order(key: str) -> list:
+        return [F.col("count").desc(), F.col(key).asc()]
 
-def panels(rows: DataFrame) -> dict[str, DataFrame]:
-    """The eight panels over rows already restricted to the chosen range."""
     return {
-        "kpis": metrics.dashboard_kpis(rows),
-        "level_share": metrics.level_share(rows),
-        "log_volume": metrics.log_volume(rows),
-        "top_services": topk.top_services(rows),
-        "response_time_histogram": metrics.response_time_histogram(rows),
-        "frequent_errors": topk.frequent_errors(rows),
-        "errors_by_service": metrics.errors_by_service(rows),
+        "kpis": kpis,
+        "level_share": levels.select("level", "count", (F.lit(100.0) * F.col("count") / leveled).alias("share")),
+        "log_volume": metrics.fill_bucket_gaps(volume),
+        "top_services": topk.take_ranked(_sum_by(cube, "service"), count_order("service"), topk.TOP_SERVICES_N),
+        "response_time_histogram": metrics.histogram_from_values(values),
+        "frequent_errors": topk.take_ranked(
+            _sum_by(cube, "error_message").withColumnRenamed("error_message", "message"),
+            count_order("message"),
+            topk.FREQUENT_ERRORS_TOP_N,
+        ),
+        "errors_by_service": _sum_by(cube, "service", is_error()),
         "recent_logs": topk.recent_logs(rows),
     }
 
 
+def panels(rows: DataFrame) -> dict[str, DataFrame]:
+    """The eight panels over rows already restricted to the chosen range."""
+    return panels_from_cube(dashboard_cube(rows), rows)
+
+
 def dashboard(logs: DataFrame, as_of: dt.datetime | str, hours: float = DASHBOARD_HOURS) -> dict[str, DataFrame]:
     """The panels for the range ``[as_of - hours, ...)`` of ``logs``."""
     return panels(lookback(logs, as_of, hours))

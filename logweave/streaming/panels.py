@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweave.operators import anomalies as rules
 from logweave.operators import metrics, topk
 from logweave.operators.filters import lookback
-from logweave.plans.dashboard import dashboard
+from logweave.plans.dashboard import dashboard_cube, panels_from_cube
 from logweave.plans.defaults import DASHBOARD_HOURS, STATISTICS_HOURS
 from logweave.plans.report import REPORT_JSON_SCHEMA, analysis_report, from_report_json
 from logweave.sources.exports import read_report_json, write_report_json
@@ -93,8 +94,22 @@ def anomaly_answers(hours: float = STATISTICS_HOURS) -> Answers:
     return lambda store, as_of: {"findings": rules.anomalies(lookback(store, as_of, hours))}
 
 
-def dashboard_answers(hours: float = DASHBOARD_HOURS) -> Answers:
-    return lambda store, as_of: dashboard(store, as_of, hours)
+def dashboard_refresh(output_dir: str, hours: float = DASHBOARD_HOURS) -> Callable[[DataFrame, dt.datetime], None]:
+    """Write all eight panels for each trigger from one aggregate of the range.
+
+    The aggregate is kept for the duration of the trigger, so the range is
+    scanned once for seven panels and once more for the newest rows.
+    """
+
+    def refresh(store: DataFrame, moment: dt.datetime) -> None:
+        rows = lookback(store, moment, hours)
+        cube = dashboard_cube(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_answers(panels_from_cube(cube, rows), output_dir, moment)
+        finally:
+            cube.unpersist()
+
+    return refresh
 
 
 def report_refresh(reports_dir: str) -> Callable[[DataFrame, dt.datetime], None]:
@@ -139,7 +154,7 @@ def start_dashboard_stream(
     hours: float = DASHBOARD_HOURS, processing_time: str = "30 seconds", **options,
 ) -> StreamingQuery:
     """Keep all eight dashboard panels current, one output per panel."""
-    refresh = answers_refresh(dashboard_answers(hours), output_dir)
+    refresh = dashboard_refresh(output_dir, hours)
     return start_store_refresh(spark, landing_dir, store_path, checkpoint_dir, refresh, processing_time, **options)
 
 
