@@ -70,6 +70,7 @@ def rows_per_request(logs: DataFrame, requests: DataFrame) -> DataFrame:
     bounds = ranges.agg(
         F.sum(F.size(hours_of) + F.lit(1)).alias("bands"),
         F.unix_micros(F.min("since")).alias("since"),
+        F.unix_micros(F.max("requested_at")).alias("last_request"),
         F.date_sub(F.to_date(F.min("since")), PARTITION_MARGIN.days).alias("first_day"),
     ).first()
     if bounds is None or bounds["since"] is None:
@@ -78,9 +79,12 @@ def rows_per_request(logs: DataFrame, requests: DataFrame) -> DataFrame:
     bands = ranges.select("*", F.explode(F.concat(hours_of, F.array(skewed))).alias("_band"))
     if bounds["bands"] <= BROADCAST_BANDS_MAX:
         bands = F.broadcast(bands)
+    # Every qualifying row was stored by the latest request: a pushed-down
+    # bound that lets Parquet statistics skip data stored later.
     candidates = logs.where(
         (F.col("log_date") >= F.lit(bounds["first_day"]))
         & (F.col("timestamp") >= F.timestamp_micros(F.lit(bounds["since"])))
+        & (F.col("ingestion_time") <= F.timestamp_micros(F.lit(bounds["last_request"])))
     ).withColumn(
         "_band",
         F.when(F.col("timestamp") > F.col("ingestion_time"), skewed).otherwise(
