@@ -147,3 +147,10 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     spread = base.repartition(partitions)
     for op in (metrics.level_counts, metrics.service_health, metrics.log_volume, rules.anomalies, topk.frequent_errors):
         assert sorted(map(tuple, op(base).collect())) == sorted(map(tuple, op(spread).collect()))
+
+
+def test_level_filter_is_exact(spark):
+    frame = logs(spark, [("ERROR", 1), ("error", 2), ("CRITICAL", 3), (None, 4)])
+    assert [r.response_time for r in filters.level_rows(frame, "ERROR").collect()] == [1]
+    assert sorted(r.response_time for r in filters.error_rows(frame).collect()) == [1, 3]
+    assert filters.project_logs(frame).columns[-1] == "ingestion_time"
