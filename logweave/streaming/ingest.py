@@ -69,6 +69,10 @@ def start_line_ingest(
     lines = lines.observe("landed_lines", F.count(F.lit(1)).alias("lines"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        # Micro-batches without input (run only to advance the watermark)
+        # write nothing and record nothing.
+        if batch.isEmpty():
+            return
         key = batch_key(batch_id)
         result = ingest_lines(batch, store_path, quarantine_path, key)
         row = [(int(batch_id), result.written, result.rejected, dt.datetime.now(UTC), key)]
