@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from logweave.plans.ingest import ingested_schema
 from logweave.operators.lines import POSITION
+from logweave.plans.ingest import ingested_schema, quarantine_schema
 from logweave.schema import LOG_LINE_SCHEMA, LOG_RECORD_SCHEMA
 from logweave.sources.archive import read_archive
 from logweave.sources.store import read_batches
@@ -41,7 +41,7 @@ def test_ingest_survives_bad_lines_restarts_and_resent_copies(spark, tmp_path):
     stored = read_batches(spark, store, ingested_schema(POSITION)).collect()
     assert sorted(r.line_no for r in stored) == [1, 3, 4, 5]
     assert len({r.ingestion_time for r in stored}) == 2
-    rejected = read_batches(spark, q, ingested_schema(POSITION)[:2].add("value", "string").add("reason", "string")).collect()
+    rejected = read_batches(spark, q, quarantine_schema(POSITION)).collect()
     assert [(r.line_no, r.reason) for r in rejected] == [(2, "bad_timestamp")]
     counts = ingest.read_ingest_metrics(spark, metrics).collect()
     assert [(m.rows_written, m.rows_rejected) for m in counts] == [(2, 1), (2, 0)]
