@@ -39,3 +39,15 @@ def test_empty_range_has_no_panel_rows(spark):
     logs = read_log_records(spark, table_path(tables_dir("sf0.001"), "log_records"))
     got = dashboard(logs, "2030-01-01T00:00:00", 1)
     assert all(frame.count() == 0 for frame in got.values())
+
+
+@pytest.mark.parametrize("hours", [1, 24])
+def test_volume_counts_sum_to_the_rows(spark, hours):
+    from logweave.plans import range_jobs, request_jobs
+
+    path = tables_dir("odd")
+    volume = range_jobs.log_volume(spark, path, hours=hours).groupBy().sum("count").first()[0]
+    assert volume == range_jobs.total_logs(spark, path, hours=hours).first().total_logs
+    per_request = {r.request_id: r["sum(count)"] for r in request_jobs.log_volume_per_request(spark, path).groupBy("request_id").sum("count").collect()}
+    totals = {r.request_id: r.total_logs for r in request_jobs.kpis_per_request(spark, path).collect()}
+    assert per_request == totals
