@@ -86,10 +86,15 @@ def compact_log_store(
     timestamp can pile up in one task; files are sorted by time, so Parquet
     row-group statistics let time filters skip unrelated data.  Bloom filters
     on ``level`` and ``service`` let equality lookups skip row groups too.
-    The rows are unchanged as a multiset.  ``partitions`` sets the range
+    The rows are unchanged as a multiset.  A rerun after a failure replaces
+    the target's partial output; a target inside the input is refused, so the
+    live store is never rewritten in place.  ``partitions`` sets the range
     partitions (default: the session's shuffle partitions, coalesced by
     adaptive execution); ``rows_per_file`` caps each output file.
     """
+    target = target_path.rstrip("/")
+    if any(_within(path, target) for path in logs.inputFiles()):
+        raise ValueError(f"compaction must write to a new location, not into its input {target_path}")
     rows = conform_logs(logs)
     tiebreak = F.xxhash64(*[F.col(c) for c in LOG_COLUMNS])
     keys = [F.col("log_date"), F.col("timestamp"), tiebreak]
@@ -100,10 +105,20 @@ def compact_log_store(
     )
     (
         clustered.sortWithinPartitions("log_date", "timestamp")
-        .write.mode("errorifexists")
+        .write.mode("overwrite")
         .option("maxRecordsPerFile", int(rows_per_file))
         .option("parquet.bloom.filter.enabled#level", "true")
         .option("parquet.bloom.filter.enabled#service", "true")
         .partitionBy("log_date")
         .parquet(target_path)
     )
+
+
+def _within(path: str, folder: str) -> bool:
+    """Whether ``path`` lies in ``folder`` (``file:`` prefixes ignored)."""
+
+    def plain(p: str) -> str:
+        return p[len("file:"):].lstrip("/") if p.startswith("file:") else p.lstrip("/")
+
+    inner, outer = plain(path), plain(folder)
+    return inner == outer or inner.startswith(outer + "/")

@@ -152,3 +152,17 @@ def test_rendered_lines_parse_back(spark):
     expected = fits.select(F.date_trunc("millisecond", "timestamp").alias("timestamp"), *fields[1:])
     ok, diff = same_rows(parsed.select(*fields).collect(), expected.collect())
     assert ok, diff
+
+
+def test_compaction_refuses_its_own_input_and_reruns(spark, tmp_path):
+    from logweave.sources.store import append_log_store, compact_log_store, read_log_store
+
+    logs = read_log_records(spark, table_path(tables_dir("sf0.001"), "log_records"))
+    store = str(tmp_path / "store")
+    append_log_store(logs, store, "b1")
+    with pytest.raises(ValueError):
+        compact_log_store(read_log_store(spark, store), store)
+    target = str(tmp_path / "compacted")
+    compact_log_store(read_log_store(spark, store), target)
+    compact_log_store(read_log_store(spark, store), target)
+    assert read_log_store(spark, target).count() == logs.count()
