@@ -73,8 +73,8 @@ def recent_logs(logs: DataFrame, n: int = RECENT_LOGS_N) -> DataFrame:
 def logs_newest_first(logs: DataFrame) -> DataFrame:
     """All rows in descending time order.
 
-    Rows with equal times are in no particular order; a row hash breaks ties
-    so the range partitioning of the sort can split a very common timestamp
-    across tasks.
+    Rows with equal times are in no particular order; each row's position
+    in the input breaks ties, so the range partitioning of the sort splits a
+    very common timestamp, even a group of identical copies, across tasks.
     """
-    return logs.orderBy(F.col("timestamp").desc(), F.xxhash64(*[F.col(c) for c in logs.columns]))
+    return logs.orderBy(F.col("timestamp").desc(), F.monotonically_increasing_id())

@@ -262,7 +262,8 @@ def logs_newest_first(spark: SparkSession, tables_dir: str, as_of: Moment = DEFA
     return topk.logs_newest_first(store_range(spark, tables_dir, as_of, hours))
 
 
-LOGS_NEWEST_FIRST_SQL = f"SELECT * FROM ({DAY_RANGE_SQL}) ORDER BY \"timestamp\" DESC"
+# The rows; their order (newest first, ties open) is checked by the tests.
+LOGS_NEWEST_FIRST_SQL = DAY_RANGE_SQL
 
 
 def scan_lookback(spark: SparkSession, tables_dir: str, as_of: Moment = DEFAULT_AS_OF, hours: float = DAY_HOURS) -> DataFrame:

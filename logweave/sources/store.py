@@ -81,10 +81,11 @@ def compact_log_store(
 ) -> None:
     """Rewrite ``logs`` to a new location clustered by time.
 
-    Rows are range-partitioned on ``(log_date, timestamp)`` with a row hash
-    breaking ties, so each file covers a narrow time span and no single
-    timestamp can pile up in one task; files are sorted by time, so Parquet
-    row-group statistics let time filters skip unrelated data.  Bloom filters
+    Rows are range-partitioned on ``(log_date, timestamp)`` with each row's
+    input position breaking ties, so each file covers a narrow time span and
+    no single timestamp, or group of copies, piles up in one task; files are
+    sorted by time, so Parquet row-group statistics let time filters skip
+    unrelated data.  Bloom filters
     on ``level`` and ``service`` let equality lookups skip row groups too.
     The rows are unchanged as a multiset.  A rerun after a failure replaces
     the target's partial output; a target inside the input is refused, so the
@@ -96,8 +97,9 @@ def compact_log_store(
     if any(_within(path, target) for path in logs.inputFiles()):
         raise ValueError(f"compaction must write to a new location, not into its input {target_path}")
     rows = conform_logs(logs)
-    tiebreak = F.xxhash64(*[F.col(c) for c in LOG_COLUMNS])
-    keys = [F.col("log_date"), F.col("timestamp"), tiebreak]
+    # Each row's position in the input: equal times, even identical copies,
+    # still spread over range partitions.
+    keys = [F.col("log_date"), F.col("timestamp"), F.monotonically_increasing_id()]
     clustered = (
         rows.repartitionByRange(partitions, *keys)
         if partitions

@@ -53,3 +53,9 @@ def test_empty_range_gives_no_rows(spark, name):
     # A range after all data: every one of these answers with no row.
     got = getattr(jobs, name)(spark, tables_dir("sf0.001"), as_of="2030-01-01T00:00:00", hours=1)
     assert got.collect() == []
+
+
+def test_newest_first_is_in_descending_time_order(spark):
+    rows = jobs.logs_newest_first(spark, tables_dir("odd")).collect()
+    times = [r.timestamp for r in rows]
+    assert times == sorted(times, reverse=True) and len(rows) > 100
