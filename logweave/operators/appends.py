@@ -43,16 +43,18 @@ def open_line_starts(chunks: DataFrame) -> DataFrame:
     results.  The output has one row per distinct ``(source_file, byte_offset)``.
     """
     chunk = F.col("chunk")
+    region_start = _region_start(chunks)
     after_last_lf = F.octet_length(F.substring_index(chunk, "\n", -1))
     open_at_end = (
         F.when(F.instr(chunk, "\n") > 0, F.col("byte_offset") + F.octet_length(chunk) - after_last_lf)
-        .when(F.col("byte_offset") == 0, F.lit(0).cast("bigint"))
+        .when(F.col("byte_offset") == region_start, region_start.cast("bigint"))
     )
     meta = chunks.select(
         "source_file",
         "byte_offset",
         F.floor(F.col("byte_offset") / F.lit(SEGMENT_BYTES)).alias("_segment"),
         open_at_end.alias("_open"),
+        region_start.cast("bigint").alias("_start"),
     )
     earlier_in_segment = (
         Window.partitionBy("source_file", "_segment")
@@ -74,15 +76,27 @@ def open_line_starts(chunks: DataFrame) -> DataFrame:
         .select(
             "source_file",
             "byte_offset",
-            F.coalesce(F.greatest("_in_segment", "_carry"), F.lit(0)).cast("bigint").alias("prev_open"),
+            F.coalesce(F.greatest("_in_segment", "_carry"), F.col("_start")).cast("bigint").alias("prev_open"),
         )
         .distinct()
     )
 
 
+def _region_start(chunks: DataFrame):
+    """Where each file's known content begins: ``region_start`` if given, else byte 0."""
+    return F.col("region_start") if "region_start" in chunks.columns else F.lit(0).cast("bigint")
+
+
 def chunk_pieces(appends: DataFrame) -> DataFrame:
-    """Unique chunks split on line feeds: one row per piece with its byte and line start."""
-    starts = open_line_starts(appends.select("source_file", "byte_offset", "chunk"))
+    """Unique chunks split on line feeds: one row per piece with its byte and line start.
+
+    An optional ``region_start`` column gives, per file, the byte where the
+    chunks begin at a line start (default 0, the start of the file).
+    """
+    columns = ["source_file", "byte_offset", "chunk"] + (
+        ["region_start"] if "region_start" in appends.columns else []
+    )
+    starts = open_line_starts(appends.select(*columns))
     with_start = unique_chunks(appends).join(starts, FILE_KEY)
     exploded = with_start.select(
         "source_file",
@@ -112,25 +126,41 @@ def drop_carriage_return(text):
     return F.regexp_replace(text, "\r\\z", "")
 
 
-def lines_from_appends(appends: DataFrame) -> DataFrame:
-    """Every complete line as ``(source_file, line_offset, value)``."""
+def rebuild_lines(appends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(complete, open)`` lines of the chunks.
+
+    ``complete`` holds every line ended by a line feed as
+    ``(source_file, line_offset, value)``; ``open`` holds each file's
+    unfinished last line so far as ``(source_file, line_offset, text)``.
+    """
     pieces = chunk_pieces(appends)
     whole = F.col("ends_line") & (F.col("line_start") == F.col("piece_start"))
     single = pieces.where(whole).select(
         "source_file", F.col("line_start").alias("line_offset"), drop_carriage_return(F.col("text")).alias("value")
     )
-    joined = (
+    grouped = (
         pieces.where(~whole)
         .groupBy("source_file", "line_start")
         .agg(
             F.max("ends_line").alias("_complete"),
             F.sort_array(F.collect_list(F.struct("piece_start", "text"))).alias("_parts"),
         )
-        .where(F.col("_complete"))
         .select(
             "source_file",
             F.col("line_start").alias("line_offset"),
-            drop_carriage_return(F.array_join(F.transform("_parts", lambda p: p["text"]), "")).alias("value"),
+            "_complete",
+            F.array_join(F.transform("_parts", lambda p: p["text"]), "").alias("_text"),
         )
     )
-    return single.unionByName(joined)
+    joined = grouped.where(F.col("_complete")).select(
+        "source_file", "line_offset", drop_carriage_return(F.col("_text")).alias("value")
+    )
+    unfinished = grouped.where(~F.col("_complete")).select(
+        "source_file", "line_offset", F.col("_text").alias("text")
+    )
+    return single.unionByName(joined), unfinished
+
+
+def lines_from_appends(appends: DataFrame) -> DataFrame:
+    """Every complete line as ``(source_file, line_offset, value)``."""
+    return rebuild_lines(appends)[0]
