@@ -79,18 +79,25 @@ def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     candidates = checked.select("source_file", "byte_offset", "chunk").unionByName(pending).distinct()
 
     # The chunks that continue each file without a gap from its open line.
+    # Only offsets and lengths go through the per-file windows; the text
+    # joins back on (file, offset), so no file's bytes gather in one task.
     start = F.coalesce(F.col("line_start"), F.lit(0).cast("bigint"))
     earlier = Window.partitionBy("source_file").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, -1)
     whole_file = Window.partitionBy("source_file")
-    placed = (
-        candidates.join(positions.select("source_file", "line_start"), "source_file", "left")
+    layout = (
+        candidates.select("source_file", "byte_offset", (F.col("byte_offset") + size).alias("_end"))
+        .join(positions.select("source_file", "line_start"), "source_file", "left")
         .withColumn("region_start", start)
-        .withColumn("_end", F.col("byte_offset") + size)
         .withColumn("_reach", F.coalesce(F.max("_end").over(earlier), F.col("region_start")))
         .withColumn("_gap", F.min(F.when(F.col("byte_offset") > F.col("_reach"), F.col("byte_offset"))).over(whole_file))
-        .withColumn("_contiguous", F.col("_gap").isNull() | (F.col("byte_offset") < F.col("_gap")))
-        .persist()
+        .select(
+            "source_file",
+            "byte_offset",
+            "region_start",
+            (F.col("_gap").isNull() | (F.col("byte_offset") < F.col("_gap"))).alias("_contiguous"),
+        )
     )
+    placed = candidates.join(layout, ["source_file", "byte_offset"]).persist()
     try:
         region = placed.where("_contiguous").select("source_file", "byte_offset", "chunk", "region_start")
         complete, unfinished = rebuild_lines(region)
