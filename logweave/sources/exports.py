@@ -91,10 +91,18 @@ def write_report_json(report: DataFrame, reports_dir: str, as_of: dt.datetime |
     if len(rows) != 1:
         raise ValueError(f"a report is one row, got {len(rows)}")
     path = f"{reports_dir.rstrip('/')}/{report_name(as_of)}"
-    filesystem, inner = open_filesystem(path)
+    document = rows[0]["doc"]
+    try:
+        filesystem, inner = open_filesystem(path)
+    except (OSError, ValueError, NotImplementedError):
+        # A store pyarrow cannot reach: Spark writes the one document as a
+        # single-file folder of the same name, which the reader accepts too.
+        spark = report.sparkSession
+        spark.createDataFrame([(document,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+        return path
     filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     with filesystem.open_output_stream(inner) as out:
-        out.write((rows[0]["doc"] + "\n").encode("utf-8"))
+        out.write((document + "\n").encode("utf-8"))
     return path
 
 
