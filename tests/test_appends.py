@@ -94,3 +94,18 @@ def test_stream_fails_when_a_file_shrinks(spark, tmp_path):
     _land(spark, [("a", 2, dt.datetime(2026, 3, 2), "zzzzzz\n")], landing)
     with pytest.raises(Exception, match="overlaps bytes read"):
         wait(growing.start_tail(spark, landing, out, ckpt, available_now=True))
+
+
+def test_stream_holds_chunks_that_arrive_ahead_of_a_gap(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "lines"), str(tmp_path / "ckpt")
+    rows = chunked("a", TEXT_A, [5, 20, 30, 45])
+    # Chunks 0, 1 and 3 land first; chunk 2 (the gap) lands in a later batch.
+    _land(spark, [rows[0], rows[1], rows[3]], landing)
+    wait(growing.start_tail(spark, landing, out, ckpt, available_now=True))
+    first = growing.read_tailed_lines(spark, out).collect()
+    assert all(r.line_offset < rows[2][1] for r in first)
+    _land(spark, [rows[2], rows[4]], landing)
+    wait(growing.start_tail(spark, landing, out, ckpt, available_now=True))
+    got = growing.read_tailed_lines(spark, out).collect()
+    ok, diff = same_rows(got, brute_force_lines(rows))
+    assert ok, diff
