@@ -21,3 +21,11 @@ def test_report_export_ingest_and_compact(spark, tmp_path, capsys):
     assert "written=" in capsys.readouterr().out
     assert main(["compact", str(tmp_path / "store"), str(tmp_path / "compacted")]) == 0
     assert glob.glob(str(tmp_path / "compacted" / "log_date=*" / "*.parquet"))
+
+
+def test_dashboard_prints_every_panel(spark, capsys):
+    assert main(["dashboard", tables_dir("sf0.001"), "--as-of", "2026-03-08T00:00:00", "--hours", "24"]) == 0
+    out = capsys.readouterr().out
+    for name in ("kpis", "level_share", "log_volume", "top_services", "response_time_histogram",
+                 "frequent_errors", "errors_by_service", "recent_logs"):
+        assert f"== {name}" in out
