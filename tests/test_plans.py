@@ -44,3 +44,10 @@ def test_lookback_prunes_store_partitions(spark, tmp_path):
 def test_top_k_per_group_limits_before_the_shuffle(spark):
     plan = plan_of(request_jobs.top_services_per_request(spark, tables_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_line_regex_runs_once_per_line(spark):
+    # Filters on the outcome must stay above the classification, not copy it.
+    plan = line_jobs.frequent_errors_from_lines(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ResponseTime: ") == 2  # one match test, one field split
+    assert "Generate inline" in plan
