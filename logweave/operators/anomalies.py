@@ -57,6 +57,7 @@ def latency_baseline(logs: DataFrame, keys: Sequence[str] = (), sigmas: float =
         F.count(F.lit(1)).alias("n"),
         F.avg(rt).alias("mean"),
         F.stddev_samp(rt).alias("stddev"),
+        F.count_if(is_error_rate_level()).alias("rate_rows"),
     ).withColumn("threshold", F.col("mean") + F.lit(float(sigmas)) * F.col("stddev"))
 
 
@@ -86,32 +87,49 @@ def latency_findings(
     """
     keys = list(keys)
     baseline = latency_baseline(logs, keys, sigmas)
-    slow_stats = [F.count(F.lit(1)).alias("count"), F.avg("response_time").alias("avg_value")]
     if keys:
-        # The baseline is one small row per group: filtered to groups with
-        # enough rows, it is joined to the rows (broadcast when small) and
-        # its n and threshold ride along through the aggregation.
-        eligible = baseline.where(F.col("n") >= min_rows).select(*keys, "n", "threshold")
-        if bounded_groups:
-            eligible = F.broadcast(eligible)
-        found = (
-            logs.join(eligible, keys)
-            .where(F.col("response_time") > F.col("threshold"))
-            .groupBy(*keys)
-            .agg(*slow_stats, F.max("n").alias("n"), F.max("threshold").alias("threshold"))
+        return _latency_from_baseline(logs, baseline, keys, min_rows, bounded_groups)
+    row = baseline.select(F.struct("n", "threshold").alias("b")).scalar()
+    found = (
+        logs.where(F.col("response_time") > row.getField("threshold"))
+        .agg(F.count(F.lit(1)).alias("count"), F.avg("response_time").alias("avg_value"))
+        .select(
+            "count",
+            "avg_value",
+            row.getField("n").alias("n"),
+            row.getField("threshold").alias("threshold"),
         )
-    else:
-        row = baseline.select(F.struct("n", "threshold").alias("b")).scalar()
-        found = (
-            logs.where(F.col("response_time") > row.getField("threshold"))
-            .agg(*slow_stats)
-            .select(
-                "count",
-                "avg_value",
-                row.getField("n").alias("n"),
-                row.getField("threshold").alias("threshold"),
-            )
+    )
+    return _rounded_latency(found, [], min_rows)
+
+
+def _latency_from_baseline(
+    logs: DataFrame, baseline: DataFrame, keys: list[str], min_rows: int, bounded_groups: bool
+) -> DataFrame:
+    """Keyed latency findings: the rows joined to their group's baseline.
+
+    The baseline is one small row per group: filtered to groups with enough
+    rows, it is joined to the rows (broadcast when small) and its n and
+    threshold ride along through the aggregation.
+    """
+    eligible = baseline.where(F.col("n") >= min_rows).select(*keys, "n", "threshold")
+    if bounded_groups:
+        eligible = F.broadcast(eligible)
+    found = (
+        logs.join(eligible, keys)
+        .where(F.col("response_time") > F.col("threshold"))
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("count"),
+            F.avg("response_time").alias("avg_value"),
+            F.max("n").alias("n"),
+            F.max("threshold").alias("threshold"),
         )
+    )
+    return _rounded_latency(found, keys, min_rows)
+
+
+def _rounded_latency(found: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
     return found.where((F.col("n") >= min_rows) & (F.col("count") > 0)).select(
         *keys,
         F.col("count").cast("bigint").alias("count"),
@@ -132,6 +150,11 @@ def error_rate_findings(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_error_rate_level()).alias("count"),
     )
+    return _error_rate_from_counts(stats, keys, min_rows, max_error_pct)
+
+
+def _error_rate_from_counts(stats: DataFrame, keys: list[str], min_rows: int, max_error_pct: float) -> DataFrame:
+    """Error-rate findings from per-group ``n`` and ``count`` (rows exactly ERROR)."""
     rate = F.lit(100.0) * F.col("count") / F.col("n")
     return stats.where((F.col("n") >= min_rows) & (rate > F.lit(float(max_error_pct)))).select(
         *keys,
@@ -153,7 +176,18 @@ def findings(
     Unused fields of a finding are null.
     """
     keys = list(keys)
-    latency = latency_findings(logs, keys, min_rows, sigmas, bounded_groups).select(
+    if keys:
+        # Per group, one aggregate feeds both rules; only the slow-row
+        # comparison reads the rows again.
+        baseline = latency_baseline(logs, keys, sigmas)
+        latency_rows = _latency_from_baseline(logs, baseline, keys, min_rows, bounded_groups)
+        error_rows = _error_rate_from_counts(
+            baseline.select(*keys, "n", F.col("rate_rows").alias("count")), keys, min_rows, max_error_pct
+        )
+    else:
+        latency_rows = latency_findings(logs, keys, min_rows, sigmas, bounded_groups)
+        error_rows = error_rate_findings(logs, keys, min_rows, max_error_pct)
+    latency = latency_rows.select(
         *keys,
         F.lit(LATENCY_FINDING).alias("type"),
         "count",
@@ -161,7 +195,7 @@ def findings(
         "avg_value",
         F.lit(None).cast("double").alias("rate"),
     )
-    errors = error_rate_findings(logs, keys, min_rows, max_error_pct).select(
+    errors = error_rows.select(
         *keys,
         F.lit(ERROR_RATE_FINDING).alias("type"),
         "count",
