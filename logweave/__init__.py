@@ -8,8 +8,11 @@ errors, and latency and error-rate anomalies.
 
 Every operator is a plain ``DataFrame -> DataFrame`` function built from
 Spark column expressions, so batch jobs, streaming jobs and user code share
-them.  Input/output stays in :mod:`logweave.sources`; time is always an
-argument (``as_of``), never read from the clock inside an operator.
+them.  Input/output stays in :mod:`logweave.sources` (including the
+``growing_text`` stream source for live files); time is always an argument
+(``as_of``), never read from the clock inside an operator.  Runnable jobs
+live in :mod:`logweave.plans`, streaming jobs in :mod:`logweave.streaming`,
+and ``python -m logweave`` runs the common ones from the command line.
 """
 
 __version__ = "0.1.0"
