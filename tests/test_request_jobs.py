@@ -42,3 +42,31 @@ def test_request_rows_match_range_join(spark):
 def test_request_join_is_an_equi_join(spark):
     plan = jobs.request_rows(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_request_rows_edges_and_future_dated_rows(spark):
+    import datetime as dt
+
+    from logweave.operators.per_request import rows_per_request
+    from logweave.schema import LOG_RECORD_SCHEMA, RANGE_REQUEST_SCHEMA
+
+    utc = dt.timezone.utc
+    at = dt.datetime(2026, 3, 7, 12, 30, tzinfo=utc)
+    since = at - dt.timedelta(hours=1)
+
+    def row(tag, ts, stored):
+        return (ts, "INFO", "svc", "USER_1", "10.0.0.1", tag, "m", stored, ts.date())
+
+    # Made-up rows for the test, tagged by response_time.
+    rows = [
+        row(1, since, since),                                          # at the start: in
+        row(2, since - dt.timedelta(microseconds=1), since),           # just before: out
+        row(3, at, at),                                                # stored exactly at request time: in
+        row(4, at - dt.timedelta(minutes=5), at + dt.timedelta(seconds=1)),  # stored after: out
+        row(5, at + dt.timedelta(days=3), since),                      # dated in the future, stored before: in
+        row(6, at + dt.timedelta(days=3), at + dt.timedelta(days=3)),  # future and stored later: out
+    ]
+    logs = spark.createDataFrame(rows, LOG_RECORD_SCHEMA)
+    requests = spark.createDataFrame([(7, at, 1), (8, at, 1)], RANGE_REQUEST_SCHEMA)
+    got = sorted((r.request_id, r.response_time) for r in rows_per_request(logs, requests).collect())
+    assert got == [(7, 1), (7, 3), (7, 5), (8, 1), (8, 3), (8, 5)]
