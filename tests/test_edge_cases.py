@@ -154,3 +154,11 @@ def test_level_filter_is_exact(spark):
     assert [r.response_time for r in filters.level_rows(frame, "ERROR").collect()] == [1]
     assert sorted(r.response_time for r in filters.error_rows(frame).collect()) == [1, 3]
     assert filters.project_logs(frame).columns[-1] == "ingestion_time"
+
+
+def test_lookback_keeps_rows_whose_partition_date_is_a_day_off(spark):
+    ts = dt.datetime(2026, 3, 5, 2, 43, tzinfo=UTC)
+    # A made-up row filed under the previous (local) date.
+    row = (ts, "INFO", "svc", "USER_1", "10.0.0.1", 1, "m", ts, dt.date(2026, 3, 4))
+    frame = spark.createDataFrame([row], LOG_RECORD_SCHEMA)
+    assert filters.lookback(frame, dt.datetime(2026, 3, 5, 3, 0, tzinfo=UTC), 1).count() == 1
