@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import html_text, language_id, packing, toxicity
+from logweave.llm import html_text, language_id, packing, source_mix, toxicity
 from logweave.sources.tables import table_path
 
 
@@ -55,3 +55,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length in code points."""
     texts = html_text.extract_text(read(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document enter a mix of all sources with 150 % of their words."""
+    mixed = source_mix.mix(read(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
