@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import html_text, language_id, packing, source_mix, toxicity
+from logweave.llm import html_text, language_id, packing, source_mix, toxicity, vector_search
 from logweave.sources.tables import table_path
 
 
@@ -61,3 +61,9 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document enter a mix of all sources with 150 % of their words."""
     mixed = source_mix.mix(read(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth one, among all."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return vector_search.nearest(vectors, F.col("vec_id") % 20 == 0)
