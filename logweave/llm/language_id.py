@@ -188,4 +188,4 @@ def identify(docs: DataFrame, model: LanguageModel, *keep: str) -> DataFrame:
             added = [pa.array(names, pa.string()), pa.array(score), pa.array(rate, from_pandas=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], names=schema.names)
 
-    return docs.select(*keep, F.when(has_letter(F.col("text")), F.col("text"))).mapInArrow(run, schema)
+    return docs.select(*keep, F.when(has_letter(F.col("text")), F.col("text")).alias("_judged")).mapInArrow(run, schema)

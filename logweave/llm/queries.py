@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import html_text, language_id, packing, source_mix, toxicity, vector_search
+from logweave.llm import html_text, language_id, packing, shingle_join, source_mix, toxicity, vector_search
 from logweave.sources.tables import table_path
 
 
@@ -67,3 +67,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors for every twentieth one, among all."""
     vectors = read(spark, tables_dir, "embeddings")
     return vector_search.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return shingle_join.near_copies(read(spark, tables_dir, "documents"))

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.llm.steps import saved
+
 #: Copies of a document at most.
 MOST = 2
 _ITERATIONS = 60
@@ -94,7 +96,7 @@ def _balance(sizes: DataFrame, sources: DataFrame) -> DataFrame:
                 F.coalesce(high, "high").alias("high"),
                 F.coalesce(F.abs(short), F.lit(0.0)).alias("off"),
             )
-            .checkpoint()
+            .transform(saved)
         )
         # A full source would need an endless tilt; it is taken whole.
         open_sources = state.where("off >= 0.5 and target < total * 1.999999 and abs(tilt) < 1e6")
@@ -117,8 +119,8 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (3, 1, 2
     documents.  An empty table gives no rows; other columns are ignored.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    sized = docs.select("doc_id", "source", key.alias("source_key"), words(F.col("text")).alias("size")).checkpoint()
-    sizes = sized.groupBy("source_key", "size").agg(F.count("*").alias("n"), F.first("source").alias("source")).checkpoint()
+    sized = docs.select("doc_id", "source", key.alias("source_key"), words(F.col("text")).alias("size")).transform(saved)
+    sizes = sized.groupBy("source_key", "size").agg(F.count("*").alias("n"), F.first("source").alias("source")).transform(saved)
     sources = sizes.groupBy("source_key").agg(
         F.first("source").alias("source"),
         F.sum(F.col("size") * F.col("n")).alias("total"),
@@ -129,7 +131,7 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (3, 1, 2
         targets.select(F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key"), "total", "target"),
         "source_key",
     )
-    tilts = _balance(sizes, sources.checkpoint())
+    tilts = _balance(sizes, sources.transform(saved))
     relative = F.col("size") * F.col("n_all") / F.col("total")
     full = F.col("target") >= F.col("total") * (MOST - 1e-6)
     rate = F.when(F.col("size") == 0, 1.0).when(full, float(MOST)).otherwise(_rate(F.col("tilt"), relative))
@@ -161,7 +163,7 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (3, 1, 2
     taken = F.col("copies") * F.col("size")
     if whole:
         return rounded.select(*columns, taken.alias("taken"))
-    rounded = rounded.checkpoint()
+    rounded = rounded.transform(saved)
     last = F.struct("size", "doc_id", "place")
     closing = rounded.groupBy("source_key").agg(
         F.round(F.first("target") - F.sum(taken)).cast("long").alias("missing"),

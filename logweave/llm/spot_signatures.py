@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.llm.steps import saved
+
 CHAIN = 3
 #: Common words of English, German, French and Spanish.
 ANCHORS = (
@@ -76,7 +78,7 @@ def alike_documents(docs: DataFrame, at_least: float = 0.75) -> DataFrame:
     columns are ignored; an empty table gives no rows.
     """
     own = docs.select("doc_id", signatures(F.col("text")).alias("set")).where(F.size("set") > 0)
-    own = own.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("set"))).checkpoint()
+    own = own.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("set"))).transform(saved)
     copies = own.where("doc_id <> first_id").select("first_id", F.col("doc_id").alias("second_id"), F.lit(1.0).alias("likeness"))
     classes = own.where("doc_id = first_id").select("doc_id", "set", F.size("set").alias("n")).distinct()
     each = classes.select("doc_id", "n", F.explode("set").alias("signature"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.samples import sample_per_label
 from logweave.llm.shingles import blocks, text_bytes
+from logweave.llm.steps import saved
 
 DECAY = 0.6
 LANDMARKS = 256
@@ -208,9 +209,9 @@ def fit(labelled: DataFrame, rows_per_label: int = 6000, landmarks: int = LANDMA
     nothing toxic.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    sample = sample_per_label(rows, "toxic", "text", rows_per_label).checkpoint()
+    sample = sample_per_label(rows, "toxic", "text", rows_per_label).transform(saved)
     sentences = sample.select("toxic", F.explode(F.split("text", r"[.!?]+\s+|\n+")).alias("sentence"))
-    counts = _word_statistics(sentences).checkpoint()
+    counts = _word_statistics(sentences).transform(saved)
     none = ToxicityModel(np.zeros(_LETTERS**3, np.float32), 8.0, 1.0)
     # A word is an insult if it keeps to toxic sentences in more surroundings
     # than any word of the sample would by chance.
@@ -288,7 +289,7 @@ def score(docs: DataFrame, model: ToxicityModel, *keep: str, worst_word: bool =
             added = [pa.array(likely), pa.array(value), *([pa.array(worst, pa.string())] if worst_word else [])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], names=schema.names)
 
-    return docs.select(*keep, F.coalesce("text", F.lit(""))).mapInArrow(run, schema)
+    return docs.select(*keep, F.coalesce("text", F.lit("")).alias("_judged")).mapInArrow(run, schema)
 
 
 def _spell(letters: np.ndarray, starts: np.ndarray, first: np.ndarray, each: np.ndarray) -> list[str]:

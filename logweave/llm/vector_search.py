@@ -23,6 +23,8 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.llm.steps import saved
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -162,7 +164,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, settings: GraphSe
         .where(F.col("place") <= k + 1)
         .groupBy("key", "embedding")
         .agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
-        .checkpoint()
+        .transform(saved)
     )
     n, longest = ids.agg(F.count("*"), F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()
     shards = max(1, -(-n // settings.shard_rows))
