@@ -12,9 +12,8 @@ open sequences for each task, and the same result when a lost task runs again.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,101 +38,86 @@ class Limits:
     loss_tokens: int = 1024
 
 
-@dataclass
-class _Sequence:
-    number: int
-    room: np.ndarray
-    pieces: list = field(default_factory=list)
-
-
 class _Packer:
     """The open sequences of one task; closed ones are written to ``rows``."""
 
     def __init__(self, limits: Limits, first: int):
-        self.full = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
+        self.full = (limits.tokens, limits.segments, limits.loss_tokens)
         self.next = first
-        self.open: list[_Sequence] = []
+        # Room left in each open sequence, one row each; a row without pieces is free.
+        self.room = np.tile(np.array(self.full, float), (_OPEN, 1))
+        self.pieces: list[list] = [[] for _ in range(_OPEN)]
         self.rows: list[tuple] = []
 
     def add(self, doc, ids: np.ndarray, loss_from: int) -> None:
         """Place all of ``ids``; those from position ``loss_from`` on bear a loss."""
-        start = 0
-        while start < len(ids):
-            need = self._need(start, len(ids), loss_from)
-            whole = need[0] <= self.full[0] and need[2] <= self.full[2]
-            target = self._best(need) if whole else None
-            if target is None:
-                # Cut: fill the fullest sequence up, or begin a new one.
-                target = self._fullest() if whole and len(self.open) >= _OPEN else self._new()
-            end = start + self._take(target.room, start, len(ids), loss_from)
-            need = self._need(start, end, loss_from)
-            target.pieces.append((doc, start, ids[start:end], int(need[2]), len(ids)))
-            target.room = target.room - need
-            if target.room.min() < 1:
-                self._close(target)
+        start, n = 0, len(ids)
+        while start < n:
+            end = start + self._fitting(self.full[0], self.full[2], start, n, loss_from)
+            loss = max(0, end - max(start, loss_from))
+            if end < n or end - start == self.full[0]:
+                # A full sequence of its own.
+                self._write([(doc, start, ids[start:end], loss, n)])
+            else:
+                slot = self._best((end - start, 1, loss))
+                if slot is None:
+                    # It fits nowhere: fill the fullest sequence up, the rest goes on.
+                    slot = int(self.room[:, 0].argmin())
+                    end = start + self._fitting(self.room[slot, 0], self.room[slot, 2], start, n, loss_from)
+                    loss = max(0, end - max(start, loss_from))
+                self.pieces[slot].append((doc, start, ids[start:end], loss, n))
+                self.room[slot] -= (end - start, 1, loss)
+                if self.room[slot].min() < 1:
+                    self._write(self.pieces[slot])
+                    self.pieces[slot] = []
+                    self.room[slot] = self.full
             start = end
 
     def finish(self) -> None:
         """Join the sequences still open, and cut the last ones to powers of two."""
-        left = sorted(self.open, key=lambda s: s.room[0])
-        self.open = []
-        pieces = [p for s in left for p in s.pieces]
-        total = sum(len(p[2]) for p in pieces)
-        current = None
-        for doc, at, ids, loss, n in pieces:
-            loss_from = at + len(ids) - loss
-            start = at
-            while start < at + len(ids):
-                if current is None:
-                    current = self._new()
-                    if total < self.full[0]:
-                        current.room[0] = 2 ** int(math.log2(total))
-                end = start + self._take(current.room, start, at + len(ids), loss_from)
-                need = self._need(start, end, loss_from)
-                current.pieces.append((doc, start, ids[start - at : end - at], int(need[2]), n))
-                current.room = current.room - need
+        left = [p for pieces in self.pieces for p in pieces]
+        total = sum(len(p[2]) for p in left)
+        current: list[tuple] = []
+        room = [0, 0, 0]
+        for doc, at, ids, loss, n in left:
+            start, stop = at, at + len(ids)
+            loss_from = stop - loss
+            while start < stop:
+                if not current:
+                    room = list(self.full)
+                    if total < room[0]:
+                        room[0] = 1 << (total.bit_length() - 1)
+                end = start + self._fitting(room[0], room[2], start, stop, loss_from)
+                own_loss = max(0, end - max(start, loss_from))
+                current.append((doc, start, ids[start - at : end - at], own_loss, n))
+                room = [r - u for r, u in zip(room, (end - start, 1, own_loss), strict=True)]
                 total -= end - start
-                if current.room.min() < 1:
-                    self._close(current)
-                    current = None
+                if min(room) < 1:
+                    self._write(current)
+                    current = []
                 start = end
-        if current is not None:
-            self._close(current)
+        if current:
+            self._write(current)
 
     @staticmethod
-    def _need(start: int, end: int, loss_from: int) -> np.ndarray:
-        return np.array([end - start, 1, max(0, end - max(start, loss_from))], float)
+    def _fitting(tokens: float, loss_tokens: float, start: int, end: int, loss_from: int) -> int:
+        """How many ids from ``start`` on fit in room for so many tokens and loss tokens."""
+        return int(min(end - start, tokens, max(0, loss_from - start) + loss_tokens))
 
-    @staticmethod
-    def _take(room: np.ndarray, start: int, end: int, loss_from: int) -> int:
-        """How many ids from ``start`` on fit in ``room``."""
-        free = max(0, loss_from - start)
-        return int(min(end - start, room[0], free + room[2]))
-
-    def _best(self, need: np.ndarray) -> _Sequence | None:
-        if not self.open:
-            return None
-        room = np.array([s.room for s in self.open])
+    def _best(self, need: tuple[int, int, int]) -> int | None:
+        """The sequence with room for ``need`` whose room points most in its direction."""
         # The last segment of a sequence has to fill it, else it would be padded.
-        fits = (room >= need).all(1) & ((room[:, 1] > 1) | (room[:, 0] == need[0]))
-        if not fits.any():
-            return None
-        return self.open[int(np.argmax(np.where(fits, (room / self.full) @ (need / self.full), -1)))]
-
-    def _fullest(self) -> _Sequence:
-        return min(self.open, key=lambda s: s.room[0])
+        fits = (self.room >= need).all(1) & ((self.room[:, 1] > 1) | (self.room[:, 0] == need[0]))
+        value = np.where(fits, self.room @ np.divide(need, np.square(self.full, dtype=float)), -1)
+        best = int(value.argmax())
+        return best if value[best] >= 0 else None
 
-    def _new(self) -> _Sequence:
-        self.open.append(_Sequence(self.next, self.full.copy()))
-        self.next += 1
-        return self.open[-1]
-
-    def _close(self, done: _Sequence) -> None:
-        self.open = [s for s in self.open if s is not done]
+    def _write(self, pieces: list[tuple]) -> None:
         offset = 0
-        for doc, start, ids, loss, n in done.pieces:
-            self.rows.append((doc, start, len(ids), ids.tobytes(), loss, n, done.number, offset))
+        for doc, start, ids, loss, n in pieces:
+            self.rows.append((doc, start, len(ids), ids.tobytes(), loss, n, self.next, offset))
             offset += len(ids)
+        self.next += 1
 
     def take_rows(self, schema: pa.Schema) -> pa.RecordBatch:
         columns = zip(*self.rows, strict=True) if self.rows else [[] for _ in schema]
