@@ -6,7 +6,7 @@ threshold if they share shingles early in *every* order of the shingles:
 * by frequency, the rarest first.  This order finds the candidates: shingles of
   passages that many documents quote come last and bring nobody together;
 * by two independent hashes.  Candidates without a common early shingle in each
-  of them are dropped before their sets are fetched and compared.
+  of them are dropped before their sets are compared in full.
 
 The frequency order runs over the ``SAMPLE`` shingles of a set with the smallest
 hashes.  Smaller sets are covered whole.  For larger ones the sample of a
@@ -48,37 +48,41 @@ _LONGS = "array<long>"
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """Per document the size and name of its shingle set, a sample, and its first shingles in each hash order."""
+    """Per document the size and name of its shingle set, and the shingles with the smallest hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in blocks(batch.column(1)):
                 values, bounds = shingle_sets(part)
                 sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                heads = [[np.sort(mix(s ^ o))[:HEAD].view(np.int64) for s in sets] for o in _ORDERS]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(start, len(part)),
                         pa.array(np.diff(bounds), pa.int64()),
                         pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                         pa.array([s[:SAMPLE].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                        *(pa.array(h, pa.list_(pa.int64())) for h in heads),
                     ],
-                    names=["doc_id", "n", "set_name", "sample", "head1", "head2"],
+                    names=["doc_id", "n", "set_name", "sample"],
                 )
 
-    return docs.mapInArrow(run, f"doc_id long, n long, set_name binary, sample {_LONGS}, head1 {_LONGS}, head2 {_LONGS}")
+    return docs.mapInArrow(run, f"doc_id long, n long, set_name binary, sample {_LONGS}")
 
 
 def _whole_sets(docs: DataFrame) -> DataFrame:
+    """Per document all shingles, and the first ones in each hash order."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in blocks(batch.column(1)):
                 values, bounds = shingle_sets(part)
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(part)), lists], names=["doc_id", "shingles"])
+                sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                heads = [pa.array([np.sort(mix(s ^ o))[:HEAD].view(np.int64) for s in sets], lists.type) for o in _ORDERS]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, len(part)), lists, *heads], names=["doc_id", "shingles", "head1", "head2"]
+                )
 
-    return docs.mapInArrow(run, f"doc_id long, shingles {_LONGS}")
+    return docs.mapInArrow(run, f"doc_id long, shingles {_LONGS}, head1 {_LONGS}, head2 {_LONGS}")
 
 
 def common_in_sample(threshold: float, sample: int = SAMPLE, missed: float = MISSED) -> int:
@@ -126,18 +130,16 @@ def _may_match(threshold: float) -> Column:
     return sizes & early[0] & early[1] & (F.col("component") != F.col("other_component"))
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The rows of ``pairs (doc_id, other)`` whose sets reach the threshold."""
-    for side in ("doc_id", "other"):
-        heads = classes.select(F.col("doc_id").alias(side), F.col("head1").alias(f"{side}1"), F.col("head2").alias(f"{side}2"))
-        pairs = pairs.join(heads, side)
-    likely = F.arrays_overlap("doc_id1", "other1") & F.arrays_overlap("doc_id2", "other2")
-    likely_pairs = pairs.where(likely).select("doc_id", "other")
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``pairs (doc_id, other)`` that reach the threshold."""
+    others = sets.select(F.col("doc_id").alias("other"), *(F.col(c).alias(f"other_{c}") for c in sets.columns[1:]))
+    likely = F.arrays_overlap("head1", "other_head1") & F.arrays_overlap("head2", "other_head2")
     shared = F.size(F.array_intersect("shingles", "other_shingles"))
     union = F.size("shingles") + F.size("other_shingles") - shared
     return (
-        likely_pairs.join(sets, "doc_id")
-        .join(sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles")), "other")
+        pairs.join(sets, "doc_id")
+        .join(others, "other")
+        .where(likely)
         .where(shared >= union * threshold - 1e-9)
         .select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
     )
@@ -153,7 +155,9 @@ def _meetings(own: DataFrame, threshold: float, turn: int) -> DataFrame:
     each keeps the hubs it meets most often; in the last round everyone meets.
     """
     component = F.min("component") < F.max("component")
-    hub = F.min(F.struct(F.xxhash64("doc_id", "shingle", F.lit(turn)), *_MEMBER)).alias("hub")
+    # A hub should have the shingle so early that sets of any near size can match it.
+    late = F.col("place") > F.least("n", F.lit(SAMPLE)) * (1 - threshold) / (1 + threshold) + 1
+    hub = F.min(F.struct(late, F.xxhash64("doc_id", "shingle", F.lit(turn)), *_MEMBER)).alias("hub")
     # A shingle is settled once all it brings together is one component.
     groups = own.groupBy("shingle").agg(component.alias("apart"), hub).where("apart")
     if turn < _ROUNDS:
@@ -178,7 +182,7 @@ def _meetings(own: DataFrame, threshold: float, turn: int) -> DataFrame:
     return pairs.where(F.col("common") + rest >= _least_common(threshold)).select("doc_id", "other")
 
 
-def _links(postings: DataFrame, heads: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _links(postings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Links that connect all classes which the join of all pairs would connect."""
     spark = postings.sparkSession
     found = spark.createDataFrame([], "a long, b long")
@@ -187,7 +191,7 @@ def _links(postings: DataFrame, heads: DataFrame, sets: DataFrame, threshold: fl
     for turn in range(_ROUNDS + 1):
         own = postings.join(names, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         pairs = _meetings(own, threshold, turn).join(tried, ["doc_id", "other"], "left_anti").transform(saved)
-        new = _verified(pairs, heads, sets, threshold).transform(saved)
+        new = _verified(pairs, sets, threshold).transform(saved)
         tried = tried.unionByName(pairs)
         if not new.isEmpty():
             found = found.unionByName(new)
@@ -213,15 +217,14 @@ def near_copies(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     classes = (
         sketches.where("n > 0")
         .groupBy("set_name")
-        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "sample", "head1", "head2")))
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "sample")))
     )
     firsts = classes.select("set_name", F.col("doc_id").alias("first"))
     postings = _postings(classes, threshold).transform(saved)
     candidates = postings.select("doc_id").distinct().transform(saved)
     few = candidates.count() <= _BROADCAST_ROWS
     sets = _whole_sets(texts.join(F.broadcast(candidates) if few else candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]).transform(saved)
-    heads = classes.join(candidates, "doc_id", "left_semi").select("doc_id", "head1", "head2").transform(saved)
-    links = _links(postings, heads, sets, threshold)
+    links = _links(postings, sets, threshold)
     names = components(links).withColumnRenamed("node", "first")
     return (
         own.join(firsts, "set_name", "left")
