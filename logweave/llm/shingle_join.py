@@ -182,10 +182,25 @@ def _meetings(own: DataFrame, threshold: float, turn: int) -> DataFrame:
     return pairs.where(F.col("common") + rest >= _least_common(threshold)).select("doc_id", "other")
 
 
-def _links(postings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links that connect all classes which the join of all pairs would connect."""
+def _joined(names: DataFrame, links: DataFrame) -> DataFrame:
+    """``names (doc_id, component)`` after adding ``links (a, b)``; only components are linked, not documents."""
+    of = {c: names.select(F.col("doc_id").alias(c), F.col("component").alias(f"of_{c}")) for c in ("a", "b")}
+    between = (
+        links.join(of["a"], "a", "left")
+        .join(of["b"], "b", "left")
+        .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+        .where("a <> b")
+        .distinct()
+    )
+    merged = components(between).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    new = links.select(F.explode(F.array("a", "b")).alias("doc_id")).withColumn("component", F.col("doc_id"))
+    nodes = names.unionByName(new).groupBy("doc_id").agg(F.min("component").alias("component"))
+    return nodes.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("component")).transform(saved)
+
+
+def _connected(postings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id, component`` of all classes with a link, as the join of all pairs would give them."""
     spark = postings.sparkSession
-    found = spark.createDataFrame([], "a long, b long")
     tried = spark.createDataFrame([], "doc_id long, other long")
     names = spark.createDataFrame([], "doc_id long, component long")
     for turn in range(_ROUNDS + 1):
@@ -194,10 +209,8 @@ def _links(postings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         new = _verified(pairs, sets, threshold).transform(saved)
         tried = tried.unionByName(pairs)
         if not new.isEmpty():
-            found = found.unionByName(new)
-            if turn < _ROUNDS:
-                names = components(found).withColumnRenamed("node", "doc_id")
-    return found
+            names = _joined(names, new)
+    return names
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
@@ -224,8 +237,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     candidates = postings.select("doc_id").distinct().transform(saved)
     few = candidates.count() <= _BROADCAST_ROWS
     sets = _whole_sets(texts.join(F.broadcast(candidates) if few else candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]).transform(saved)
-    links = _links(postings, sets, threshold)
-    names = components(links).withColumnRenamed("node", "first")
+    names = _connected(postings, sets, threshold).withColumnRenamed("doc_id", "first")
     return (
         own.join(firsts, "set_name", "left")
         .join(names, "first", "left")
