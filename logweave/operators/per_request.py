@@ -106,13 +106,13 @@ def kpis_per_request(rows: DataFrame) -> DataFrame:
     per_service = rows.groupBy("request_id", "service").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(is_error()).alias("errors"),
-        F.sum("response_time").alias("rt_sum"),
+        F.sum(F.col("response_time").cast("double")).alias("rt_sum"),
         F.count("response_time").alias("rt_n"),
     )
     return per_service.groupBy("request_id").agg(
         F.sum("n").cast("bigint").alias("total_logs"),
         F.sum("errors").cast("bigint").alias("error_count"),
-        F.rint(F.try_divide(F.sum("rt_sum").cast("double"), F.sum("rt_n"))).alias("avg_response_time_ms"),
+        F.rint(F.try_divide(F.sum("rt_sum"), F.sum("rt_n"))).alias("avg_response_time_ms"),
         F.count("service").alias("active_services"),
     )
 

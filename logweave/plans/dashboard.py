@@ -57,7 +57,7 @@ def panels_from_cube(cube: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
     kpis = cube.agg(
         F.sum("n").cast("bigint").alias("total_logs"),
         F.coalesce(F.sum(F.when(is_error(), F.col("n"))), F.lit(0)).cast("bigint").alias("error_count"),
-        F.rint(F.try_divide(F.sum(rt * F.col("n")).cast("double"), F.sum(F.when(rt.isNotNull(), F.col("n"))))).alias(
+        F.rint(F.try_divide(F.sum(rt.cast("double") * F.col("n")), F.sum(F.when(rt.isNotNull(), F.col("n"))))).alias(
             "avg_response_time_ms"
         ),
         F.count_distinct("service").alias("active_services"),

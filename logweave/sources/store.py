@@ -8,6 +8,7 @@ copies.  :func:`compact_log_store` rewrites a store clustered by time.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,20 +53,25 @@ def append_log_store(records: DataFrame, store_path: str, batch_id: str) -> bool
     return True
 
 
+def with_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows written by :func:`write_batch` with their batch ids; no rows before the first write."""
+    full = StructType([*schema.fields, StructField(BATCH_COLUMN, StringType())])
+    try:
+        return spark.read.schema(full).option("basePath", path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows written by :func:`write_batch`, with the given columns."""
-    full = StructType([*schema.fields, StructField(BATCH_COLUMN, StringType())])
-    return spark.read.schema(full).option("basePath", path).parquet(path).select(*schema.fieldNames())
+    return with_batches(spark, path, schema).select(*schema.fieldNames())
 
 
 def read_log_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The store's nine columns; ``log_date`` stays a partition column."""
-    return (
-        spark.read.schema(StructType([*LOG_RECORD_SCHEMA.fields, StructField(BATCH_COLUMN, StringType())]))
-        .option("basePath", store_path)
-        .parquet(store_path)
-        .select(*LOG_COLUMNS)
-    )
+    """The store's nine columns; ``log_date`` stays a partition column.  A store without a batch is empty."""
+    return with_batches(spark, store_path, LOG_RECORD_SCHEMA).select(*LOG_COLUMNS)
 
 
 # Rows per compacted file: a few hundred MB of Parquet, large enough for

@@ -2,10 +2,10 @@
 
 Both jobs read the landing folder on their own checkpoints, so archiving
 never waits for parsing and vice versa.  A re-sent line (same file position,
-same row, same arrival time) is dropped by streaming de-duplication whose
-state is bounded by a watermark on ``arrived_at``; inside a micro-batch the
-batch operators do the rest.  Each micro-batch writes under its own batch id,
-so a replay after a failure overwrites instead of duplicating.
+same row, same arrival time) is found in an index of the positions loaded so
+far; see :mod:`logweave.streaming.positions`.  A line is never too late.  Each
+micro-batch writes under its own batch id, so a replay after a failure
+overwrites instead of duplicating.
 """
 
 from __future__ import annotations
@@ -22,13 +22,7 @@ from logweave.operators.lines import POSITION, distinct_positions
 from logweave.plans.ingest import TEXT_POSITION, ingest_lines
 from logweave.sources.archive import archive_lines
 from logweave.streaming.common import batch_key, for_each_batch, prepare, read_landed_lines, with_trigger
-
-# How long a line position is remembered to drop its re-sent copies.  The
-# state holds one key per line position that arrived within this delay, and
-# lines arriving more than this delay behind the newest arrival are dropped
-# as late, so it trades state size against tolerance to files landing out
-# of order.
-DEDUP_WATERMARK = "24 hours"
+from logweave.streaming.positions import not_loaded, positions_path
 
 INGEST_METRICS_SCHEMA = StructType(
     [
@@ -41,11 +35,6 @@ INGEST_METRICS_SCHEMA = StructType(
 )
 
 
-def unique_landed_lines(lines: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Drop re-sent copies of a line position across micro-batches."""
-    return lines.withWatermark("arrived_at", watermark).dropDuplicatesWithinWatermark(POSITION)
-
-
 def start_line_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -56,7 +45,6 @@ def start_line_ingest(
     processing_time: str = "3 seconds",
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
-    dedup_watermark: str = DEDUP_WATERMARK,
 ) -> StreamingQuery:
     """Parse newly landed lines into the store; quarantine the rest; record metrics.
 
@@ -64,17 +52,17 @@ def start_line_ingest(
     row: rows written to the store and rows rejected.
     """
     prepare(spark)
-    lines = unique_landed_lines(read_landed_lines(spark, landing_dir, max_files_per_trigger), dedup_watermark)
+    positions = positions_path(checkpoint_dir)
+    lines = read_landed_lines(spark, landing_dir, max_files_per_trigger)
     # Lines per micro-batch also show in the query's progress (observedMetrics).
     lines = lines.observe("landed_lines", F.count(F.lit(1)).alias("lines"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # Micro-batches without input (run only to advance the watermark)
-        # write nothing and record nothing.
+        # Micro-batches without input write nothing and record nothing.
         if batch.isEmpty():
             return
         key = batch_key(batch_id)
-        result = ingest_lines(batch, store_path, quarantine_path, key)
+        result = ingest_lines(not_loaded(batch, positions, key), store_path, quarantine_path, key)
         row = [(int(batch_id), result.written, result.rejected, dt.datetime.now(UTC), key)]
         metrics = batch.sparkSession.createDataFrame(row, INGEST_METRICS_SCHEMA)
         metrics.coalesce(1).write.mode("overwrite").parquet(f"{metrics_path}/batch={key}")
@@ -101,14 +89,16 @@ def start_line_archive(
     processing_time: str = "5 seconds",
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
-    dedup_watermark: str = DEDUP_WATERMARK,
 ) -> StreamingQuery:
     """Copy newly landed lines, unchanged and each position once, to the archive."""
     prepare(spark)
-    lines = unique_landed_lines(read_landed_lines(spark, landing_dir, max_files_per_trigger), dedup_watermark)
+    positions = positions_path(checkpoint_dir)
+    lines = read_landed_lines(spark, landing_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        archive_lines(distinct_positions(batch.select(*POSITION, "value")), archive_path, f"stream-{batch_key(batch_id)}")
+        key = batch_key(batch_id)
+        new = not_loaded(batch, positions, key).select(*POSITION, "value")
+        archive_lines(distinct_positions(new), archive_path, f"stream-{key}")
 
     writer = lines.writeStream.foreachBatch(for_each_batch(each_batch)).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, processing_time, available_now).start()

@@ -8,9 +8,10 @@ from logweave.operators.lines import POSITION
 from logweave.plans.ingest import ingested_schema, quarantine_schema
 from logweave.schema import LOG_LINE_SCHEMA, LOG_RECORD_SCHEMA
 from logweave.sources.archive import read_archive
-from logweave.sources.store import read_batches
+from logweave.sources.store import read_batches, read_log_store
 from logweave.streaming import ingest, panels, volume
 from logweave.streaming.common import wait
+from logweave.streaming.positions import not_loaded
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 7, 23, 0, tzinfo=UTC)
@@ -57,6 +58,32 @@ def test_archive_keeps_every_line_once_across_restarts(spark, tmp_path):
     assert got == sorted([line(1), "   ", "not a log line", ""])
 
 
+def test_a_file_that_lands_days_late_loads_in_full_and_once(spark, tmp_path):
+    landing, store, q, metrics, ckpt = (str(tmp_path / n) for n in ("in", "store", "q", "m", "ckpt"))
+    late = spark.createDataFrame([("h", "old", 1, T0 - dt.timedelta(hours=30), line(5))], LOG_LINE_SCHEMA)
+    land_lines(spark, landing, [("a", 1, line(1))])
+    wait(ingest.start_line_ingest(spark, landing, store, q, metrics, ckpt, available_now=True))
+    for _ in range(2):  # the second time it is a re-sent copy
+        late.write.mode("append").parquet(landing)
+        wait(ingest.start_line_ingest(spark, landing, store, q, metrics, ckpt, available_now=True))
+    stored = read_batches(spark, store, ingested_schema(POSITION)).collect()
+    assert sorted((r.source_file, r.line_no) for r in stored) == [("a", 1), ("old", 1)]
+
+
+def test_a_replayed_batch_finds_the_same_new_positions(spark, tmp_path):
+    index = str(tmp_path / "positions")
+    rows = spark.createDataFrame([("h", "a", 1, T0, "x"), ("h", "a", 2, T0, "y")], LOG_LINE_SCHEMA)
+    for batch, found in (("0", 2), ("0", 2), ("1", 0)):
+        assert not_loaded(rows, index, batch).count() == found
+
+
+def test_an_empty_first_file_leaves_the_panels_running(spark, tmp_path):
+    landing, store, out, ckpt = (str(tmp_path / n) for n in ("in", "store", "out", "ckpt"))
+    spark.createDataFrame([], LOG_RECORD_SCHEMA).write.parquet(landing)
+    panels.start_dashboard_stream(spark, landing, store, out, ckpt, as_of=T0, available_now=True).awaitTermination()
+    assert read_log_store(spark, store).count() == 0
+
+
 def land_records(spark, folder, rows):
     frame = spark.createDataFrame(
         [(ts, "INFO", "svc", "USER_1", "10.0.0.1", 100, "m", stored, ts.date()) for ts, stored in rows],
