@@ -8,17 +8,19 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logweave.functions.timecols import UTC, as_utc
 from logweave.schema import LOG_LINE_SCHEMA, LOG_RECORD_SCHEMA
 from logweave.session import configure
+from logweave.sources.store import with_batches, write_batch
 
 # Keyed state (de-duplication, windowed counts) lives in RocksDB so it can
 # exceed executor memory.
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 AsOf = dt.datetime | str | None
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -64,6 +66,22 @@ def trigger_as_of(as_of: AsOf) -> Callable[[], dt.datetime]:
     return lambda: fixed
 
 
+def remembered(spark: SparkSession, path: str, batch_id: str, moment: dt.datetime) -> dt.datetime:
+    """``moment`` the first time a batch runs, and the same again when it is replayed.
+
+    It is written below ``path`` before the batch's work starts, so a replayed
+    trigger overwrites its own answer instead of adding another.
+    """
+    own = f"{path}/{batch_id}"
+    schema = StructType([StructField("as_of", LongType())])
+    kept = with_batches(spark, own, schema).select("as_of").first()
+    if kept is None:
+        micros = (as_utc(moment) - _EPOCH) // dt.timedelta(microseconds=1)
+        write_batch(spark.createDataFrame([(micros,)], schema), own, batch_id, partition_by=())
+        return moment
+    return _EPOCH + dt.timedelta(microseconds=kept["as_of"])
+
+
 def as_of_key(as_of: dt.datetime) -> str:
     """Folder-safe stamp of an ``as_of``: ``YYYYMMDDTHHMMSSffffff``."""
     return as_utc(as_of).strftime("%Y%m%dT%H%M%S%f")

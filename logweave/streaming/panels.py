@@ -32,6 +32,7 @@ from logweave.streaming.common import (
     for_each_batch,
     prepare,
     read_landed_records,
+    remembered,
     trigger_as_of,
     with_trigger,
 )
@@ -71,8 +72,10 @@ def start_store_refresh(
     records = read_landed_records(spark, landing_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        append_log_store(batch, store_path, batch_key(batch_id))
-        refresh(read_log_store(batch.sparkSession, store_path), clock())
+        spark, key = batch.sparkSession, batch_key(batch_id)
+        moment = remembered(spark, f"{checkpoint_dir.rstrip('/')}-moments", key, clock())
+        append_log_store(batch, store_path, key)
+        refresh(read_log_store(spark, store_path), moment)
 
     writer = records.writeStream.foreachBatch(for_each_batch(each_batch)).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, processing_time, available_now).start()

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from logweave.operators import anomalies as rules
-from logweave.operators import filters, metrics, topk
+from logweave.operators import filters, metrics, per_request, topk
 from logweave.plans.report import analysis_report, statistics
 from logweave.schema import LOG_RECORD_SCHEMA
 
@@ -162,3 +163,9 @@ def test_lookback_keeps_rows_whose_partition_date_is_a_day_off(spark):
     row = (ts, "INFO", "svc", "USER_1", "10.0.0.1", 1, "m", ts, dt.date(2026, 3, 4))
     frame = spark.createDataFrame([row], LOG_RECORD_SCHEMA)
     assert filters.lookback(frame, dt.datetime(2026, 3, 5, 3, 0, tzinfo=UTC), 1).count() == 1
+
+
+def test_very_large_latencies_have_a_mean(spark):
+    rows = logs(spark, [("INFO", 2**63 - 1), ("INFO", 2**63 - 1)]).withColumn("request_id", F.lit(1))
+    [row] = per_request.kpis_per_request(rows).collect()
+    assert row["avg_response_time_ms"] == float(2**63)

@@ -10,7 +10,7 @@ from logweave.schema import LOG_LINE_SCHEMA, LOG_RECORD_SCHEMA
 from logweave.sources.archive import read_archive
 from logweave.sources.store import read_batches, read_log_store
 from logweave.streaming import ingest, panels, volume
-from logweave.streaming.common import wait
+from logweave.streaming.common import remembered, wait
 from logweave.streaming.positions import not_loaded
 
 UTC = dt.timezone.utc
@@ -84,6 +84,14 @@ def test_an_empty_first_file_leaves_the_panels_running(spark, tmp_path):
     assert read_log_store(spark, store).count() == 0
 
 
+def test_a_replayed_trigger_keeps_its_time(spark, tmp_path):
+    later = T0 + dt.timedelta(minutes=5, microseconds=7)
+    assert remembered(spark, str(tmp_path / "moments"), "7", T0) == T0
+    assert remembered(spark, str(tmp_path / "moments"), "7", later) == T0
+    assert remembered(spark, str(tmp_path / "moments"), "8", later) == later
+    assert remembered(spark, str(tmp_path / "moments"), "8", T0) == later
+
+
 def land_records(spark, folder, rows):
     frame = spark.createDataFrame(
         [(ts, "INFO", "svc", "USER_1", "10.0.0.1", 100, "m", stored, ts.date()) for ts, stored in rows],
