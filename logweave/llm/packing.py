@@ -43,6 +43,7 @@ class _Packer:
 
     def __init__(self, limits: Limits, first: int):
         self.full = (limits.tokens, limits.segments, limits.loss_tokens)
+        self.scale = 1 / np.square(self.full, dtype=float)
         self.next = first
         # Room left in each open sequence, one row each; a row without pieces is free.
         self.room = np.tile(np.array(self.full, float), (_OPEN, 1))
@@ -107,10 +108,11 @@ class _Packer:
     def _best(self, need: tuple[int, int, int]) -> int | None:
         """The sequence with room for ``need`` whose room points most in its direction."""
         # The last segment of a sequence has to fill it, else it would be padded.
-        fits = (self.room >= need).all(1) & ((self.room[:, 1] > 1) | (self.room[:, 0] == need[0]))
-        value = np.where(fits, self.room @ np.divide(need, np.square(self.full, dtype=float)), -1)
-        best = int(value.argmax())
-        return best if value[best] >= 0 else None
+        tokens, segments, loss = self.room.T
+        fits = (tokens >= need[0]) & (loss >= need[2]) & ((segments > 1) | (tokens == need[0]))
+        if not fits.any():
+            return None
+        return int(np.where(fits, self.room @ (self.scale * need), -1).argmax())
 
     def _write(self, pieces: list[tuple]) -> None:
         offset = 0
