@@ -35,6 +35,18 @@ def approx_response_time_quantiles(logs: DataFrame, accuracy: int = QUANTILE_ACC
     )
 
 
+def service_latency_quantiles(logs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """p50, p90 and p99 of each service's latencies, each a value that occurs (null: no latency)."""
+    names = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    sketch = F.percentile_approx("response_time", list(names.values()), accuracy).alias("_q")
+    return (
+        logs.where(F.col("service").isNotNull())
+        .groupBy("service")
+        .agg(sketch)
+        .select("service", *[F.col("_q").getItem(i).cast("bigint").alias(n) for i, n in enumerate(names)])
+    )
+
+
 def approx_frequent_errors(logs: DataFrame, top_n: int = FREQUENT_ERRORS_TOP_N, tracked: int = TOP_K_TRACKED) -> DataFrame:
     """Estimated top error messages with estimated counts, from a frequent-items sketch."""
     sketch = F.call_function("approx_top_k", F.col("message"), F.lit(top_n), F.lit(tracked))

@@ -369,6 +369,11 @@ def approx_response_time_quantiles(spark: SparkSession, tables_dir: str, as_of:
     return approx.approx_response_time_quantiles(store_range(spark, tables_dir, as_of, hours))
 
 
+def service_latency_quantiles(spark: SparkSession, tables_dir: str, as_of: Moment = DEFAULT_AS_OF, hours: float = DAY_HOURS) -> DataFrame:
+    """Approximate median, 90th and 99th percentile latency of each service."""
+    return approx.service_latency_quantiles(store_range(spark, tables_dir, as_of, hours))
+
+
 def approx_frequent_errors(spark: SparkSession, tables_dir: str, as_of: Moment = DEFAULT_AS_OF, hours: float = DAY_HOURS) -> DataFrame:
     """Approximate top five error messages."""
     return approx.approx_frequent_errors(store_range(spark, tables_dir, as_of, hours))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators import anomalies as rules
-from logweave.operators import filters, metrics, per_request, topk
+from logweave.operators import approx, filters, metrics, per_request, topk
 from logweave.plans.report import analysis_report, statistics
 from logweave.schema import LOG_RECORD_SCHEMA
 
@@ -169,3 +169,9 @@ def test_very_large_latencies_have_a_mean(spark):
     rows = logs(spark, [("INFO", 2**63 - 1), ("INFO", 2**63 - 1)]).withColumn("request_id", F.lit(1))
     [row] = per_request.kpis_per_request(rows).collect()
     assert row["avg_response_time_ms"] == float(2**63)
+
+
+def test_latency_quantiles_of_each_service(spark):
+    rows = [("INFO", i, AS_OF, "a") for i in range(1, 101)] + [("INFO", None, AS_OF, "b"), ("INFO", 5, AS_OF, None)]
+    got = sorted(tuple(r) for r in approx.service_latency_quantiles(logs(spark, rows)).collect())
+    assert got == [("a", 50, 90, 99), ("b", None, None, None)]
