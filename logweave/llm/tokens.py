@@ -23,21 +23,21 @@ def _byte_of_character() -> dict[str, int]:
 def encoder(path: str) -> tiktoken.Encoding:
     """The encoder for the vocabulary in ``path``, loaded once in each Python process.
 
-    The file must be readable where tasks run.  Strings of special tokens
-    inside a text are ordinary text.
+    The file must be readable where tasks run.  A special token's string inside
+    a text stands for that token, as the vocabulary file declares it.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     letters = _byte_of_character()
     ranks = {
         bytes(letters[c] for c in piece): rank
         for piece, rank in spec["model"]["vocab"].items()
         if piece not in special
     }
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode(path: str, text: str) -> np.ndarray:
     """The ids of ``text`` as unsigned 32-bit integers."""
-    return encoder(path).encode_to_numpy(text, disallowed_special=())
+    return encoder(path).encode_to_numpy(text, allowed_special="all", disallowed_special=())
