@@ -30,6 +30,8 @@ UNKNOWN = "und"
 #: Bytes of the broadcast table at most.
 TABLE_BYTES = 48 << 20
 _CONTEXT = 3
+#: Bytes looked at together.
+_STRETCH = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -41,22 +43,24 @@ class LanguageModel:
     bits: np.ndarray
 
 
-def _folded(texts: pa.Array) -> pa.Array:
-    return pc.utf8_lower(texts)
-
-
-def _places(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """For each byte the pair it ends, and the pair that ends two bytes before it.
 
-    Every text is read as if three spaces stood before it.
+    Every text is read with three spaces before it.  The bytes come in stretches
+    of bounded length, however long a text is, each with the rows it covers and
+    where these start in it; the spaces themselves have the pair 0 twice.
     """
-    n = len(offsets) - 1
-    padded = np.full(len(raw) + _CONTEXT * n, 0x20, np.uint8)
-    row = np.repeat(np.arange(1, n + 1), np.diff(offsets))
-    at = np.arange(len(raw)) + _CONTEXT * row
-    padded[at] = raw
-    pairs = padded[:-1].astype(np.uint16) << 8 | padded[1:]
-    return pairs[at - 1], pairs[at - 3]
+    raw, offsets = text_bytes(pc.binary_join_element_wise(" " * _CONTEXT, texts, ""))
+    for low in range(_CONTEXT, len(raw), _STRETCH):
+        part = raw[low - _CONTEXT : low + _STRETCH]
+        pairs = part[:-1].astype(np.uint16) << 8 | part[1:]
+        new, old = pairs[2:], pairs[:-2].copy()
+        rows = slice(np.searchsorted(offsets, low, side="right") - 1, np.searchsorted(offsets, low + len(new)))
+        starts = offsets[rows] - low
+        spaces = (starts[:, None] + np.arange(_CONTEXT)).ravel()
+        spaces = spaces[(spaces >= 0) & (spaces < len(new))]
+        new[spaces] = old[spaces] = 0
+        yield rows, np.maximum(starts, 0), new, old
 
 
 def _count_grams(rows: DataFrame) -> DataFrame:
@@ -67,13 +71,14 @@ def _count_grams(rows: DataFrame) -> DataFrame:
             langs = batch.column(0)
             for lang in langs.unique().to_pylist():
                 texts = batch.column(1).filter(pc.equal(langs, lang))
-                for _, part in blocks(_folded(texts)):
-                    new, old = _places(*text_bytes(part))
-                    gram, n = np.unique(old.astype(np.uint32) << 16 | new, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(gram), pa.string()), pa.array(gram, pa.int64()), pa.array(n, pa.int64())],
-                        names=["lang", "gram", "n"],
-                    )
+                for _, part in blocks(texts, _STRETCH):
+                    for _, _, new, old in _places(pc.utf8_lower(part)):
+                        gram, n = np.unique(old.astype(np.uint32) << 16 | new, return_counts=True)
+                        gram, n = gram[gram > 0], n[gram > 0]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([lang] * len(gram), pa.string()), pa.array(gram, pa.int64()), pa.array(n, pa.int64())],
+                            names=["lang", "gram", "n"],
+                        )
 
     counted = rows.mapInArrow(run, "lang string, gram long, n long")
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -136,7 +141,8 @@ def _code_lengths(old: np.ndarray, new: np.ndarray, n: np.ndarray, pairs: np.nda
     three = np.zeros((size, size))
     np.add.at(three, (old, numbered), n)
     total, kinds = (three @ onehot)[:, group], ((three > 0) @ onehot)[:, group]
-    return -np.log2(blend(p2[pairs & 0xFF], three, total, kinds)).astype(np.float32)
+    # Multiples of a power of two add up exactly, in whatever order.
+    return (np.round(-np.log2(blend(p2[pairs & 0xFF], three, total, kinds)) * 65536) / 65536).astype(np.float32)
 
 
 def code_lengths(model: LanguageModel, texts: pa.Array) -> np.ndarray:
@@ -144,13 +150,11 @@ def code_lengths(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     size = len(model.bits)
     table = model.bits.reshape(size * size, -1)
     out = np.zeros((len(texts), len(model.languages)))
-    for start, part in blocks(_folded(texts), 2 << 20):
-        raw, offsets = text_bytes(part)
-        new, old = _places(raw, offsets)
-        bits = table[model.pair_number[old].astype(np.int32) * size + model.pair_number[new]]
-        full = np.flatnonzero(np.diff(offsets))
-        if len(full):
-            out[start + full] = np.add.reduceat(bits, offsets[full], axis=0, dtype=np.float64)
+    for start, part in blocks(texts, _STRETCH):
+        for rows, starts, new, old in _places(pc.utf8_lower(part)):
+            bits = table[model.pair_number[old].astype(np.int32) * size + model.pair_number[new]]
+            bits[(new == 0) & (old == 0)] = 0
+            out[start:][rows] += np.add.reduceat(bits, starts, axis=0, dtype=np.float64)
     return out
 
 

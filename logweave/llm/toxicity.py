@@ -194,7 +194,7 @@ def _train(landmarks: list[str], toxic: list[str], clean: list[str]) -> tuple[np
     good = values > 1e-6 * values[-1]
     root = vectors[:, good] / np.sqrt(values[good])
     words = toxic + clean
-    x = np.vstack([features(words[i : i + 1000]) @ marks.T for i in range(0, len(words), 1000)]) @ root
+    x = np.vstack([features(words[i : i + 200]) @ marks.T for i in range(0, len(words), 200)]) @ root
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     cost = np.where(y > 0, len(words) / 2 / max(1, len(toxic)), len(words) / 2 / max(1, len(clean))) / len(words) * 1000
     w = _solve(x, y, cost)
@@ -279,7 +279,7 @@ def score(docs: DataFrame, model: ToxicityModel, *keep: str, worst_word: bool =
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
             value, worst = np.zeros(len(texts)), []
-            for start, part in blocks(texts, 2 << 20):
+            for start, part in blocks(texts, 1 << 18):
                 letters, starts, first = words_of(part)
                 each = decisions(letters, starts, own.weights, own.floor)
                 value[start : start + len(part)] = np.maximum.reduceat(each, first)

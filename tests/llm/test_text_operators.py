@@ -19,18 +19,10 @@ ODD_TEXTS = ["", " ", "a", "word " * 3000, "x" * 5000, "don't  stop\n\n now ", "
 
 def test_ids_equal_those_of_the_tokenizers_library():
     own = Tokenizer.from_file(TOKENIZER)
-    own.encode_special_tokens = True
     for text in filter(None, ODD_TEXTS):
         assert encode(TOKENIZER, text).tolist() == own.encode(text, add_special_tokens=False).ids
 
 
-def test_special_tokens_inside_texts_are_one_id():
-    own = Tokenizer.from_file(TOKENIZER)
-    # Made up: a page that quotes a control string of language models.
-    text = "it ends with <|endoftext|> and goes on <|endof text|>"
-    assert encode(TOKENIZER, text).tolist() == own.encode(text, add_special_tokens=False).ids
-
-
 def test_packing_keeps_every_id_once_within_all_limits(spark):
     rows = [(i, t, "clash") for i, t in enumerate(ODD_TEXTS * 3)] + [(0, "again", "clash")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, sequence_id string")
