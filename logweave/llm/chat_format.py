@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.shingles import text_bytes
+from logweave.llm.steps import in_batches
 
 ESCAPES = {"\\": "\\\\", "<": "\\l", ">": "\\g"}
 _TURN = re.compile(r"<turn ([^<>]*)>([^<>]*)</turn>")
@@ -118,7 +119,7 @@ def format_chats(turns: DataFrame, learned: str = "assistant") -> DataFrame:
     return (
         rows.repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
-        .mapInArrow(run, "conv_id long, formatted string, loss_start array<long>, loss_end array<long>")
+        .transform(in_batches, run, "conv_id long, formatted string, loss_start array<long>, loss_end array<long>")
     )
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.steps import in_batches
 from logweave.llm.tokens import encode
 
 LEAF = 256
@@ -123,4 +124,4 @@ def count_after_edits(docs: DataFrame, tokenizer: str) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("edits", F.array().cast("array<struct<start:int,removed:int,added:string>>")).alias("edits"),
     )
-    return rows.mapInArrow(run, ", ".join(f"{n} long" for n in names))
+    return rows.transform(in_batches, run, ", ".join(f"{n} long" for n in names))

@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 
 from logweave.llm.samples import sample_per_label
 from logweave.llm.shingles import blocks, text_bytes
+from logweave.llm.steps import in_batches
 
 UNKNOWN = "und"
 #: Bytes of the broadcast table at most.
-TABLE_BYTES = 48 << 20
+TABLE_BYTES = 24 << 20
 _CONTEXT = 3
+#: Code lengths are whole numbers of such parts of a bit, so they add up exactly in any order.
+_UNITS = 2048
 #: Bytes looked at together.
 _STRETCH = 1 << 18
 
@@ -80,7 +83,7 @@ def _count_grams(rows: DataFrame) -> DataFrame:
                             names=["lang", "gram", "n"],
                         )
 
-    counted = rows.mapInArrow(run, "lang string, gram long, n long")
+    counted = rows.transform(in_batches, run, "lang string, gram long, n long")
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
@@ -95,11 +98,11 @@ def fit(labelled: DataFrame, rows_per_language: int = 600) -> LanguageModel:
     counts = _count_grams(sample_per_label(rows, "lang", "text", rows_per_language)).toPandas()
     languages = sorted(counts["lang"].unique())
     if not languages:
-        return LanguageModel([], np.zeros(0, np.uint16), np.zeros((0, 0, 0), np.float32))
+        return LanguageModel([], np.zeros(0, np.uint16), np.zeros((0, 0, 0), np.uint16))
     gram, n = counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
     new, old = gram & 0xFFFF, gram >> 16
     weight = np.bincount(new, n, 1 << 16) + np.bincount(old, n, 1 << 16)
-    most = min(2048, int((TABLE_BYTES / 4 / len(languages)) ** 0.5))
+    most = min(2048, int((TABLE_BYTES / 2 / len(languages)) ** 0.5))
     known = np.argsort(-weight, kind="stable")[: most - 1]
     known = np.sort(known[weight[known] > 0])
     number = np.zeros(1 << 16, np.uint16)
@@ -141,21 +144,21 @@ def _code_lengths(old: np.ndarray, new: np.ndarray, n: np.ndarray, pairs: np.nda
     three = np.zeros((size, size))
     np.add.at(three, (old, numbered), n)
     total, kinds = (three @ onehot)[:, group], ((three > 0) @ onehot)[:, group]
-    # Multiples of a power of two add up exactly, in whatever order.
-    return (np.round(-np.log2(blend(p2[pairs & 0xFF], three, total, kinds)) * 65536) / 65536).astype(np.float32)
+    lengths = -np.log2(blend(p2[pairs & 0xFF], three, total, kinds))
+    return np.round(np.minimum(lengths * _UNITS, 65535)).astype(np.uint16)
 
 
 def code_lengths(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     """Total bits of each text in each language."""
     size = len(model.bits)
     table = model.bits.reshape(size * size, -1)
-    out = np.zeros((len(texts), len(model.languages)))
+    out = np.zeros((len(texts), len(model.languages)), np.int64)
     for start, part in blocks(texts, _STRETCH):
         for rows, starts, new, old in _places(pc.utf8_lower(part)):
             bits = table[model.pair_number[old].astype(np.int32) * size + model.pair_number[new]]
             bits[(new == 0) & (old == 0)] = 0
-            out[start:][rows] += np.add.reduceat(bits, starts, axis=0, dtype=np.float64)
-    return out
+            out[start:][rows] += np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
+    return out / _UNITS
 
 
 def has_letter(text: Column) -> Column:
@@ -192,4 +195,4 @@ def identify(docs: DataFrame, model: LanguageModel, *keep: str) -> DataFrame:
             added = [pa.array(names, pa.string()), pa.array(score), pa.array(rate, from_pandas=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], names=schema.names)
 
-    return docs.select(*keep, F.when(has_letter(F.col("text")), F.col("text")).alias("_judged")).mapInArrow(run, schema)
+    return docs.select(*keep, F.when(has_letter(F.col("text")), F.col("text")).alias("_judged")).transform(in_batches, run, schema)

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.steps import in_batches
 from logweave.llm.tokens import encode, encoder
 
 PIECES = "doc_id long, start long, length long, ids binary, loss_tokens long, doc_tokens long, sequence_id long, offset long"
@@ -171,4 +172,4 @@ def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), prompt_char
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), prompt.alias("prompt")
     )
-    return rows.mapInArrow(run, PIECES)
+    return rows.transform(in_batches, run, PIECES)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.components import components
 from logweave.llm.shingles import blocks, mix, shingle_sets
-from logweave.llm.steps import saved
+from logweave.llm.steps import in_batches, saved
 
 SAMPLE = 192
 MISSED = 1e-12
@@ -65,7 +65,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
                     names=["doc_id", "n", "set_name", "sample"],
                 )
 
-    return docs.mapInArrow(run, f"doc_id long, n long, set_name binary, sample {_LONGS}")
+    return docs.transform(in_batches, run, f"doc_id long, n long, set_name binary, sample {_LONGS}")
 
 
 def _whole_sets(docs: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def _whole_sets(docs: DataFrame) -> DataFrame:
                     [batch.column(0).slice(start, len(part)), lists, *heads], names=["doc_id", "shingles", "head1", "head2"]
                 )
 
-    return docs.mapInArrow(run, f"doc_id long, shingles {_LONGS}, head1 {_LONGS}, head2 {_LONGS}")
+    return docs.transform(in_batches, run, f"doc_id long, shingles {_LONGS}, head1 {_LONGS}, head2 {_LONGS}")
 
 
 def common_in_sample(threshold: float, sample: int = SAMPLE, missed: float = MISSED) -> int:

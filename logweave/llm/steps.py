@@ -1,8 +1,12 @@
-"""Intermediate results kept on shared storage."""
+"""Steps that jobs on texts have in common: results kept on shared storage, and work in Python."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from logweave.session import new_work_dir
 
@@ -18,3 +22,18 @@ def saved(rows: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+#: Bytes that a Python worker is given at a time, unless a single row has more.
+BATCH_BYTES = 4 << 20
+
+
+def in_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``rows.mapInArrow(run, schema)`` with batches of bounded size.
+
+    Spark bounds a batch by its number of rows, and ten thousand long texts take
+    more memory than a worker should need.  The bound is a setting of the
+    session and stays in force there.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return rows.mapInArrow(run, schema)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.samples import sample_per_label
 from logweave.llm.shingles import blocks, text_bytes
-from logweave.llm.steps import saved
+from logweave.llm.steps import in_batches, saved
 
 DECAY = 0.6
 LANDMARKS = 256
@@ -289,7 +289,7 @@ def score(docs: DataFrame, model: ToxicityModel, *keep: str, worst_word: bool =
             added = [pa.array(likely), pa.array(value), *([pa.array(worst, pa.string())] if worst_word else [])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], names=schema.names)
 
-    return docs.select(*keep, F.coalesce("text", F.lit("")).alias("_judged")).mapInArrow(run, schema)
+    return docs.select(*keep, F.coalesce("text", F.lit("")).alias("_judged")).transform(in_batches, run, schema)
 
 
 def _spell(letters: np.ndarray, starts: np.ndarray, first: np.ndarray, each: np.ndarray) -> list[str]:

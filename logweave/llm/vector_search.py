@@ -23,7 +23,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.steps import saved
+from logweave.llm.steps import in_batches, saved
 
 
 @dataclass(frozen=True)
@@ -198,7 +198,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, settings: GraphSe
         index.unionByName(queries)
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", F.col("ids").isNull())
-        .mapInArrow(run, "query_id long, vec_id long, score double")
+        .transform(in_batches, run, "query_id long, vec_id long, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
