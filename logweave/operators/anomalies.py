@@ -10,17 +10,17 @@ finding needs ``n >= min_rows`` and ``rate > max_error_pct``.
 
 Comparisons use unrounded values; reported numbers are rounded half to even
 to two decimals.  Every rule is evaluated per group (``keys``): no keys for
-the whole range, ``service`` per service, an hour for a backfill.  The group
-statistics are a small aggregate; the slow rows are found by joining the
-rows to it (or, without keys, by comparing with a scalar subquery), never by
-a window that would move a group's rows to one task.
+the whole range, ``service`` per service, an hour for a backfill.  With keys,
+rows are counted by group and latency in one pass, and both rules work on these
+counts; without keys, the rows are compared with a scalar subquery.  A group's
+rows never move to one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -77,18 +77,12 @@ def latency_findings(
     keys: Sequence[str] = (),
     min_rows: int = MIN_ROWS,
     sigmas: float = SIGMAS,
-    bounded_groups: bool = False,
 ) -> DataFrame:
-    """Per group with ``n >= min_rows`` and a slow row: keys, count, threshold, avg_value.
-
-    ``bounded_groups`` states that the number of groups has a known small
-    bound (hours of a backfill), so the baseline is always broadcast;
-    otherwise Spark's size check decides.
-    """
+    """Per group with ``n >= min_rows`` and a slow row: keys, count, threshold, avg_value."""
     keys = list(keys)
-    baseline = latency_baseline(logs, keys, sigmas)
     if keys:
-        return _latency_from_baseline(logs, baseline, keys, min_rows, bounded_groups)
+        return _rounded_latency(_group_figures(logs, keys, sigmas), keys, min_rows)
+    baseline = latency_baseline(logs, (), sigmas)
     row = baseline.select(F.struct("n", "threshold").alias("b")).scalar()
     found = (
         logs.where(F.col("response_time") > row.getField("threshold"))
@@ -103,30 +97,34 @@ def latency_findings(
     return _rounded_latency(found, [], min_rows)
 
 
-def _latency_from_baseline(
-    logs: DataFrame, baseline: DataFrame, keys: list[str], min_rows: int, bounded_groups: bool
-) -> DataFrame:
-    """Keyed latency findings: the rows joined to their group's baseline.
+def _group_figures(logs: DataFrame, keys: list[str], sigmas: float) -> DataFrame:
+    """Per group all that both rules need, from one pass over the rows.
 
-    The baseline is one small row per group: filtered to groups with enough
-    rows, it is joined to the rows (broadcast when small) and its n and
-    threshold ride along through the aggregation.
+    Returns ``keys``, ``n``, ``threshold``, the ``count`` and ``avg_value`` of the
+    slow rows and ``rate_rows``.  Rows are first counted by group and latency,
+    so a group that holds much of the log is shared out by latency, and
+    the threshold is compared with each latency once.
     """
-    eligible = baseline.where(F.col("n") >= min_rows).select(*keys, "n", "threshold")
-    if bounded_groups:
-        eligible = F.broadcast(eligible)
-    found = (
-        logs.join(eligible, keys)
-        .where(F.col("response_time") > F.col("threshold"))
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("count"),
-            F.avg("response_time").alias("avg_value"),
-            F.max("n").alias("n"),
-            F.max("threshold").alias("threshold"),
-        )
+    rt = F.col("response_time").cast("double")
+    group = Window.partitionBy(*keys)
+    known = F.sum(F.when(rt.isNotNull(), F.col("rows"))).over(group)
+    spread = F.sum(F.col("rows") * F.pow(rt - F.col("mean"), F.lit(2.0))).over(group)
+    counts = logs.groupBy(*keys, "response_time").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(is_error_rate_level()).alias("rate_rows")
+    )
+    judged = (
+        counts.withColumns({"known": known, "mean": F.sum(rt * F.col("rows")).over(group) / known})
+        .withColumn("stddev", F.when(F.col("known") > 1, F.sqrt(spread / (F.col("known") - 1))))
+        .withColumn("threshold", F.col("mean") + F.lit(float(sigmas)) * F.col("stddev"))
+    )
+    slow = F.when(rt > F.col("threshold"), F.col("rows"))
+    return judged.groupBy(*keys).agg(
+        F.sum("rows").alias("n"),
+        F.max("threshold").alias("threshold"),
+        F.coalesce(F.sum(slow), F.lit(0)).alias("count"),
+        (F.sum(slow * rt) / F.sum(slow)).alias("avg_value"),
+        F.sum("rate_rows").alias("rate_rows"),
     )
-    return _rounded_latency(found, keys, min_rows)
 
 
 def _rounded_latency(found: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
@@ -163,13 +161,27 @@ def _error_rate_from_counts(stats: DataFrame, keys: list[str], min_rows: int, ma
     )
 
 
+def _both_findings(figures: DataFrame, keys: list[str], min_rows: int, max_error_pct: float) -> DataFrame:
+    """Zero to two findings for each row of :func:`_group_figures`."""
+    rate = F.lit(100.0) * F.col("rate_rows") / F.col("n")
+    none = F.lit(None).cast("double")
+
+    def finding(kind: str, count: str, threshold: Column, avg_value: Column, rate: Column) -> Column:
+        values = (F.lit(kind), F.col(count).cast("bigint"), threshold, avg_value, rate)
+        return F.struct(*(v.alias(c) for v, c in zip(values, FINDING_COLUMNS, strict=True)))
+
+    slow = finding(LATENCY_FINDING, "count", round_half_even(F.col("threshold")), round_half_even(F.col("avg_value")), none)
+    errors = finding(ERROR_RATE_FINDING, "rate_rows", none, none, round_half_even(rate))
+    found = F.array_compact(F.array(F.when(F.col("count") > 0, slow), F.when(rate > F.lit(float(max_error_pct)), errors)))
+    return figures.where(F.col("n") >= min_rows).select(*keys, F.inline(found))
+
+
 def findings(
     logs: DataFrame,
     keys: Sequence[str] = (),
     min_rows: int = MIN_ROWS,
     sigmas: float = SIGMAS,
     max_error_pct: float = MAX_ERROR_PCT,
-    bounded_groups: bool = False,
 ) -> DataFrame:
     """Both rules per group as rows of ``keys + FINDING_COLUMNS``, latency first.
 
@@ -177,16 +189,9 @@ def findings(
     """
     keys = list(keys)
     if keys:
-        # Per group, one aggregate feeds both rules; only the slow-row
-        # comparison reads the rows again.
-        baseline = latency_baseline(logs, keys, sigmas)
-        latency_rows = _latency_from_baseline(logs, baseline, keys, min_rows, bounded_groups)
-        error_rows = _error_rate_from_counts(
-            baseline.select(*keys, "n", F.col("rate_rows").alias("count")), keys, min_rows, max_error_pct
-        )
-    else:
-        latency_rows = latency_findings(logs, keys, min_rows, sigmas, bounded_groups)
-        error_rows = error_rate_findings(logs, keys, min_rows, max_error_pct)
+        return _both_findings(_group_figures(logs, keys, sigmas), keys, min_rows, max_error_pct)
+    latency_rows = latency_findings(logs, keys, min_rows, sigmas)
+    error_rows = error_rate_findings(logs, keys, min_rows, max_error_pct)
     latency = latency_rows.select(
         *keys,
         F.lit(LATENCY_FINDING).alias("type"),

@@ -57,11 +57,11 @@ def hourly_anomaly_backfill(
 ) -> DataFrame:
     """Both anomaly rules for every hour of the history: one row per finding.
 
-    The per-hour baseline has at most ``hours`` rows, so it is broadcast to
-    the rows rather than shuffling the history by hour.
+    The history is read once and counted by hour and latency; both rules work on
+    these counts.
     """
     windows = hour_windows(_store(spark, tables_dir), as_of, hours)
-    return rules.findings(windows, ["hour_end"], bounded_groups=True)
+    return rules.findings(windows, ["hour_end"])
 
 
 _BACKFILL_ROWS_SQL = (

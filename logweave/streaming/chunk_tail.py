@@ -9,16 +9,17 @@ bytes in one task, so a file holding a large share of the appends spreads
 over the cluster like any other data.  A replayed micro-batch reads the same
 previous state and overwrites its own outputs, so each line is emitted once.
 
-A chunk that lies wholly in bytes already read is a repeat and is dropped;
-one that overlaps them partly means the file shrank or was rewritten, and
-the micro-batch fails with that message.
+A chunk that lies wholly in bytes already read is a repeat and is dropped,
+unless it was appended after everything read so far.  That, or a chunk that
+overlaps the bytes read partly, means the file shrank or was rewritten, and the
+micro-batch fails with that message.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from logweave.operators.appends import rebuild_lines
 from logweave.streaming.common import batch_key
@@ -35,6 +36,7 @@ POSITION_SCHEMA = StructType(
         StructField("source_file", StringType()),
         StructField("next_offset", LongType()),
         StructField("line_start", LongType()),
+        StructField("last_appended", TimestampType()),
     ]
 )
 
@@ -58,7 +60,7 @@ def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     """
     spark = chunks.sparkSession
     pending, positions = _state(spark, state_dir, batch_id - 1)
-    new = chunks.select("source_file", "byte_offset", "chunk").distinct()
+    new = chunks.groupBy("source_file", "byte_offset", "chunk").agg(F.max("appended_at").alias("appended_at"))
 
     # Drop repeats of bytes already read; stop on a chunk overlapping them.
     size = F.octet_length("chunk").cast("bigint")
@@ -66,7 +68,7 @@ def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
         F.col("next_offset").isNull()
         | (F.col("byte_offset") >= F.col("next_offset"))
         | F.when(
-            F.col("byte_offset") + size > F.col("next_offset"),
+            (F.col("byte_offset") + size > F.col("next_offset")) | (F.col("appended_at") > F.col("last_appended")),
             F.raise_error(
                 F.concat(
                     F.col("source_file"), F.lit(": chunk at byte "), F.col("byte_offset").cast("string"),
@@ -113,10 +115,17 @@ def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
         moved = reached.join(open_starts, "source_file", "left").select(
             "source_file", "next_offset", F.coalesce("_open", "next_offset").alias("line_start")
         )
-        kept = positions.join(moved.select("source_file"), "source_file", "left_anti")
+        # Every file of the batch or the state, with what moved and what stays.
+        newest = (
+            new.select("source_file", F.col("appended_at").alias("last_appended"))
+            .unionByName(positions.select("source_file", "last_appended"))
+            .groupBy("source_file")
+            .agg(F.max("last_appended").alias("last_appended"))
+        )
+        kept = positions.drop("last_appended").join(moved.select("source_file"), "source_file", "left_anti")
         folder = f"{state_dir}/batch={batch_key(batch_id)}"
         opened.unionByName(held).write.mode("overwrite").parquet(f"{folder}/pending")
-        moved.unionByName(kept).write.mode("overwrite").parquet(f"{folder}/positions")
+        moved.unionByName(kept).join(newest, "source_file").write.mode("overwrite").parquet(f"{folder}/positions")
         return complete
     finally:
         placed.unpersist()

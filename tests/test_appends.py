@@ -96,6 +96,20 @@ def test_stream_fails_when_a_file_shrinks(spark, tmp_path):
         wait(growing.start_tail(spark, landing, out, ckpt, available_now=True))
 
 
+def test_stream_fails_when_a_file_is_rewritten_shorter(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "lines"), str(tmp_path / "ckpt")
+    rows = chunked("a", "abc\ndef\n", [4])
+    _land(spark, rows, landing)
+    wait(growing.start_tail(spark, landing, out, ckpt, available_now=True))
+    _land(spark, rows[:1], landing)  # a repeat changes nothing
+    wait(growing.start_tail(spark, landing, out, ckpt, available_now=True))
+    assert growing.read_tailed_lines(spark, out).count() == 2
+    # A truncated file's new line lies wholly in bytes already read.
+    _land(spark, [("a", 0, max(r[2] for r in rows) + dt.timedelta(hours=1), "new\n")], landing)
+    with pytest.raises(Exception, match="shrank or was rewritten"):
+        wait(growing.start_tail(spark, landing, out, ckpt, available_now=True))
+
+
 def test_stream_holds_chunks_that_arrive_ahead_of_a_gap(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "lines"), str(tmp_path / "ckpt")
     rows = chunked("a", TEXT_A, [5, 20, 30, 45])
