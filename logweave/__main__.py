@@ -135,9 +135,11 @@ def main(argv: list[str] | None = None) -> int:
         result = ingest_text_files(spark, args.paths, args.store, args.quarantine, args.batch_id)
         print(f"written={result.written} rejected={result.rejected}")
     elif args.command == "compact":
-        from logweave.sources.store import compact_log_store, read_log_store
+        from logweave.sources.store import compact_log_store, read_log_store, store_batches
 
-        compact_log_store(read_log_store(spark, args.store), args.target, args.partitions)
+        compact_log_store(
+            read_log_store(spark, args.store), args.target, args.partitions, batches=store_batches(spark, args.store)
+        )
     elif args.command == "stream-ingest":
         from logweave.streaming.ingest import start_line_ingest
 

@@ -17,6 +17,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from logweave.schema import LOG_COLUMNS, LOG_RECORD_SCHEMA, conform_logs
 
 BATCH_COLUMN = "ingest_batch"
+# Batch id of rows that a compaction has rewritten, and where, below the
+# store, it lists the batches they came from (readers skip the name).
+COMPACTED = "compacted"
+COMPACTED_BATCHES = "_compacted_batches"
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: str, partition_by: tuple[str, ...] = ("log_date",)) -> int:
@@ -25,8 +29,11 @@ def write_batch(rows: DataFrame, path: str, batch_id: str, partition_by: tuple[s
     The batch lands in its own ``<partition_by>/ingest_batch=<batch_id>``
     partitions with dynamic partition overwrite: a retried or replayed batch
     replaces exactly what it wrote before, and a batch without rows creates
-    no partition.  Rows are counted while writing, not by a second pass.
+    no partition.  A batch that a compaction has taken in is not written again.
+    Rows are counted while writing, not by a second pass.
     """
+    if not _compacted_batches(rows.sparkSession, path).where(F.col(BATCH_COLUMN) == str(batch_id)).isEmpty():
+        return 0
     seen = Observation()
     batch = rows.withColumn(BATCH_COLUMN, F.lit(str(batch_id))).observe(
         seen, F.count(F.lit(1)).alias("rows")
@@ -45,23 +52,34 @@ def append_log_store(records: DataFrame, store_path: str, batch_id: str) -> bool
 
     No deduplication happens: equal rows are separate events.  An empty batch
     writes nothing.  Writing the same ``batch_id`` again replaces that
-    batch's partitions, so retries and replays add nothing.
+    batch's partitions, so retries and replays add nothing; a batch that a
+    compaction has taken in is not written again.
     """
-    if records.isEmpty():
-        return False
-    write_batch(conform_logs(records), store_path, batch_id)
-    return True
+    return not records.isEmpty() and write_batch(conform_logs(records), store_path, batch_id) > 0
 
 
-def with_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows written by :func:`write_batch` with their batch ids; no rows before the first write."""
-    full = StructType([*schema.fields, StructField(BATCH_COLUMN, StringType())])
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
-        return spark.read.schema(full).option("basePath", path).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
+
+
+def with_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows written by :func:`write_batch` with their batch ids; no rows before the first write."""
+    return _read_or_empty(spark, path, StructType([*schema.fields, StructField(BATCH_COLUMN, StringType())]))
+
+
+def _compacted_batches(spark: SparkSession, store_path: str) -> DataFrame:
+    return _read_or_empty(spark, f"{store_path}/{COMPACTED_BATCHES}", StructType([StructField(BATCH_COLUMN, StringType())]))
+
+
+def store_batches(spark: SparkSession, store_path: str) -> DataFrame:
+    """The ids of all batches in a store, those taken in by earlier compactions included."""
+    own = with_batches(spark, store_path, LOG_RECORD_SCHEMA).select(BATCH_COLUMN).where(F.col(BATCH_COLUMN) != COMPACTED)
+    return own.unionByName(_compacted_batches(spark, store_path)).distinct()
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -84,6 +102,7 @@ def compact_log_store(
     target_path: str,
     partitions: int | None = None,
     rows_per_file: int = COMPACT_ROWS_PER_FILE,
+    batches: DataFrame | None = None,
 ) -> None:
     """Rewrite ``logs`` to a new location clustered by time.
 
@@ -96,8 +115,12 @@ def compact_log_store(
     The rows are unchanged as a multiset.  A rerun after a failure replaces
     the target's partial output; a target inside the input is refused, so the
     live store is never rewritten in place.  ``partitions`` sets the range
-    partitions (default: the session's shuffle partitions, coalesced by
-    adaptive execution); ``rows_per_file`` caps each output file.
+    partitions (default: one for every ``rows_per_file`` rows, so tasks don't grow
+    with the store); ``rows_per_file`` caps each output file.
+
+    The result is a store like any other and takes further batches.  With
+    ``batches`` (:func:`store_batches` of the input) it also knows which ones it
+    holds, so a replay of one of them adds nothing.
     """
     target = target_path.rstrip("/")
     if any(_within(path, target) for path in logs.inputFiles()):
@@ -106,20 +129,21 @@ def compact_log_store(
     # Each row's position in the input: equal times, even identical copies,
     # still spread over range partitions.
     keys = [F.col("log_date"), F.col("timestamp"), F.monotonically_increasing_id()]
-    clustered = (
-        rows.repartitionByRange(partitions, *keys)
-        if partitions
-        else rows.repartitionByRange(*keys)
-    )
+    # Parquet files know their numbers of rows, so counting a store reads no column.
+    partitions = partitions or max(1, -(-logs.count() // int(rows_per_file)))
     (
-        clustered.sortWithinPartitions("log_date", "timestamp")
+        rows.repartitionByRange(partitions, *keys)
+        .sortWithinPartitions("log_date", "timestamp")
+        .withColumn(BATCH_COLUMN, F.lit(COMPACTED))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", int(rows_per_file))
         .option("parquet.bloom.filter.enabled#level", "true")
         .option("parquet.bloom.filter.enabled#service", "true")
-        .partitionBy("log_date")
+        .partitionBy("log_date", BATCH_COLUMN)
         .parquet(target_path)
     )
+    if batches is not None:
+        batches.select(BATCH_COLUMN).write.mode("overwrite").parquet(f"{target_path}/{COMPACTED_BATCHES}")
 
 
 def _within(path: str, folder: str) -> bool:

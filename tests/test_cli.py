@@ -20,7 +20,7 @@ def test_report_export_ingest_and_compact(spark, tmp_path, capsys):
     assert main(["ingest", lines, str(tmp_path / "store"), str(tmp_path / "q"), "--batch-id", "b1"]) == 0
     assert "written=" in capsys.readouterr().out
     assert main(["compact", str(tmp_path / "store"), str(tmp_path / "compacted")]) == 0
-    assert glob.glob(str(tmp_path / "compacted" / "log_date=*" / "*.parquet"))
+    assert glob.glob(str(tmp_path / "compacted" / "log_date=*" / "ingest_batch=*" / "*.parquet"))
 
 
 def test_dashboard_prints_every_panel(spark, capsys):

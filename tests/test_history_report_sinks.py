@@ -166,3 +166,20 @@ def test_compaction_refuses_its_own_input_and_reruns(spark, tmp_path):
     compact_log_store(read_log_store(spark, store), target)
     compact_log_store(read_log_store(spark, store), target)
     assert read_log_store(spark, target).count() == logs.count()
+
+
+def test_a_compacted_store_takes_new_batches_and_knows_its_old_ones(spark, tmp_path):
+    from logweave.sources.store import append_log_store, compact_log_store, read_log_store, store_batches
+
+    logs = read_log_records(spark, table_path(tables_dir("odd"), "log_records"))
+    n = logs.count()
+    paths = [str(tmp_path / name) for name in ("store", "once", "twice")]
+    append_log_store(logs, paths[0], "first")
+    for batch, source, target in (("second", *paths[:2]), ("third", *paths[1:])):
+        compact_log_store(read_log_store(spark, source), target, batches=store_batches(spark, source))
+        assert append_log_store(logs, target, batch)
+        assert not append_log_store(logs, target, "first")
+    assert not append_log_store(logs, paths[2], "second")
+    assert append_log_store(logs, paths[2], "third")
+    assert read_log_store(spark, paths[2]).count() == 3 * n
+    assert {r[0] for r in store_batches(spark, paths[2]).collect()} == {"first", "second", "third"}
