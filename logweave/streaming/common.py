@@ -92,6 +92,17 @@ def batch_key(batch_id: int) -> str:
     return f"{int(batch_id):012d}"
 
 
+def store_batch_key(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
+    """The name of a micro-batch in a store that other streams write to as well.
+
+    Micro-batches of every stream count from zero, so the name also has the
+    stream's id.  The id is kept in the checkpoint: a replayed batch finds its
+    own name again, and a stream with a new checkpoint has names of its own.
+    """
+    stream = spark.read.schema("id string").json(f"{checkpoint_dir.rstrip('/')}/metadata").first()["id"]
+    return f"{batch_key(batch_id)}-{stream}"
+
+
 def wait(query: StreamingQuery) -> StreamingQuery:
     """Block until an ``availableNow`` query has drained its input; re-raise its failure."""
     query.awaitTermination()

@@ -21,7 +21,14 @@ from logweave.functions.timecols import UTC
 from logweave.operators.lines import POSITION, distinct_positions
 from logweave.plans.ingest import TEXT_POSITION, ingest_lines
 from logweave.sources.archive import archive_lines
-from logweave.streaming.common import batch_key, for_each_batch, prepare, read_landed_lines, with_trigger
+from logweave.streaming.common import (
+    batch_key,
+    for_each_batch,
+    prepare,
+    read_landed_lines,
+    store_batch_key,
+    with_trigger,
+)
 from logweave.streaming.positions import not_loaded, positions_path
 
 INGEST_METRICS_SCHEMA = StructType(
@@ -61,8 +68,8 @@ def start_line_ingest(
         # Micro-batches without input write nothing and record nothing.
         if batch.isEmpty():
             return
-        key = batch_key(batch_id)
-        result = ingest_lines(not_loaded(batch, positions, key), store_path, quarantine_path, key)
+        key = store_batch_key(batch.sparkSession, checkpoint_dir, batch_id)
+        result = ingest_lines(not_loaded(batch, positions, batch_key(batch_id)), store_path, quarantine_path, key)
         row = [(int(batch_id), result.written, result.rejected, dt.datetime.now(UTC), key)]
         metrics = batch.sparkSession.createDataFrame(row, INGEST_METRICS_SCHEMA)
         metrics.coalesce(1).write.mode("overwrite").parquet(f"{metrics_path}/batch={key}")
@@ -133,7 +140,7 @@ def start_text_ingest(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_lines(
-            batch, store_path, quarantine_path, batch_key(batch_id),
+            batch, store_path, quarantine_path, store_batch_key(batch.sparkSession, checkpoint_dir, batch_id),
             position=TEXT_POSITION, positions_repeat=False,
         )
 

@@ -33,6 +33,7 @@ from logweave.streaming.common import (
     prepare,
     read_landed_records,
     remembered,
+    store_batch_key,
     trigger_as_of,
     with_trigger,
 )
@@ -74,7 +75,7 @@ def start_store_refresh(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark, key = batch.sparkSession, batch_key(batch_id)
         moment = remembered(spark, f"{checkpoint_dir.rstrip('/')}-moments", key, clock())
-        append_log_store(batch, store_path, key)
+        append_log_store(batch, store_path, store_batch_key(spark, checkpoint_dir, batch_id))
         refresh(read_log_store(spark, store_path), moment)
 
     writer = records.writeStream.foreachBatch(for_each_batch(each_batch)).option("checkpointLocation", checkpoint_dir)

@@ -8,7 +8,7 @@ from logweave.operators.lines import POSITION
 from logweave.plans.ingest import ingested_schema, quarantine_schema
 from logweave.schema import LOG_LINE_SCHEMA, LOG_RECORD_SCHEMA
 from logweave.sources.archive import read_archive
-from logweave.sources.store import read_batches, read_log_store
+from logweave.sources.store import compact_log_store, read_batches, read_log_store, store_batches
 from logweave.streaming import ingest, panels, volume
 from logweave.streaming.common import remembered, wait
 from logweave.streaming.positions import not_loaded
@@ -48,6 +48,23 @@ def test_ingest_survives_bad_lines_restarts_and_resent_copies(spark, tmp_path):
     assert [(m.rows_written, m.rows_rejected) for m in counts] == [(2, 1), (2, 0)]
 
 
+def test_streams_into_one_store_keep_each_others_batches(spark, tmp_path):
+    store, q, compacted = (str(tmp_path / n) for n in ("store", "q", "compacted"))
+
+    def load(name, target, minute):
+        landing, metrics, ckpt = (str(tmp_path / f"{name}-{n}") for n in ("in", "m", "ckpt"))
+        land_lines(spark, landing, [(name, 1, line(minute)), (name, 2, line(minute, date="2026-02-30"))])
+        wait(ingest.start_line_ingest(spark, landing, target, q, metrics, ckpt, available_now=True))
+
+    load("a", store, 1)
+    load("b", store, 2)
+    assert {r.message for r in read_log_store(spark, store).collect()} == {"m1", "m2"}
+    compact_log_store(read_log_store(spark, store), compacted, batches=store_batches(spark, store))
+    load("c", compacted, 3)
+    assert {r.message for r in read_log_store(spark, compacted).collect()} == {"m1", "m2", "m3"}
+    assert {r.source_file for r in read_batches(spark, q, quarantine_schema(POSITION)).collect()} == {"a", "b", "c"}
+
+
 def test_archive_keeps_every_line_once_across_restarts(spark, tmp_path):
     landing, archive, ckpt = (str(tmp_path / n) for n in ("in", "archive", "ckpt"))
     land_lines(spark, landing, [("a", 1, line(1)), ("a", 2, "   "), ("a", 3, "not a log line")])
