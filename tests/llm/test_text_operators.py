@@ -108,3 +108,10 @@ def test_text_repeated_over_a_host_is_taken_out_of_unmarked_pages(spark):
     rows = [(i, "http://b.example/x", f"{chrome}<p>Story {i} tells of item{i} and place{i}</p>{chrome}") for i in range(20)]
     got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
     assert {r["page_id"]: r["text"] for r in got} == {i: f"Story {i} tells of item{i} and place{i}" for i in range(20)}
+
+
+def test_a_phrase_that_many_articles_use_stays_in_their_text(spark):
+    texts = [f"Story{i} by name{i} says at the end of the day item{i} beats place{i} near town{i} since year{i}" for i in range(20)]
+    rows = [(i, "http://b.example/x", f"<p>{text}</p>") for i, text in enumerate(texts)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == dict(enumerate(texts))
