@@ -115,3 +115,17 @@ def test_a_phrase_that_many_articles_use_stays_in_their_text(spark):
     rows = [(i, "http://b.example/x", f"<p>{text}</p>") for i, text in enumerate(texts)]
     got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in got} == dict(enumerate(texts))
+
+
+def test_a_menu_on_few_pages_of_a_large_host_is_taken_out(spark):
+    # 3 of 400 pages have the menu, far fewer than one for each group of pages.
+    menu = "<div>Chess results and tables of the local league</div>"
+    rows = [(i, "http://b.example/x", f"<p>Story{i} tells of item{i} and place{i}</p>{menu if i % 150 == 7 else ''}") for i in range(400)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Story{i} tells of item{i} and place{i}" for i in range(400)}
+
+
+def test_an_article_under_several_addresses_keeps_its_text(spark):
+    rows = [(i, f"http://b.example/x?{i}", "<p>One story that is found under all of these addresses</p>") for i in range(200)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in got} == {"One story that is found under all of these addresses"} and len(got) == 200
