@@ -129,3 +129,14 @@ def test_an_article_under_several_addresses_keeps_its_text(spark):
     rows = [(i, f"http://b.example/x?{i}", "<p>One story that is found under all of these addresses</p>") for i in range(200)]
     got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["text"] for r in got} == {"One story that is found under all of these addresses"} and len(got) == 200
+
+
+def test_a_notice_inside_many_marked_articles_is_taken_out(spark):
+    notice = "<p>Write to us if you like this story</p>"
+    stories = [f"Story{i} tells of item{i} and place{i} and of name{i} in year{i}" for i in range(100)]
+    stories += ["One story that is found under some other addresses of this host too"] * 5
+    rows = [(i, f"http://b.example/{i}", f"<b>{i}</b><article><p>{text}</p>{notice}</article>") for i, text in enumerate(stories)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == dict(enumerate(stories[:100])) | {
+        i: f"{stories[i]}\nWrite to us if you like this story" for i in range(100, 105)
+    }
