@@ -2,7 +2,9 @@
 
 Common words (anchors) are spread evenly over running text but rare in menus
 and lists.  Each place where content follows an anchor gives one signature,
-the chain of the next ``CHAIN`` content words, anchors in between skipped.  A
+the chain of the next ``CHAIN`` content words, anchors in between skipped.
+Stretches without anchors, as in lists, tables and other languages, get further
+chains chosen by their hashes, so that every word of them lies in one.  A
 document's fingerprint is the set of its signatures; two documents are as
 alike as the Jaccard similarity of their sets.
 
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from logweave.llm.steps import saved
 
 CHAIN = 3
+#: A stretch of so many content words without an anchor gets further chains.
+STRETCH = 12
 #: Common words of English, German, French and Spanish.
 ANCHORS = (
     "the", "a", "an", "of", "to", "and", "in", "is", "was", "are", "for", "that", "this", "with", "it", "be",
@@ -27,6 +31,27 @@ ANCHORS = (
 _MARK = "\u0001"
 
 
+def _further(marked: Column) -> Column:
+    """Signatures of the stretches without anchors: of any ``CHAIN`` neighbouring chains the one with the least hash."""
+    more = f"(?: [^ .{_MARK}]+)"
+    # A text without any anchor is such a stretch whatever its length.
+    whole = f"(?<=^ {_MARK})[^ .]+{more}{{{CHAIN},}}+(?= {_MARK}?[.])"
+    stretches = F.regexp_extract_all(marked, F.lit(f"{_MARK}([^ .]+{more}{{{STRETCH - 1},}}+|{whole})"), F.lit(1))
+
+    def chains(words: Column) -> Column:
+        starts = F.slice(words, F.lit(1), F.size(words) - (CHAIN - 1))
+        return F.transform(starts, lambda w, i: _hashed(F.concat_ws(" ", w, *(F.get(words, i + k) for k in range(1, CHAIN)))))
+
+    def least(found: Column) -> Column:
+        return F.transform(found, lambda c, i: F.least(c, *(F.get(found, i + k) for k in range(1, CHAIN))))
+
+    return F.flatten(F.transform(F.transform(F.transform(stretches, lambda s: F.split(s, " ")), chains), least))
+
+
+def _hashed(chain: Column) -> Column:
+    return F.shiftright(F.xxhash64(chain), 32).cast("int")
+
+
 def signatures(text: Column) -> Column:
     """The distinct signatures of a text as ascending 32-bit hashes.
 
@@ -41,11 +66,20 @@ def signatures(text: Column) -> Column:
     # An anchor marks the content word after it; one before another anchor goes.
     marked = F.regexp_replace(marked, f"{_MARK} (?!{_MARK})", _MARK)
     marked = F.regexp_replace(marked, f"{_MARK} ", "")
-    chains = F.regexp_extract_all(marked, F.lit(f" {_MARK}(?=([^ .]+(?: [^ ]+){{{CHAIN - 1}}}))"), F.lit(1))
-    hashed = F.transform(chains, lambda c: F.shiftright(F.xxhash64(F.translate(c, _MARK, "")), 32).cast("int"))
-    whole = F.array(F.shiftright(F.xxhash64(text), 32).cast("int"))
+    chain = F.lit(f" {_MARK}(?=([^ .]+(?: [^ ]+){{{CHAIN - 1}}}))")
+
+    def found(m: Column) -> Column:
+        chains = F.regexp_extract_all(m, chain, F.lit(1))
+        return F.concat(F.transform(chains, lambda c: _hashed(F.translate(c, _MARK, ""))), _further(m))
+
+    whole = F.array(_hashed(text))
     none = F.array().cast("array<int>")
-    return F.when(F.size(hashed) > 0, F.sort_array(F.array_distinct(hashed))).when(text != "", whole).otherwise(none)
+
+    def chosen(hashed: Column) -> Column:
+        return F.when(F.size(hashed) > 0, F.sort_array(F.array_distinct(hashed))).when(text != "", whole).otherwise(none)
+
+    # Arrays of one element, so that the marked text and its hashes are made once.
+    return F.get(F.transform(F.transform(F.array(marked), found), chosen), F.lit(0))
 
 
 def as_text(signature_set: Column) -> Column:

@@ -95,6 +95,14 @@ def test_fingerprints_follow_the_definition(spark):
     assert all(r["likeness"] > 0.9 for r in got)
 
 
+def test_every_word_of_a_text_without_anchors_counts(spark):
+    for words in (["w1", "w2", "w3", "w4"], [f"w{i}" for i in range(30)], ["the", *(f"w{i}" for i in range(30)), "of", "it"]):
+        changed = [" ".join("new" if i == k else w for i, w in enumerate(words)) for k in range(len(words)) if words[k][0] == "w"]
+        rows = spark.createDataFrame([(t,) for t in [" ".join(words), *changed]], "text string")
+        sets = [tuple(r[0]) for r in rows.select(spot_signatures.signatures(rows["text"])).collect()]
+        assert len(set(sets)) == len(sets)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(900, 12)) * rng.uniform(0.5, 2, (900, 1))
