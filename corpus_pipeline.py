@@ -6,7 +6,7 @@ predecessor kept.  All but the last return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm import language_id, packing, shingle_join, source_mix, toxicity
@@ -35,15 +35,21 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and one row of it."""
     groups = shingle_join.near_copies(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    firsts = docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    rows = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    return firsts.withColumn("row", F.row_number().over(rows)).where("row = 1").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    copies = source_mix.mix(docs, whole=True).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    # Rows of one doc_id are told apart by source and size; those that agree in both are alike to the mix.
+    rows = Window.partitionBy("doc_id").orderBy("source", "size")
+    copies = source_mix.mix(docs, whole=True).withColumn("row", F.row_number().over(rows))
+    copies = copies.where("copies > 0").select("doc_id", "row", "copies")
+    numbered = docs.withColumn("size", source_mix.words(F.col("text"))).withColumn("row", F.row_number().over(rows))
+    repeated = numbered.join(copies, ["doc_id", "row"]).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return repeated.select(*docs.columns)
 
 

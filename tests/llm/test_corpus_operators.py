@@ -6,6 +6,7 @@ import itertools
 
 import numpy as np
 
+import corpus_pipeline
 from logweave.llm import language_id, shingle_join, source_mix, spot_signatures, toxicity, vector_search
 
 
@@ -122,3 +123,11 @@ def test_nearest_vectors_match_brute_force(spark):
         hits += len(set(found[q]) & set(np.lexsort((np.arange(900), -near))[:20]))
     assert set(found) == set(range(0, 900, 20)) and hits >= 0.95 * 45 * 20
     assert vector_search.nearest(frame.limit(0), frame["vec_id"] % 20 == 0).count() == 0
+
+
+def test_repeated_rows_stay_single_documents_in_the_pipeline(spark):
+    rows = [(i % 10, f"text {i % 10} " + " ".join(f"w{i % 10}x{k}" for k in range(20)), "a") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == list(range(10))
+    # The mix has half as many words again as its input.
+    assert abs(corpus_pipeline.mixed(spark, docs, "").count() - 90) <= 1
