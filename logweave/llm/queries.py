@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import html_text, language_id, packing, shingle_join, source_mix, toxicity, vector_search
+from logweave.llm import (
+    html_text,
+    language_id,
+    near_vectors,
+    packing,
+    shingle_join,
+    source_mix,
+    toxicity,
+    vector_codes,
+    vector_search,
+)
 from logweave.sources.tables import table_path
 
 
@@ -72,3 +82,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return shingle_join.near_copies(read(spark, tables_dir, "documents"))
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A short code for every vector, what it loses, and what all vectors of its label lose together."""
+    vectors = read(spark, tables_dir, "embeddings")
+    books = vector_codes.fit(vectors)
+    codes = vector_codes.with_label_errors(vector_codes.encode(vectors, books, "vec_id", "label"))
+    return codes.select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near vectors that each vector belongs to; the first of each group is kept."""
+    groups = near_vectors.near_vectors(read(spark, tables_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
