@@ -14,10 +14,14 @@ ingest-text STORE QUARANTINE --batch-id ID FILE_OR_DIR...
     Load plain text log files into the store; print the counts.
 compact STORE TARGET [--partitions N]
     Rewrite a store clustered by time into a new location.
+rebuild-day LINES STORE --day DATE
+    Replace one UTC day of a store with what a landed-lines dataset says; print its rows.
 stream-ingest LANDING STORE QUARANTINE METRICS CHECKPOINT [--trigger T]
     Run the streaming ingest of landed line files until stopped.
 tail LIVE_DIR STORE QUARANTINE CHECKPOINT [--glob PATTERN] [--trigger T]
     Tail growing text files into the store until stopped.
+archive LIVE_DIR ARCHIVE CHECKPOINT [--glob PATTERN] [--trigger T]
+    Copy every completed line of growing text files to the archive until stopped.
 
 ``TABLES`` is a folder of ``<table>.parquet`` datasets; times are ISO-8601
 and read as UTC when they carry no offset.
@@ -73,6 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("target")
     p.add_argument("--partitions", type=int, default=None)
 
+    p = commands.add_parser("rebuild-day")
+    p.add_argument("lines")
+    p.add_argument("store")
+    p.add_argument("--day", type=dt.date.fromisoformat, required=True)
+
     p = commands.add_parser("stream-ingest")
     for name in ("landing", "store", "quarantine", "metrics", "checkpoint"):
         p.add_argument(name)
@@ -83,6 +92,12 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument(name)
     p.add_argument("--glob", default="*")
     p.add_argument("--trigger", default="3 seconds")
+
+    p = commands.add_parser("archive")
+    for name in ("live_dir", "archive", "checkpoint"):
+        p.add_argument(name)
+    p.add_argument("--glob", default="*")
+    p.add_argument("--trigger", default="5 seconds")
     return parser
 
 
@@ -140,6 +155,11 @@ def main(argv: list[str] | None = None) -> int:
         compact_log_store(
             read_log_store(spark, args.store), args.target, args.partitions, batches=store_batches(spark, args.store)
         )
+    elif args.command == "rebuild-day":
+        from logweave.plans.ingest import rebuild_day
+        from logweave.sources.tables import read_log_lines
+
+        print(f"written={rebuild_day(read_log_lines(spark, args.lines), args.store, args.day)}")
     elif args.command == "stream-ingest":
         from logweave.streaming.ingest import start_line_ingest
 
@@ -152,6 +172,12 @@ def main(argv: list[str] | None = None) -> int:
         start_tail_text_ingest(
             spark, args.live_dir, args.store, args.quarantine, args.checkpoint, args.glob, args.trigger
         ).awaitTermination()
+    elif args.command == "archive":
+        from logweave.streaming.growing import start_tail_text_archive
+
+        start_tail_text_archive(
+            spark, args.live_dir, args.archive, args.checkpoint, args.glob, args.trigger
+        ).awaitTermination()
     return 0
 
 

@@ -18,3 +18,6 @@ DASHBOARD_CHOICES = (1, 6, 24)
 
 # History the hourly anomaly backfill walks back over from ``as_of``.
 BACKFILL_HOURS = 7 * 24
+
+# The day that a rebuild replaces: the first one with an incident in the history.
+REBUILT_DAY = dt.date(2026, 3, 3)

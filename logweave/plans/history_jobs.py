@@ -1,4 +1,4 @@
-"""Jobs over the whole log history: hourly statistics and an anomaly backfill."""
+"""Jobs over the whole log history: hourly statistics, past anomalies and incidents, and all errors."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.timecols import as_utc
 from logweave.operators import anomalies as rules
-from logweave.operators import metrics
+from logweave.operators import incidents, metrics
 from logweave.operators.filters import PARTITION_MARGIN
 from logweave.plans.defaults import BACKFILL_HOURS, DEFAULT_AS_OF
 from logweave.session import configure
@@ -81,3 +81,36 @@ HOURLY_ANOMALY_BACKFILL_SQL = (
     "UNION ALL SELECT hour_end, 'High Error Rate', e::BIGINT, NULL, NULL, "
     "round_even(100.0::DOUBLE * e / n * 100, 0) / 100 FROM t WHERE n >= 10 AND 100.0::DOUBLE * e / n > 15"
 )
+
+
+def error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When past error incidents began and ended, how bad they were, and what led them."""
+    return incidents.error_incidents(_store(spark, tables_dir))
+
+
+ERROR_INCIDENTS_SQL = (
+    "WITH r AS (SELECT timezone('UTC', date_trunc('hour', timezone('UTC', \"timestamp\"))) AS hour, * FROM log_records), "
+    "h AS (SELECT hour, count(*) AS n, count_if(level = 'ERROR') AS e, 100.0::DOUBLE * count_if(level = 'ERROR') / count(*) "
+    "AS rate FROM r GROUP BY hour HAVING n >= 10 AND rate > 15), "
+    "i AS (SELECT *, min(hour) OVER (PARTITION BY series) AS start FROM "
+    "(SELECT *, hour - to_hours(row_number() OVER (ORDER BY hour)) AS series FROM h)), "
+    "s AS (SELECT start, service, count(*) AS n FROM r JOIN i USING (hour) WHERE level = 'ERROR' AND service IS NOT NULL "
+    "GROUP BY start, service QUALIFY row_number() OVER (PARTITION BY start ORDER BY count(*) DESC, service) = 1), "
+    "m AS (SELECT start, message, count(*) AS n FROM r JOIN i USING (hour) WHERE level = 'ERROR' AND message IS NOT NULL "
+    "GROUP BY start, message QUALIFY row_number() OVER (PARTITION BY start ORDER BY count(*) DESC, message) = 1) "
+    "SELECT start AS incident_start, max(hour) + INTERVAL 1 HOUR AS incident_end, sum(i.n)::BIGINT AS total_logs, "
+    "sum(e)::BIGINT AS error_rows, max(rate) AS peak_rate, any_value(service) AS top_service, any_value(message) AS top_message "
+    "FROM i LEFT JOIN s USING (start) LEFT JOIN m USING (start) GROUP BY start"
+)
+
+
+def error_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct error message with its rows, first and last time, users and services."""
+    return incidents.error_catalog(_store(spark, tables_dir))
+
+
+ERROR_CATALOG_SQL = (
+    "SELECT message, count(*)::BIGINT AS count, count(DISTINCT user_id)::BIGINT AS affected_users, "
+    "count(DISTINCT service)::BIGINT AS affected_services, min(\"timestamp\") AS first_seen, max(\"timestamp\") AS last_seen "
+    "FROM log_records WHERE level IN ('ERROR', 'CRITICAL') AND message IS NOT NULL GROUP BY message"
+)

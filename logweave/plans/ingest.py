@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from logweave.functions.timecols import UTC, as_utc
-from logweave.operators.lines import POSITION, REJECT_REASONS, classify_lines, distinct_positions
+from logweave.operators.lines import POSITION, REJECT_REASONS, classify_lines, distinct_positions, parse_log_lines
 from logweave.schema import LOG_RECORD_SCHEMA, PARSED_FIELDS
-from logweave.sources.store import write_batch
+from logweave.sources.store import replace_day, write_batch
 from logweave.sources.tables import read_text_lines
 
 _FIELDS = {f.name: f for f in LOG_RECORD_SCHEMA.fields}
@@ -123,3 +123,34 @@ def ingest_text_files(
     return ingest_lines(
         lines, store_path, quarantine_path, batch_id, load_time, TEXT_POSITION, positions_repeat=False
     )
+
+
+def lines_of_day(lines: DataFrame, day: dt.date) -> DataFrame:
+    """The lines that may hold a time on ``day``: those with its date in them, padded or not."""
+    return lines.where(F.col("value").rlike(f"{day.year:04d}-0?{day.month}-0?{day.day} "))
+
+
+def rebuild_day(
+    lines: DataFrame,
+    store_path: str,
+    day: dt.date,
+    load_time: dt.datetime | str | None = None,
+    position: list[str] | None = None,
+) -> int:
+    """Replace one UTC day of the store with what the kept raw lines say; return its rows.
+
+    For use after a mended parser or a day loaded twice.  Each line counts once,
+    and all rows get one new ``ingestion_time``.  Lines are parsed in full before the
+    old rows go, so a line that can't be read costs no data.  Let loads of that
+    day finish first: a batch repeated later would add its rows again.
+    """
+    position = position or POSITION
+    stamp = F.lit(as_utc(load_time) if load_time is not None else dt.datetime.now(UTC))
+    parsed = parse_log_lines(lines_of_day(lines, day), position).where(F.to_date("timestamp") == F.lit(day))
+    rows = parsed.withColumn("ingestion_time", stamp).persist(StorageLevel.DISK_ONLY)
+    try:
+        count = rows.count()
+        replace_day(rows, store_path, day, batch_id="rebuilt")
+    finally:
+        rows.unpersist()
+    return count

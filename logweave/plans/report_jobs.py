@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from logweave.operators.filters import lookback, project_logs
 from logweave.operators.lines import render_log_lines as render
-from logweave.plans.defaults import DAY_HOURS, DEFAULT_AS_OF
+from logweave.plans.defaults import DAY_HOURS, DEFAULT_AS_OF, REBUILT_DAY
+from logweave.plans.ingest import rebuild_day
 from logweave.plans.report import REPORT_JSON_SCHEMA, analysis_report as build_report, from_report_json
 from logweave.schema import LOG_COLUMNS, LOG_RECORD_SCHEMA
 from logweave.session import configure, new_work_dir
@@ -22,7 +23,7 @@ from logweave.sources.exports import (
     write_text_lines,
 )
 from logweave.sources.store import append_log_store as append, compact_log_store as compact, read_log_store
-from logweave.sources.tables import read_log_records, table_path
+from logweave.sources.tables import read_log_lines, read_log_records, table_path
 
 Moment = dt.datetime | str
 EXPORT_COLUMNS = LOG_COLUMNS[:-1]
@@ -56,6 +57,14 @@ def append_log_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log_store(spark, store)
 
 
+def rebuild_store_day(spark: SparkSession, tables_dir: str, day: dt.date = REBUILT_DAY) -> DataFrame:
+    """Load ``log_records`` into a new store, rebuild one day of it from ``log_lines``; return the store."""
+    store = f"{new_work_dir(spark, 'rebuilt')}/logs"
+    append(_store(spark, tables_dir), store, batch_id="log_records")
+    rebuild_day(read_log_lines(spark, table_path(tables_dir, "log_lines")), store, day)
+    return read_log_store(spark, store)
+
+
 def compact_log_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite ``log_records`` clustered by time to a new location; return it."""
     target = f"{new_work_dir(spark, 'compacted')}/logs"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import per_request as ops
+from logweave.plans import dashboard
 from logweave.session import configure
 from logweave.sources.tables import read_log_records, read_range_requests, table_path
 
@@ -138,3 +139,34 @@ RECENT_LOGS_PER_REQUEST_SQL = (
     "response_time ASC NULLS LAST)::INTEGER AS rank, \"timestamp\", level, service, user_id, message, "
     f"response_time FROM ({REQUEST_ROWS_SQL}) QUALIFY rank <= 50"
 )
+
+
+def dashboard_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eight dashboard panels for every request, one row per panel row."""
+    requests = requests_table(spark, tables_dir)
+    return dashboard.dashboard_per_request(read_log_records(spark, table_path(tables_dir, "log_records")), requests)
+
+
+def _panel_sql(name: str, answer: str, rank: str = "rank") -> str:
+    order = rank if rank in ("rank", "1") else f"row_number() OVER (PARTITION BY request_id ORDER BY {rank})"
+    own = "* EXCLUDE (rank)" if rank == "rank" else "*"
+    return f"(SELECT {own}, '{name}' AS panel, ({order})::INTEGER AS rank FROM ({answer}))"
+
+
+DASHBOARD_PER_REQUEST_SQL = (
+    "SELECT request_id, panel, rank, total_logs, error_count, avg_response_time_ms, active_services, level, share, "
+    "bucket_start, service, bin_start, bin_end, message, count, \"timestamp\", user_id, response_time FROM ("
+    + " UNION ALL BY NAME ".join(
+        [
+            _panel_sql("kpis", KPIS_PER_REQUEST_SQL, "1"),
+            _panel_sql("level_share", LEVEL_SHARE_PER_REQUEST_SQL, "count DESC, level"),
+            _panel_sql("log_volume", LOG_VOLUME_PER_REQUEST_SQL, "bucket_start"),
+            _panel_sql("top_services", TOP_SERVICES_PER_REQUEST_SQL),
+            _panel_sql("response_time_histogram", RESPONSE_TIME_HISTOGRAM_PER_REQUEST_SQL, "bin_start"),
+            _panel_sql("frequent_errors", FREQUENT_ERRORS_PER_REQUEST_SQL),
+            _panel_sql("errors_by_service", ERRORS_BY_SERVICE_PER_REQUEST_SQL, "count DESC, service"),
+            _panel_sql("recent_logs", RECENT_LOGS_PER_REQUEST_SQL),
+        ]
+    )
+    + ")"
+)

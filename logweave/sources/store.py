@@ -3,11 +3,14 @@
 Appends are idempotent per batch: every batch writes its own
 ``log_date=D/ingest_batch=B`` partitions with dynamic partition overwrite, so
 a retried or replayed batch replaces what it wrote before and never adds
-copies.  :func:`compact_log_store` rewrites a store clustered by time.
+copies.  :func:`replace_day` swaps all rows of one day, and
+:func:`compact_log_store` rewrites a store clustered by time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +61,24 @@ def append_log_store(records: DataFrame, store_path: str, batch_id: str) -> bool
     return not records.isEmpty() and write_batch(conform_logs(records), store_path, batch_id) > 0
 
 
+def replace_day(rows: DataFrame, store_path: str, day: dt.date, batch_id: str) -> None:
+    """Make ``rows`` the only rows of one ``log_date``, whichever batches the day's rows came from.
+
+    Only the day's folder is written; the files of all other days stay as they
+    are.  Without rows the day ends up empty.  The old rows are gone before the
+    new ones are complete, so ``rows`` must not come from the store, and a run that
+    failed has to be repeated.
+    """
+    (
+        rows.drop("log_date")
+        .withColumn(BATCH_COLUMN, F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(f"{store_path.rstrip('/')}/log_date={day.isoformat()}")
+    )
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path)

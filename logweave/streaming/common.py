@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -103,6 +104,21 @@ def store_batch_key(spark: SparkSession, checkpoint_dir: str, batch_id: int) ->
     return f"{batch_key(batch_id)}-{stream}"
 
 
+def retried(write: Callable[[], None], attempts: int = 3, pause_seconds: float = 5.0) -> None:
+    """Call ``write`` until it succeeds; after ``attempts`` failures the last one is raised.
+
+    Only for writes that replace whatever a failed attempt has left behind.  When
+    the last failure ends the stream, a restart repeats the same micro-batch.
+    """
+    for left in reversed(range(attempts)):
+        try:
+            return write()
+        except Exception:
+            if not left:
+                raise
+            time.sleep(pause_seconds)
+
+
 def wait(query: StreamingQuery) -> StreamingQuery:
     """Block until an ``availableNow`` query has drained its input; re-raise its failure."""
     query.awaitTermination()

@@ -105,7 +105,7 @@ def start_line_archive(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(batch_id)
         new = not_loaded(batch, positions, key).select(*POSITION, "value")
-        archive_lines(distinct_positions(new), archive_path, f"stream-{key}")
+        archive_lines(distinct_positions(new), archive_path, store_batch_key(batch.sparkSession, checkpoint_dir, batch_id))
 
     writer = lines.writeStream.foreachBatch(for_each_batch(each_batch)).option("checkpointLocation", checkpoint_dir)
     return with_trigger(writer, processing_time, available_now).start()

@@ -17,6 +17,7 @@ CASES = [
     ("log_volume_per_request", jobs.LOG_VOLUME_PER_REQUEST_SQL),
     ("response_time_histogram_per_request", jobs.RESPONSE_TIME_HISTOGRAM_PER_REQUEST_SQL),
     ("recent_logs_per_request", jobs.RECENT_LOGS_PER_REQUEST_SQL),
+    ("dashboard_per_request", jobs.DASHBOARD_PER_REQUEST_SQL),
 ]
 
 
@@ -70,3 +71,14 @@ def test_request_rows_edges_and_future_dated_rows(spark):
     requests = spark.createDataFrame([(7, at, 1), (8, at, 1)], RANGE_REQUEST_SCHEMA)
     got = sorted((r.request_id, r.response_time) for r in rows_per_request(logs, requests).collect())
     assert got == [(7, 1), (7, 3), (7, 5), (8, 1), (8, 3), (8, 5)]
+
+
+def test_every_dashboard_panel_equals_its_own_job(spark):
+    path = tables_dir("odd")
+    board = jobs.dashboard_per_request(spark, path).cache()
+    for name in [c[0] for c in CASES if c[0] != "dashboard_per_request"]:
+        own = getattr(jobs, name)(spark, path)
+        panel = board.where(board["panel"] == name.removesuffix("_per_request")).select(*own.columns)
+        ok, diff = same_rows(panel.collect(), own.collect())
+        assert ok, (name, diff)
+    board.unpersist()

@@ -138,3 +138,12 @@ def test_panel_stream_answers_and_replays_overwrite(spark, tmp_path):
     wait(panels.start_dashboard_kpis_stream(spark, landing, store, out, ckpt, hours=2, as_of=as_of, available_now=True))
     [row] = panels.read_answer(spark, out, "kpis", as_of).collect()
     assert (row.total_logs, row.error_count, row.avg_response_time_ms, row.active_services) == (4, 0, 100.0, 1)
+
+
+def test_archive_streams_keep_each_others_lines(spark, tmp_path):
+    archive = str(tmp_path / "archive")
+    for name in ("a", "b"):
+        landing, ckpt = str(tmp_path / f"in-{name}"), str(tmp_path / f"ckpt-{name}")
+        land_lines(spark, landing, [(name, n, f"{name}{n}") for n in range(3)])
+        wait(ingest.start_line_archive(spark, landing, archive, ckpt, available_now=True))
+    assert sorted(r.value for r in read_archive(spark, archive).collect()) == ["a0", "a1", "a2", "b0", "b1", "b2"]
