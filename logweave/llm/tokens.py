@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 
 import numpy as np
 import tiktoken
@@ -11,6 +12,9 @@ import tiktoken
 # How this family of tokenizers splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space in Unicode's sense, more in a row than the pattern above can look ahead over.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
 
 def _byte_of_character() -> dict[str, int]:
     """The file writes each byte as one printable character; others are numbered from U+0100."""
@@ -20,7 +24,7 @@ def _byte_of_character() -> dict[str, int]:
 
 
 @functools.cache
-def encoder(path: str) -> tiktoken.Encoding:
+def encoder(path: str, split: str = SPLIT) -> tiktoken.Encoding:
     """The encoder for the vocabulary in ``path``, loaded once in each Python process.
 
     The file must be readable where tasks run.  A special token's string inside
@@ -35,9 +39,21 @@ def encoder(path: str) -> tiktoken.Encoding:
         for piece, rank in spec["model"]["vocab"].items()
         if piece not in special
     }
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("bytes", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode(path: str, text: str) -> np.ndarray:
     """The ids of ``text`` as unsigned 32-bit integers."""
-    return encoder(path).encode_to_numpy(text, allowed_special="all", disallowed_special=())
+    parts, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        # All but its last character is one piece; that one belongs to what follows.
+        end = space.end() - (space.end() < len(text))
+        parts.append(_encode(encoder(path), text[at : space.start()]))
+        parts.append(_encode(encoder(path, r"\s+"), text[space.start() : end]))
+        at = end
+    last = _encode(encoder(path), text[at:])
+    return np.concatenate([*parts, last]) if parts else last
+
+
+def _encode(coder: tiktoken.Encoding, text: str) -> np.ndarray:
+    return coder.encode_to_numpy(text, allowed_special="all", disallowed_special=())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 from collections import defaultdict
 
@@ -131,12 +132,43 @@ def test_an_article_under_several_addresses_keeps_its_text(spark):
     assert {r["text"] for r in got} == {"One story that is found under all of these addresses"} and len(got) == 200
 
 
-def test_a_notice_inside_many_marked_articles_is_taken_out(spark):
-    notice = "<p>Write to us if you like this story</p>"
-    stories = [f"Story{i} tells of item{i} and place{i} and of name{i} in year{i}" for i in range(100)]
-    stories += ["One story that is found under some other addresses of this host too"] * 5
-    rows = [(i, f"http://b.example/{i}", f"<b>{i}</b><article><p>{text}</p>{notice}</article>") for i, text in enumerate(stories)]
+def test_text_that_many_marked_articles_share_stays_in_them(spark):
+    texts = [f"Story{i} tells of item{i}\nWrite to us if you like this story" for i in range(100)]
+    rows = [(i, f"http://b.example/{i}", f"<b>{i}</b><article><p>{t.replace(chr(10), '<p>')}</article>") for i, t in enumerate(texts)]
     got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    assert {r["page_id"]: r["text"] for r in got} == dict(enumerate(stories[:100])) | {
-        i: f"{stories[i]}\nWrite to us if you like this story" for i in range(100, 105)
-    }
+    assert {r["page_id"]: r["text"] for r in got} == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<div class="site has-sidebar"><article>Real <b>text</b></article></div>', ["Real text"]),
+        ('<article class="post comments-open">Real</article><aside><article>Card</article></aside>', ["Real"]),
+        ('<article><p class="share">Share this<p>Real<ul><li class="ad">Ad<li>item</ul></article>', ["Real", "item"]),
+        ('<article><section id="privacy">a</section><p id="related-work">b</p><p class="related">no</p></article>', ["a", "b"]),
+        ('<div class="sidebar"><article>all there is</article></div>', ["all there is"]),
+        ('<main><p>t</p><section class="comments"><article>c</article></section></main>', ["t"]),
+        ("""<article><a title="x>y" href='a>b'>l</a> 1 < 2 &amp; &lt;b> <p>it"s</article>""", ["l 1 < 2 & <b>", 'it"s']),
+        ("<article><table><tr><td class=ad>x<td>y<tr><th>z</table>w</article>", ["y", "z", "w"]),
+    ],
+)
+def test_markup_declares_what_is_no_part_of_an_article(page, text):
+    assert html_text.page_blocks(page) == (True, text)
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', '<a ">"', "<p><b>", "</i><i>", "<li><div>", "<!-- "])
+def test_broken_pages_take_time_in_proportion_to_their_length(part):
+    def seconds(n):
+        start = time.process_time()
+        html_text.page_blocks(part * n)
+        return time.process_time() - start
+
+    assert seconds(100_000) < 0.2 + 40 * seconds(10_000)
+
+
+def test_long_white_space_is_encoded_like_any_other():
+    plain = Tokenizer.from_file(TOKENIZER)
+    for space in (" ", "\n", " \n\u3000", "\t "):
+        for text in (space * 30_000, f"a{space * 30_000}b {space * 20_000}", f"{space * 51_000}\n1"):
+            assert encode(TOKENIZER, text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(encode(TOKENIZER, "a" + " " * 1_000_000 + "b")) == 1_000_001
