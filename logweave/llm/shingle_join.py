@@ -1,23 +1,16 @@
-"""Near copies: an exact Jaccard join on sets of five-word shingles.
+"""Near copies: a Jaccard join on sets of five-word shingles.
 
-Equal sets form a class that takes part once.  Two classes can only reach the
-threshold if they share shingles early in *every* order of the shingles:
-
-* by frequency, the rarest first.  This order finds the candidates: shingles of
-  passages that many documents quote come last and bring nobody together;
-* by two independent hashes.  Candidates without a common early shingle in each
-  of them are dropped before their sets are compared in full.
-
-The frequency order runs over the ``SAMPLE`` shingles of a set with the smallest
-hashes.  Smaller sets are covered whole.  For larger ones the sample of a
-matching pair holds enough common shingles but for a chance of ``MISSED`` at the
-threshold itself (less above it), which is far below that of two shingles
-having equal 64-bit hashes somewhere in the corpus.
+Equal sets form a class that takes part once.  Two classes are compared if they
+begin with the same shingle in *each* of several random orders of all shingles.
+Documents that merely quote the same passages rarely do.  A single such filter
+would also miss many pairs that match, so there are as many, each with orders of
+its own, as leave a matching pair out with a chance of ``missed`` only.  Pairs
+that pass a filter are then compared by their whole sets.
 
 Links matter only between documents not yet connected.  So a group of many near
-copies is not compared pair by pair: first all candidates that share a shingle
-are compared with one of them, and what is connected afterwards is left alone;
-all pairs that still are apart are compared at the end.
+copies is not compared pair by pair: first all candidates of a filter are
+compared with one of them, and what is connected afterwards is left alone; all
+pairs that still are apart are compared at the end.
 """
 
 from __future__ import annotations
@@ -28,158 +21,134 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.components import components
 from logweave.llm.shingles import blocks, mix, shingle_sets
 from logweave.llm.steps import in_batches, saved
 
-SAMPLE = 192
+#: Orders in which a pair must begin alike at once.
+ORDERS = 5
+#: Chance that all filters miss a pair at the threshold; pairs above it are missed far more rarely.
 MISSED = 1e-12
-#: Early shingles kept of each hash order: all lie outside the common part with a chance of (1 - threshold)**HEAD.
-HEAD = 20
-_ORDERS = (np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F))
 #: Rounds in which documents meet hubs only, and hubs that each is compared with in a round.
 _ROUNDS = 3
 _HUBS = 8
 _BROADCAST_ROWS = 2_000_000
-_LONGS = "array<long>"
-
-
-def _sketches(docs: DataFrame) -> DataFrame:
-    """Per document the size and name of its shingle set, and the shingles with the smallest hashes."""
+#: Shingles that are ordered at a time, so that they stay in the processor's cache.
+_TOGETHER = 1 << 16
+
+
+def filters_needed(threshold: float, missed: float = MISSED) -> int:
+    """So many filters miss a pair with a similarity of ``threshold`` with a chance of ``missed``."""
+    alike = threshold**ORDERS
+    return 1 if alike >= 1 else math.ceil(math.log(missed) / math.log1p(-alike))
+
+
+def filter_keys(values: np.ndarray, bounds: np.ndarray, filters: int) -> np.ndarray:
+    """One row for each set between ``bounds`` (none empty): a key for each filter, made of the first shingles in its orders."""
+    keys = np.zeros((len(bounds) - 1, filters), np.uint64)
+    factors = np.random.default_rng(8).integers(1 << 31, size=(filters, ORDERS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    short = (values >> np.uint64(32)).astype(np.uint32)
+    start = 0
+    while start < len(bounds) - 1:
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + _TOGETHER, side="right")) - 1)
+        part, begins = short[bounds[start] : bounds[end]], bounds[start:end] - bounds[start]
+        for i, own in enumerate(factors):
+            key = np.full(end - start, i, np.uint64)
+            for factor in own:
+                order = part * factor
+                order ^= order >> np.uint32(15)
+                order *= np.uint32(0x2C1B3C6D)
+                key = mix(key ^ np.minimum.reduceat(order, begins))
+            keys[start:end, i] = key
+        start = end
+    return keys
+
+
+def _sketches(docs: DataFrame, filters: int) -> DataFrame:
+    """Per document the size and name of its shingle set, and its key in each filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in blocks(batch.column(1)):
                 values, bounds = shingle_sets(part)
-                sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                names = [hashlib.blake2b(values[a:b].tobytes(), digest_size=16).digest() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                sizes = np.diff(bounds)
+                keys = filter_keys(values, np.append(bounds[:-1][sizes > 0], len(values)), filters).view(np.int64)
+                ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, filters, 0))])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(start, len(part)),
-                        pa.array(np.diff(bounds), pa.int64()),
-                        pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                        pa.array([s[:SAMPLE].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                    ],
-                    names=["doc_id", "n", "set_name", "sample"],
+                    [batch.column(0).slice(start, len(part)), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), lists],
+                    names=["doc_id", "n", "set_name", "keys"],
                 )
 
-    return docs.transform(in_batches, run, f"doc_id long, n long, set_name binary, sample {_LONGS}")
+    return docs.transform(in_batches, run, "doc_id long, n long, set_name binary, keys array<long>")
 
 
 def _whole_sets(docs: DataFrame) -> DataFrame:
-    """Per document all shingles, and the first ones in each hash order."""
+    """All shingles of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in blocks(batch.column(1)):
                 values, bounds = shingle_sets(part)
-                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
-                sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                heads = [pa.array([np.sort(mix(s ^ o))[:HEAD].view(np.int64) for s in sets], lists.type) for o in _ORDERS]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(part)), lists, *heads], names=["doc_id", "shingles", "head1", "head2"]
-                )
-
-    return docs.transform(in_batches, run, f"doc_id long, shingles {_LONGS}, head1 {_LONGS}, head2 {_LONGS}")
-
-
-def common_in_sample(threshold: float, sample: int = SAMPLE, missed: float = MISSED) -> int:
-    """So many of the ``sample`` smallest shingles of a matching pair are common, but for a chance of ``missed``."""
-    chance = 0.0
-    for common in range(sample + 1):
-        chance += math.comb(sample, common) * threshold**common * (1 - threshold) ** (sample - common)
-        if chance > missed:
-            return common
-    return sample
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(part)), lists], names=["doc_id", "shingles"])
 
+    return docs.transform(in_batches, run, "doc_id long, shingles array<long>")
 
-def _prefix_length(n: Column, threshold: float) -> Column:
-    """How many of the rarest shingles in its sample a set must show."""
-    whole = n - F.ceil(n * threshold - F.lit(1e-9)) + 1
-    return F.when(n <= math.floor(SAMPLE * threshold), whole).otherwise(F.least(n, F.lit(SAMPLE)) - common_in_sample(threshold) + 1)
 
+def _shared_keys(classes: DataFrame) -> DataFrame:
+    """``key, doc_id, n`` for the keys that several classes have.
 
-def _postings(classes: DataFrame, threshold: float) -> DataFrame:
-    """``shingle, doc_id, n``: the rarest shingles of each class that others have too."""
-    each = classes.select("doc_id", "n", F.explode("sample").alias("shingle"))
-    often = F.count("*").over(Window.partitionBy("shingle"))
-    shared = each.withColumn("often", often).where("often > 1")
-    # Shingles that no other class has come first in the order; they only use up places.
-    alone = F.least("n", F.lit(SAMPLE)) - F.count("*").over(Window.partitionBy("doc_id"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "shingle")) + alone
-    return shared.withColumn("place", place).where(F.col("place") <= _prefix_length(F.col("n"), threshold)).select("shingle", "doc_id", "n", "place")
-
-
-def _least_common(threshold: float) -> Column:
-    """So many shingles of their samples a pair of sizes ``n`` and ``other_n`` must have in common to match."""
-    whole = F.ceil((F.col("n") + F.col("other_n")) * F.lit(threshold / (1 + threshold)) - F.lit(1e-9))
-    return F.when(F.greatest("n", "other_n") <= SAMPLE, whole).otherwise(common_in_sample(threshold))
-
-
-def _may_match(threshold: float) -> Column:
-    """Whether a pair that meets in one shingle may match and isn't connected yet.
-
-    Sizes must be near, and in some common shingle neither set may have more
-    shingles before it than a match could lack.
+    Keys are counted with partial sums, so one that very many documents have is
+    spread over tasks like any other.
     """
-    sizes = (F.col("n") >= F.col("other_n") * threshold) & (F.col("other_n") >= F.col("n") * threshold)
-    least = _least_common(threshold)
-    early = [F.col(p) <= F.least(n, F.lit(SAMPLE)) - least + 1 for p, n in (("place", "n"), ("other_place", "other_n"))]
-    return sizes & early[0] & early[1] & (F.col("component") != F.col("other_component"))
+    each = classes.select(F.explode("keys").alias("key"), "doc_id", "n")
+    shared = each.groupBy("key").agg(F.count("*").alias("often")).where("often > 1").select("key")
+    return each.join(shared, "key")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The rows of ``pairs (doc_id, other)`` that reach the threshold."""
-    others = sets.select(F.col("doc_id").alias("other"), *(F.col(c).alias(f"other_{c}") for c in sets.columns[1:]))
-    likely = F.arrays_overlap("head1", "other_head1") & F.arrays_overlap("head2", "other_head2")
+    others = sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles"))
     shared = F.size(F.array_intersect("shingles", "other_shingles"))
     union = F.size("shingles") + F.size("other_shingles") - shared
     return (
         pairs.join(sets, "doc_id")
         .join(others, "other")
-        .where(likely)
         .where(shared >= union * threshold - 1e-9)
         .select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
     )
 
 
-_MEMBER = ("doc_id", "n", "place", "component")
+_MEMBER = ("doc_id", "n", "component")
 
 
 def _meetings(own: DataFrame, threshold: float, turn: int) -> DataFrame:
-    """Pairs ``doc_id < other`` of different components that meet in an early shingle and may match.
+    """Pairs ``doc_id < other`` of different components that share a key and have near sizes.
 
-    In the first rounds all members of a shingle meet one of them, its hub, and
+    In the first rounds all documents with a key meet one of them, its hub, and
     each keeps the hubs it meets most often; in the last round everyone meets.
     """
-    component = F.min("component") < F.max("component")
-    # A hub should have the shingle so early that sets of any near size can match it.
-    late = F.col("place") > F.least("n", F.lit(SAMPLE)) * (1 - threshold) / (1 + threshold) + 1
-    hub = F.min(F.struct(late, F.xxhash64("doc_id", "shingle", F.lit(turn)), *_MEMBER)).alias("hub")
-    # A shingle is settled once all it brings together is one component.
-    groups = own.groupBy("shingle").agg(component.alias("apart"), hub).where("apart")
+    apart = F.min("component") < F.max("component")
+    hub = F.min(F.struct(F.xxhash64("doc_id", "key", F.lit(turn)), *_MEMBER)).alias("hub")
+    # A key is settled once all it brings together is one component.
+    groups = own.groupBy("key").agg(apart.alias("apart"), hub).where("apart")
     if turn < _ROUNDS:
-        others = groups.select("shingle", *(F.col(f"hub.{c}").alias(f"other_{c}") for c in _MEMBER))
+        others = groups.select("key", *(F.col(f"hub.{c}").alias(f"other_{c}") for c in _MEMBER))
     else:
-        own = own.join(groups.select("shingle"), "shingle")
-        others = own.select("shingle", *(F.col(c).alias(f"other_{c}") for c in _MEMBER))
-    met = own.join(others, "shingle").where(_may_match(threshold))
+        own = own.join(groups.select("key"), "key")
+        others = own.select("key", *(F.col(c).alias(f"other_{c}") for c in _MEMBER))
+    sizes = (F.col("n") >= F.col("other_n") * threshold) & (F.col("other_n") >= F.col("n") * threshold)
+    met = own.join(others, "key").where(sizes & (F.col("component") != F.col("other_component")))
     if turn < _ROUNDS:
-        hubs = met.groupBy("doc_id", "other_doc_id").agg(F.count("*").alias("common"))
+        met = met.groupBy("doc_id", "other_doc_id").agg(F.count("*").alias("common"))
         best = Window.partitionBy("doc_id").orderBy(F.desc("common"), "other_doc_id")
-        hubs = hubs.withColumn("choice", F.row_number().over(best)).where(F.col("choice") <= _HUBS)
-        ends = [f("doc_id", "other_doc_id").alias(c) for f, c in ((F.least, "doc_id"), (F.greatest, "other"))]
-        return hubs.select(*ends).distinct()
-    pairs = (
-        met.where("doc_id < other_doc_id")
-        .groupBy("doc_id", F.col("other_doc_id").alias("other"), "n", "other_n")
-        .agg(F.count("*").alias("common"), F.max("place").alias("place"), F.max("other_place").alias("other_place"))
-    )
-    # After the last shingle they met in, no more than the shorter rest can be common.
-    rest = F.least(F.least("n", F.lit(SAMPLE)) - F.col("place"), F.least("other_n", F.lit(SAMPLE)) - F.col("other_place"))
-    return pairs.where(F.col("common") + rest >= _least_common(threshold)).select("doc_id", "other")
+        met = met.withColumn("choice", F.row_number().over(best)).where(F.col("choice") <= _HUBS)
+    return met.select(F.least("doc_id", "other_doc_id").alias("doc_id"), F.greatest("doc_id", "other_doc_id").alias("other")).distinct()
 
 
 def _joined(names: DataFrame, links: DataFrame) -> DataFrame:
@@ -198,13 +167,13 @@ def _joined(names: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("component")).transform(saved)
 
 
-def _connected(postings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _connected(shared: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """``doc_id, component`` of all classes with a link, as the join of all pairs would give them."""
-    spark = postings.sparkSession
+    spark = shared.sparkSession
     tried = spark.createDataFrame([], "doc_id long, other long")
     names = spark.createDataFrame([], "doc_id long, component long")
     for turn in range(_ROUNDS + 1):
-        own = postings.join(names, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        own = shared.join(names, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         pairs = _meetings(own, threshold, turn).join(tried, ["doc_id", "other"], "left_anti").transform(saved)
         new = _verified(pairs, sets, threshold).transform(saved)
         tried = tried.unionByName(pairs)
@@ -213,31 +182,33 @@ def _connected(postings: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return names
 
 
-def near_copies(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
+def near_copies(docs: DataFrame, threshold: float = 0.75, missed: float = MISSED) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs (doc_id, text)``.
 
     Two documents link if their sets of five-word shingles have a Jaccard
     similarity of ``threshold`` or more; ``component_id`` is the smallest
     ``doc_id`` that can be reached by links, the document itself included.
+    ``missed`` bounds the chance that a pair at the threshold is overlooked.
 
     A text of fewer than five words has one shingle of all its words.  A text
     that is null or has no word has none and links with nothing.  Repeated rows
     stay; other columns are ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    sketches = _sketches(texts).transform(saved)
+    sketches = _sketches(texts, filters_needed(threshold, missed)).transform(saved)
     own = sketches.select("doc_id", "n", "set_name")
     classes = (
         sketches.where("n > 0")
         .groupBy("set_name")
-        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "sample")))
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "keys")))
+        .transform(saved)
     )
     firsts = classes.select("set_name", F.col("doc_id").alias("first"))
-    postings = _postings(classes, threshold).transform(saved)
-    candidates = postings.select("doc_id").distinct().transform(saved)
+    shared = _shared_keys(classes).transform(saved)
+    candidates = shared.select("doc_id").distinct().transform(saved)
     few = candidates.count() <= _BROADCAST_ROWS
     sets = _whole_sets(texts.join(F.broadcast(candidates) if few else candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]).transform(saved)
-    names = _connected(postings, sets, threshold).withColumnRenamed("doc_id", "first")
+    names = _connected(shared, sets, threshold).withColumnRenamed("doc_id", "first")
     return (
         own.join(firsts, "set_name", "left")
         .join(names, "first", "left")
