@@ -54,8 +54,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is; a fifth of the documents is never learned from."""
     docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
-    learned = labels.where(_remainder(5) != 0).select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
-    model = toxicity.fit(learned)
+    model = toxicity.fit(toxicity.labelled_texts(docs, labels.where(_remainder(5) != 0)))
     held_out = docs.withColumn("held_out", _remainder(5) == 0)
     scored = toxicity.score(held_out, model, "doc_id", "held_out")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

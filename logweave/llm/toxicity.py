@@ -201,7 +201,21 @@ def _train(landmarks: list[str], toxic: list[str], clean: list[str]) -> tuple[np
     return (marks.T @ (root @ w[:-1])).astype(np.float32), float(w[-1])
 
 
-def fit(labelled: DataFrame, rows_per_label: int = 6000, landmarks: int = LANDMARKS) -> ToxicityModel:
+#: Texts of each label that a model learns from, at most about so many.
+ROWS_PER_LABEL = 6000
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> DataFrame:
+    """``text, toxic`` for a sample of the ``labels (doc_id, toxic)``.
+
+    Labels are sampled before any text is read, so only the chosen texts move.
+    """
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    chosen = sample_per_label(known, "toxic", "doc_id", rows_per_label)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").transform(saved)
+
+
+def fit(labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL, landmarks: int = LANDMARKS) -> ToxicityModel:
     """Train on ``labelled (text, toxic)``, toxic being 0 or 1.
 
     At most about ``rows_per_label`` texts of each label are used, whole; rows

@@ -8,6 +8,7 @@ import numpy as np
 
 import corpus_pipeline
 from logweave.llm import language_id, shingle_join, source_mix, spot_signatures, toxicity, vector_search
+from logweave.llm.steps import saved
 
 
 def _words(rng, n):
@@ -131,3 +132,31 @@ def test_repeated_rows_stay_single_documents_in_the_pipeline(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == list(range(10))
     # The mix has half as many words again as its input.
     assert abs(corpus_pipeline.mixed(spark, docs, "").count() - 90) <= 1
+
+
+def test_every_stage_keeps_clean_documents_and_columns_of_any_name(spark, tmp_path):
+    # Made-up words; "grubzak" stands for an insult.
+    rng = np.random.default_rng(9)
+    parts = {"aa": ["ta", "ko", "mi"], "bb": ["sch", "ung", "er"]}
+    rows, labels = [], []
+    for i in range(400):
+        lang, toxic = ["aa", "bb"][i % 2], i % 8 == 3
+        words = ["".join(rng.choice(parts[lang], 3)) for _ in range(40)]
+        text = "12 34" if i % 50 == 10 else " ".join([*words, *["grubzak"] * toxic, *words[:3]])
+        rows.append((i, text, lang, f"s{i % 2}", i, -i, f"r{i}", i / 2))
+        labels.append((i, 1, int(toxic)))
+    rows += [(1000 + i, *rows[i][1:]) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score long, size long, row string, bits_per_byte double")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    given, kept = {r[0]: tuple(r) for r in rows}, []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).transform(saved)
+        found = [tuple(r) for r in docs.collect()]
+        assert all(r == given[r[0]] for r in found), name
+        kept.append({r[0] for r in found})
+    letters = {r[0] for r in rows if r[1] != "12 34"}
+    clean = {i for i in letters if "grubzak" not in given[i][1]}
+    assert kept[0] == letters and kept[1] == clean and kept[2] == {i for i in clean if i < 1000}
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == kept[3]
