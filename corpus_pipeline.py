@@ -6,6 +6,9 @@ predecessor kept.  All but the last return the columns of the documents table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,23 @@ from logweave.llm.steps import saved
 UNEXPLAINED_BITS = 8.0
 
 
+#: The columns that stages work with.
+USED = ("doc_id", "text", "lang", "source")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_own_columns(stage: Stage) -> Stage:
+    """Number all other columns while a stage runs, so that none has a name that the stage gives to its own."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        names = [c if c in USED else f"column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), tables_dir).toDF(*docs.columns)
+
+    return run
+
+
+@with_own_columns
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those that no learned language explains."""
     model = language_id.fit(docs)
@@ -27,13 +47,14 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return judged.where(explained).select(*docs.columns)
 
 
+@with_own_columns
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are toxic by what the labelled ones among them teach."""
-    labels = read(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(toxicity.labelled_texts(docs, read(spark, tables_dir, "labels")))
     return toxicity.score(docs, model, *docs.columns).where("score < 0.5").select(*docs.columns)
 
 
+@with_own_columns
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, and one row of it."""
     groups = shingle_join.near_copies(docs)
@@ -42,6 +63,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return firsts.withColumn("row", F.row_number().over(rows)).where("row = 1").select(*docs.columns)
 
 
+@with_own_columns
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
     # Rows of one doc_id are told apart by source and size; those that agree in both are alike to the mix.
