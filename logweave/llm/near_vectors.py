@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import components
@@ -118,6 +118,11 @@ def _in_blocks(rows: DataFrame, keys: list[str], block_rows: int) -> DataFrame:
     return dealt.withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other")).drop("blocks", "other")
 
 
+def _pair(*keys: str) -> Column:
+    """Names a pair of blocks as one value, so that the pairs of a large group are dealt to different tasks."""
+    return F.struct(*keys, "one", "two").alias("pair")
+
+
 def _near(one: np.ndarray, two: np.ndarray, near: float) -> np.ndarray:
     return one @ two.T >= near
 
@@ -156,7 +161,7 @@ def _links(rows: DataFrame, near: float) -> DataFrame:
         a, b = np.concatenate([ids, two["node"].to_numpy()]), ids[np.concatenate([rows, columns])]
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
-    return rows.groupBy("tree", "leaf", "one", "two").applyInArrow(run, "a long, b long")
+    return rows.groupBy(_pair("tree", "leaf")).applyInArrow(run, "a long, b long")
 
 
 def _counts(rows: DataFrame, near: float) -> DataFrame:
@@ -171,7 +176,7 @@ def _counts(rows: DataFrame, near: float) -> DataFrame:
             counts.append(one["copies"].to_numpy() @ linked)
         return pa.table({"node": np.concatenate(nodes), "n_links": np.concatenate(counts).astype(np.int64)})
 
-    counts = rows.groupBy("component", "one", "two").applyInArrow(run, "node long, n_links long")
+    counts = rows.groupBy(_pair("component")).applyInArrow(run, "node long, n_links long")
     return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
