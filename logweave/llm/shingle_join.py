@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.components import components
 from logweave.llm.shingles import blocks, mix, shingle_sets
-from logweave.llm.steps import in_batches, saved
+from logweave.llm.steps import any_repeated, in_batches, saved, sent_if_few
 
 #: Orders in which a pair must begin alike at once.
 ORDERS = 5
@@ -35,7 +35,6 @@ MISSED = 1e-12
 #: Rounds in which documents meet hubs only, and hubs that each is compared with in a round.
 _ROUNDS = 3
 _HUBS = 8
-_BROADCAST_ROWS = 2_000_000
 #: Shingles that are ordered at a time, so that they stay in the processor's cache.
 _TOGETHER = 1 << 16
 
@@ -100,19 +99,21 @@ def _whole_sets(docs: DataFrame) -> DataFrame:
     return docs.transform(in_batches, run, "doc_id long, shingles array<long>")
 
 
-def _shared_keys(classes: DataFrame) -> DataFrame:
-    """``key, doc_id, n`` for the keys that several classes have.
+def _shared_keys(sketches: DataFrame) -> DataFrame:
+    """``key, doc_id, n`` for the keys that several documents have.
 
     Keys are counted with partial sums, so one that very many documents have is
     spread over tasks like any other.
     """
-    each = classes.select(F.explode("keys").alias("key"), "doc_id", "n")
+    each = sketches.select(F.explode("keys").alias("key"), "doc_id", "n")
     shared = each.groupBy("key").agg(F.count("*").alias("often")).where("often > 1").select("key")
     return each.join(shared, "key")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The rows of ``pairs (doc_id, other)`` that reach the threshold."""
+    """The rows of ``pairs (doc_id, other)`` that reach the threshold; only sets that they name move."""
+    named = pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct().transform(saved)
+    sets = sets.join(sent_if_few(named), "doc_id", "left_semi")
     others = sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles"))
     shared = F.size(F.array_intersect("shingles", "other_shingles"))
     union = F.size("shingles") + F.size("other_shingles") - shared
@@ -197,17 +198,14 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, missed: float = MISSED
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     sketches = _sketches(texts, filters_needed(threshold, missed)).transform(saved)
     own = sketches.select("doc_id", "n", "set_name")
-    classes = (
-        sketches.where("n > 0")
-        .groupBy("set_name")
-        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "keys")))
-        .transform(saved)
-    )
-    firsts = classes.select("set_name", F.col("doc_id").alias("first"))
-    shared = _shared_keys(classes).transform(saved)
+    firsts = own.where("n > 0").groupBy("set_name").agg(F.min("doc_id").alias("first")).transform(saved)
+    one_each = sent_if_few(firsts.select(F.col("first").alias("doc_id")))
+    shared = _shared_keys(sketches.where("n > 0").join(one_each, "doc_id", "left_semi")).transform(saved)
     candidates = shared.select("doc_id").distinct().transform(saved)
-    few = candidates.count() <= _BROADCAST_ROWS
-    sets = _whole_sets(texts.join(F.broadcast(candidates) if few else candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]).transform(saved)
+    sets = _whole_sets(texts.join(sent_if_few(candidates), "doc_id", "left_semi"))
+    if any_repeated(own.select("doc_id")):
+        sets = sets.dropDuplicates(["doc_id"])
+    sets = sets.transform(saved)
     names = _connected(shared, sets, threshold).withColumnRenamed("doc_id", "first")
     return (
         own.join(firsts, "set_name", "left")

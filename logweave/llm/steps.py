@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweave.session import new_work_dir
@@ -24,6 +25,20 @@ def saved(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+#: Rows of a few numbers each that fit into every executor's memory.
+BROADCAST_ROWS = 2_000_000
+
+
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """``rows``, to be broadcast in a join if there are few; Spark shuffles them otherwise.  Count only what is saved."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def any_repeated(ids: DataFrame) -> bool:
+    """Whether a row of ``ids`` occurs more than once."""
+    return not ids.groupBy(*ids.columns).count().where("count > 1").isEmpty()
+
+
 #: Bytes that a Python worker is given at a time, unless a single row has more.
 BATCH_BYTES = 4 << 20
 
