@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import language_id, packing, shingle_join, source_mix, toxicity
 from logweave.llm.queries import read, tokenizer_file
-from logweave.llm.steps import saved
+from logweave.llm.steps import any_repeated, saved, sent_if_few
 
 #: Bits per byte from which no learned language explains a text any better than chance.
 UNEXPLAINED_BITS = 8.0
@@ -58,21 +58,29 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies, and one row of it."""
     groups = shingle_join.near_copies(docs)
-    firsts = docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    firsts = groups.where("doc_id = component_id").select("doc_id").transform(saved)
+    kept = docs.join(sent_if_few(firsts.distinct()), "doc_id", "left_semi").select(*docs.columns)
+    if not any_repeated(firsts):
+        return kept
     rows = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return firsts.withColumn("row", F.row_number().over(rows)).where("row = 1").select(*docs.columns)
+    return kept.withColumn("row", F.row_number().over(rows)).where("row = 1").select(*docs.columns)
 
 
 @with_own_columns
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    # Rows of one doc_id are told apart by source and size; those that agree in both are alike to the mix.
-    rows = Window.partitionBy("doc_id").orderBy("source", "size")
-    copies = source_mix.mix(docs, whole=True).withColumn("row", F.row_number().over(rows))
-    copies = copies.where("copies > 0").select("doc_id", "row", "copies")
-    numbered = docs.withColumn("size", source_mix.words(F.col("text"))).withColumn("row", F.row_number().over(rows))
-    repeated = numbered.join(copies, ["doc_id", "row"]).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return repeated.select(*docs.columns)
+    columns = docs.columns
+    copies = source_mix.mix(docs, whole=True).select("doc_id", "source", "size", "copies").transform(saved)
+    key = ["doc_id"]
+    if any_repeated(copies.select("doc_id")):
+        # Rows of one doc_id are told apart by source and size; those that agree in both are alike to the mix.
+        rows = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size"))
+        copies = copies.withColumn("row", rows).transform(saved)
+        docs = docs.withColumn("size", source_mix.words(F.col("text"))).withColumn("row", rows)
+        key.append("row")
+    chosen = sent_if_few(copies.where("copies > 0").select(*key, "copies"))
+    repeated = docs.join(chosen, key).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return repeated.select(*columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
