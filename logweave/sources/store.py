@@ -79,18 +79,21 @@ def replace_day(rows: DataFrame, store_path: str, day: dt.date, batch_id: str) -
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType, within: str = "") -> DataFrame:
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path.rstrip('/')}/{within}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
-def with_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows written by :func:`write_batch` with their batch ids; no rows before the first write."""
-    return _read_or_empty(spark, path, StructType([*schema.fields, StructField(BATCH_COLUMN, StringType())]))
+def with_batches(spark: SparkSession, path: str, schema: StructType, within: str = "") -> DataFrame:
+    """Rows written by :func:`write_batch` with their batch ids; no rows before the first write.
+
+    ``within`` is a pattern of partition folders below ``path``; the files of others are not even listed.
+    """
+    return _read_or_empty(spark, path, StructType([*schema.fields, StructField(BATCH_COLUMN, StringType())]), within)
 
 
 def _compacted_batches(spark: SparkSession, store_path: str) -> DataFrame:

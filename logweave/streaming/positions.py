@@ -1,7 +1,7 @@
 """An index of loaded line positions, so that re-sent lines load once.
 
 A re-sent line repeats its ``arrived_at``.  Positions are therefore kept in
-folders by hour of arrival, and a micro-batch looks only into the hours it
+folders by hour of arrival, and a micro-batch lists and reads only the hours it
 holds itself: the cost does not grow with the history, and a file that lands
 days late is still compared with all that arrived in its hours.
 """
@@ -35,9 +35,7 @@ def not_loaded(lines: DataFrame, index_path: str, batch_id: str) -> DataFrame:
     spark = lines.sparkSession
     dated = lines.withColumn(HOUR, F.date_format("arrived_at", "yyyy-MM-dd-HH"))
     hours = [r[0] for r in dated.select(HOUR).distinct().collect()]
-    loaded = with_batches(spark, index_path, POSITIONS_SCHEMA).where(
-        F.col(HOUR).isin(hours) & (F.col(BATCH_COLUMN) != batch_id)
-    )
+    loaded = with_batches(spark, index_path, POSITIONS_SCHEMA, f"{HOUR}={{{','.join(hours)}}}").where(F.col(BATCH_COLUMN) != batch_id)
     new = dated.join(loaded.select(*POSITION, HOUR), [*POSITION, HOUR], "left_anti")
     write_batch(new.select(*POSITION, HOUR).distinct(), index_path, batch_id, partition_by=(HOUR,))
     return new.select(*lines.columns)
