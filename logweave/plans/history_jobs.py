@@ -1,4 +1,4 @@
-"""Jobs over the whole log history: hourly statistics, past anomalies and incidents, and all errors."""
+"""Jobs over the whole log history: hourly statistics, past anomalies and incidents, all errors, silences and sessions."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.timecols import as_utc
 from logweave.operators import anomalies as rules
-from logweave.operators import incidents, metrics
+from logweave.operators import activity, incidents, metrics
 from logweave.operators.filters import PARTITION_MARGIN
 from logweave.plans.defaults import BACKFILL_HOURS, DEFAULT_AS_OF
 from logweave.session import configure
@@ -114,3 +114,34 @@ ERROR_CATALOG_SQL = (
     "count(DISTINCT service)::BIGINT AS affected_services, min(\"timestamp\") AS first_seen, max(\"timestamp\") AS last_seen "
     "FROM log_records WHERE level IN ('ERROR', 'CRITICAL') AND message IS NOT NULL GROUP BY message"
 )
+
+
+def service_silences(spark: SparkSession, tables_dir: str, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
+    """Per service when it last logged and its longest silence, to find services that stopped."""
+    return activity.service_silences(_store(spark, tables_dir), as_of)
+
+
+SERVICE_SILENCES_SQL = (
+    "WITH t AS (SELECT DISTINCT service, \"timestamp\" AS silence_start FROM log_records "
+    "WHERE service IS NOT NULL AND \"timestamp\" <= TIMESTAMPTZ '2026-03-08 00:00:00+00'), "
+    "g AS (SELECT *, max(silence_start) OVER (PARTITION BY service) AS last_seen, "
+    "coalesce(lead(silence_start) OVER (PARTITION BY service ORDER BY silence_start), "
+    "TIMESTAMPTZ '2026-03-08 00:00:00+00') AS silence_end FROM t) "
+    "SELECT service, last_seen, silence_start, silence_end FROM g QUALIFY row_number() OVER "
+    "(PARTITION BY service ORDER BY epoch_us(silence_end) - epoch_us(silence_start) DESC, silence_start) = 1"
+)
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits: how long they lasted, what they touched and which ran into errors."""
+    return activity.user_sessions(_store(spark, tables_dir))
+
+
+USER_SESSIONS_SQL = (
+    "WITH g AS (SELECT *, coalesce(epoch_us(\"timestamp\") - epoch_us(lag(\"timestamp\") OVER u) >= 1800000000, true) AS begins "
+    "FROM log_records WHERE user_id IS NOT NULL WINDOW u AS (PARTITION BY user_id ORDER BY \"timestamp\")), "
+    "s AS (SELECT *, sum(begins::INT) OVER (PARTITION BY user_id ORDER BY \"timestamp\" RANGE UNBOUNDED PRECEDING) AS session FROM g) "
+    "SELECT user_id, min(\"timestamp\") AS session_start, max(\"timestamp\") AS session_end, count(*)::BIGINT AS log_count, "
+    "(count(*) FILTER (level IN ('ERROR', 'CRITICAL')))::BIGINT AS error_count, count(DISTINCT service)::BIGINT AS services "
+    "FROM s GROUP BY user_id, session"
+)

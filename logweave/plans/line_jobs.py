@@ -9,6 +9,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.operators import lines as ops
+from logweave.operators import traces
 from logweave.plans.defaults import DAY_HOURS, DEFAULT_AS_OF
 from logweave.plans.ingest import ingest_lines, ingested_schema, quarantine_schema
 from logweave.session import configure, new_work_dir, spread_for_cpu
@@ -45,6 +46,11 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.rejected_lines(landed_lines(spark, tables_dir))
 
 
+def attach_stack_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines that a stack trace follows, each with its whole trace."""
+    return traces.attach_stack_traces(landed_lines(spark, tables_dir))
+
+
 def ingest_line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, blank, parsed and each rejection reason."""
     return ops.line_accounting(landed_lines(spark, tables_dir))
