@@ -32,9 +32,11 @@ from logweave.llm.steps import any_repeated, in_batches, saved, sent_if_few
 ORDERS = 5
 #: Chance that all filters miss a pair at the threshold; pairs above it are missed far more rarely.
 MISSED = 1e-12
-#: Rounds in which documents meet hubs only, and hubs that each is compared with in a round.
+#: Rounds at most in which documents meet hubs only, and hubs that each is compared with in a round.
 _ROUNDS = 3
 _HUBS = 8
+#: Shingles of all sets that every executor may hold at once (32 MB).
+_HELD = 4_000_000
 #: Shingles that are ordered at a time, so that they stay in the processor's cache.
 _TOGETHER = 1 << 16
 
@@ -112,9 +114,12 @@ def _shared_keys(sketches: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The rows of ``pairs (doc_id, other)`` that reach the threshold; only sets that they name move."""
-    named = pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct().transform(saved)
-    sets = sets.join(sent_if_few(named), "doc_id", "left_semi")
-    others = sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles"))
+    named = pairs.select("doc_id").union(pairs.select("other")).distinct().transform(saved)
+    sets = sets.join(sent_if_few(named), "doc_id", "left_semi").transform(saved)
+    if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= _HELD:
+        # Many pairs of few sets: the pairs stay where they are.
+        sets = F.broadcast(sets)
+    others = sets.withColumnsRenamed({"doc_id": "other", "shingles": "other_shingles"})
     shared = F.size(F.array_intersect("shingles", "other_shingles"))
     union = F.size("shingles") + F.size("other_shingles") - shared
     return (
@@ -128,24 +133,24 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 _MEMBER = ("doc_id", "n", "component")
 
 
-def _meetings(own: DataFrame, threshold: float, turn: int) -> DataFrame:
+def _meetings(own: DataFrame, threshold: float, turn: int, everyone: bool) -> DataFrame:
     """Pairs ``doc_id < other`` of different components that share a key and have near sizes.
 
-    In the first rounds all documents with a key meet one of them, its hub, and
-    each keeps the hubs it meets most often; in the last round everyone meets.
+    Unless ``everyone`` meets, all documents with a key meet one of them, its hub
+    in this turn, and each keeps the hubs it meets most often.
     """
     apart = F.min("component") < F.max("component")
     hub = F.min(F.struct(F.xxhash64("doc_id", "key", F.lit(turn)), *_MEMBER)).alias("hub")
     # A key is settled once all it brings together is one component.
     groups = own.groupBy("key").agg(apart.alias("apart"), hub).where("apart")
-    if turn < _ROUNDS:
+    if not everyone:
         others = groups.select("key", *(F.col(f"hub.{c}").alias(f"other_{c}") for c in _MEMBER))
     else:
         own = own.join(groups.select("key"), "key")
         others = own.select("key", *(F.col(c).alias(f"other_{c}") for c in _MEMBER))
     sizes = (F.col("n") >= F.col("other_n") * threshold) & (F.col("other_n") >= F.col("n") * threshold)
     met = own.join(others, "key").where(sizes & (F.col("component") != F.col("other_component")))
-    if turn < _ROUNDS:
+    if not everyone:
         met = met.groupBy("doc_id", "other_doc_id").agg(F.count("*").alias("common"))
         best = Window.partitionBy("doc_id").orderBy(F.desc("common"), "other_doc_id")
         met = met.withColumn("choice", F.row_number().over(best)).where(F.col("choice") <= _HUBS)
@@ -173,14 +178,20 @@ def _connected(shared: DataFrame, sets: DataFrame, threshold: float) -> DataFram
     spark = shared.sparkSession
     tried = spark.createDataFrame([], "doc_id long, other long")
     names = spark.createDataFrame([], "doc_id long, component long")
-    for turn in range(_ROUNDS + 1):
+    turn, everyone = 0, False
+    while True:
         own = shared.join(names, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        pairs = _meetings(own, threshold, turn).join(tried, ["doc_id", "other"], "left_anti").transform(saved)
+        pairs = _meetings(own, threshold, turn, everyone).join(tried, ["doc_id", "other"], "left_anti").transform(saved)
         new = _verified(pairs, sets, threshold).transform(saved)
         tried = tried.unionByName(pairs)
-        if not new.isEmpty():
+        found = not new.isEmpty()
+        if found:
             names = _joined(names, new)
-    return names
+        if everyone:
+            return names
+        # Once hubs connect nothing more, or after a few turns, all that is still apart meets in pairs.
+        turn += 1
+        everyone = not found or turn == _ROUNDS
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.75, missed: float = MISSED) -> DataFrame:
