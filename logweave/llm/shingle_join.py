@@ -9,8 +9,11 @@ that pass a filter are then compared by their whole sets.
 
 Links matter only between documents not yet connected.  So a group of many near
 copies is not compared pair by pair: first all candidates of a filter are
-compared with one of them, and what is connected afterwards is left alone; all
-pairs that still are apart are compared at the end.
+compared with one of them, and what is connected afterwards is left alone.  All
+pairs that still are apart meet at the end.  There a short bitmap of each set
+shows at once that most of them share too little: a bit that only one of two
+sets has stands for a shingle that the other lacks.  Such a pair goes no further,
+and as the bitmaps bound the similarity from above, none that matches is lost.
 """
 
 from __future__ import annotations
@@ -18,10 +21,12 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.components import components
@@ -37,6 +42,8 @@ _ROUNDS = 3
 _HUBS = 8
 #: Shingles of all sets that every executor may hold at once (32 MB).
 _HELD = 4_000_000
+#: Numbers of 64 bits in the bitmap of a set.  Sets of very many shingles fill it, and then it tells less.
+_MARKS = 16
 #: Shingles that are ordered at a time, so that they stay in the processor's cache.
 _TOGETHER = 1 << 16
 
@@ -88,17 +95,33 @@ def _sketches(docs: DataFrame, filters: int) -> DataFrame:
     return docs.transform(in_batches, run, "doc_id long, n long, set_name binary, keys array<long>")
 
 
+def bitmaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of ``_MARKS`` numbers for each set between ``bounds``; every shingle sets the bit that its hash names."""
+    bits = 64 * _MARKS
+    out = np.zeros((len(bounds) - 1, _MARKS), np.int64)
+    for start in range(0, len(out), 4096):
+        own = bounds[start : start + 4097]
+        marks = np.zeros((len(own) - 1, bits), bool)
+        marks[np.repeat(np.arange(len(own) - 1), np.diff(own)), values[own[0] : own[-1]] % np.uint64(bits)] = True
+        out[start : start + len(marks)] = np.packbits(marks, axis=1).view(np.int64)
+    return out
+
+
 def _whole_sets(docs: DataFrame) -> DataFrame:
-    """All shingles of each document."""
+    """All shingles of each document, and their bitmap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in blocks(batch.column(1)):
                 values, bounds = shingle_sets(part)
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(part)), lists], names=["doc_id", "shingles"])
+                ends = pa.array(np.arange(len(part) + 1) * _MARKS, pa.int32())
+                marks = pa.ListArray.from_arrays(ends, pa.array(bitmaps(values, bounds).ravel()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, len(part)), lists, marks], names=["doc_id", "shingles", "marks"]
+                )
 
-    return docs.transform(in_batches, run, "doc_id long, shingles array<long>")
+    return docs.transform(in_batches, run, "doc_id long, shingles array<long>, marks array<long>")
 
 
 def _shared_keys(sketches: DataFrame) -> DataFrame:
@@ -115,7 +138,7 @@ def _shared_keys(sketches: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The rows of ``pairs (doc_id, other)`` that reach the threshold; only sets that they name move."""
     named = pairs.select("doc_id").union(pairs.select("other")).distinct().transform(saved)
-    sets = sets.join(sent_if_few(named), "doc_id", "left_semi").transform(saved)
+    sets = sets.select("doc_id", "shingles").join(sent_if_few(named), "doc_id", "left_semi").transform(saved)
     if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= _HELD:
         # Many pairs of few sets: the pairs stay where they are.
         sets = F.broadcast(sets)
@@ -133,11 +156,22 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 _MEMBER = ("doc_id", "n", "component")
 
 
-def _meetings(own: DataFrame, threshold: float, turn: int, everyone: bool) -> DataFrame:
+def _may_match(threshold: float) -> Column:
+    """Whether the bitmaps of two sets leave room for a similarity of ``threshold``."""
+
+    def lacking(mine: str, theirs: str) -> Column:
+        return reduce(add, (F.bit_count(F.col(mine)[i].bitwiseAND(F.bitwise_not(F.col(theirs)[i]))) for i in range(_MARKS)))
+
+    needed = (F.col("n") + F.col("other_n")) * (threshold / (1 + threshold)) - 1e-6
+    return (F.col("n") - lacking("marks", "other_marks") >= needed) & (F.col("other_n") - lacking("other_marks", "marks") >= needed)
+
+
+def _meetings(own: DataFrame, sets: DataFrame, threshold: float, turn: int, everyone: bool) -> DataFrame:
     """Pairs ``doc_id < other`` of different components that share a key and have near sizes.
 
     Unless ``everyone`` meets, all documents with a key meet one of them, its hub
-    in this turn, and each keeps the hubs it meets most often.
+    in this turn, and each keeps the hubs it meets most often.  If everyone does,
+    pairs part again where their bitmaps rule a link out.
     """
     apart = F.min("component") < F.max("component")
     hub = F.min(F.struct(F.xxhash64("doc_id", "key", F.lit(turn)), *_MEMBER)).alias("hub")
@@ -146,10 +180,14 @@ def _meetings(own: DataFrame, threshold: float, turn: int, everyone: bool) -> Da
     if not everyone:
         others = groups.select("key", *(F.col(f"hub.{c}").alias(f"other_{c}") for c in _MEMBER))
     else:
-        own = own.join(groups.select("key"), "key")
-        others = own.select("key", *(F.col(c).alias(f"other_{c}") for c in _MEMBER))
+        marks = sets.select("doc_id", "marks")
+        own = own.join(groups.select("key"), "key").join(F.broadcast(marks) if marks.count() * _MARKS <= _HELD else marks, "doc_id")
+        others = own.select("key", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, "marks")))
     sizes = (F.col("n") >= F.col("other_n") * threshold) & (F.col("other_n") >= F.col("n") * threshold)
     met = own.join(others, "key").where(sizes & (F.col("component") != F.col("other_component")))
+    if everyone:
+        # Each pair once, in the order of its ids.
+        met = met.where((F.col("doc_id") < F.col("other_doc_id")) & _may_match(threshold))
     if not everyone:
         met = met.groupBy("doc_id", "other_doc_id").agg(F.count("*").alias("common"))
         best = Window.partitionBy("doc_id").orderBy(F.desc("common"), "other_doc_id")
@@ -181,7 +219,7 @@ def _connected(shared: DataFrame, sets: DataFrame, threshold: float) -> DataFram
     turn, everyone = 0, False
     while True:
         own = shared.join(names, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        pairs = _meetings(own, threshold, turn, everyone).join(tried, ["doc_id", "other"], "left_anti").transform(saved)
+        pairs = _meetings(own, sets, threshold, turn, everyone).join(tried, ["doc_id", "other"], "left_anti").transform(saved)
         new = _verified(pairs, sets, threshold).transform(saved)
         tried = tried.unionByName(pairs)
         found = not new.isEmpty()

@@ -22,6 +22,28 @@ def test_near_copies_equal_the_join_of_all_pairs(spark):
     for words in base:
         for share in (0.0, 0.0, 0.01, 0.02, 0.03, 0.04, 0.06, 0.1, 0.3):
             texts.append(" ".join(w if rng.random() >= share else "new" + w for w in words))
+    _assert_groups_of_all_pairs(spark, texts)
+
+
+def test_many_half_alike_documents_lose_no_link(spark):
+    """Most of these share about half of their shingles; some match, and some match only through others."""
+    rng = np.random.default_rng(7)
+    base = _words(rng, 150)
+    texts = []
+    for share in np.repeat([0.003, 0.02, 0.03, 0.08, 0.12], 40):
+        texts.append(" ".join(w if rng.random() >= share else f"new{rng.integers(1_000_000)}" for w in base))
+    _assert_groups_of_all_pairs(spark, texts)
+
+
+def test_bitmaps_never_hide_a_difference_that_is_not_there():
+    rng = np.random.default_rng(8)
+    sets = [np.unique(rng.integers(0, 3000, n, dtype=np.uint64)) for n in (1, 40, 900, 2900, 0, 5)]
+    marks = shingle_join.bitmaps(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for (a, x), (b, y) in itertools.product(zip(sets, marks, strict=True), repeat=2):
+        assert sum(int(v).bit_count() for v in (x & ~y).view(np.uint64)) <= len(np.setdiff1d(a, b))
+
+
+def _assert_groups_of_all_pairs(spark, texts):
     rows = list(enumerate(texts))
     got = {r["doc_id"]: r for r in shingle_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     sets = []
