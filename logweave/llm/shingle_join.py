@@ -154,16 +154,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 _MEMBER = ("doc_id", "n", "component")
+# The parts of a bitmap as columns of their own, which a join compares much faster than an array.
+_PARTS = [f"marks_{i}" for i in range(_MARKS)]
 
 
 def _may_match(threshold: float) -> Column:
     """Whether the bitmaps of two sets leave room for a similarity of ``threshold``."""
 
     def lacking(mine: str, theirs: str) -> Column:
-        return reduce(add, (F.bit_count(F.col(mine)[i].bitwiseAND(F.bitwise_not(F.col(theirs)[i]))) for i in range(_MARKS)))
+        return reduce(add, (F.bit_count(F.col(mine + p).bitwiseAND(F.bitwise_not(F.col(theirs + p)))) for p in _PARTS))
 
     needed = (F.col("n") + F.col("other_n")) * (threshold / (1 + threshold)) - 1e-6
-    return (F.col("n") - lacking("marks", "other_marks") >= needed) & (F.col("other_n") - lacking("other_marks", "marks") >= needed)
+    return (F.col("n") - lacking("", "other_") >= needed) & (F.col("other_n") - lacking("other_", "") >= needed)
 
 
 def _meetings(own: DataFrame, sets: DataFrame, threshold: float, turn: int, everyone: bool) -> DataFrame:
@@ -180,9 +182,9 @@ def _meetings(own: DataFrame, sets: DataFrame, threshold: float, turn: int, ever
     if not everyone:
         others = groups.select("key", *(F.col(f"hub.{c}").alias(f"other_{c}") for c in _MEMBER))
     else:
-        marks = sets.select("doc_id", "marks")
+        marks = sets.select("doc_id", *(F.col("marks")[i].alias(p) for i, p in enumerate(_PARTS)))
         own = own.join(groups.select("key"), "key").join(F.broadcast(marks) if marks.count() * _MARKS <= _HELD else marks, "doc_id")
-        others = own.select("key", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, "marks")))
+        others = own.select("key", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, *_PARTS)))
     sizes = (F.col("n") >= F.col("other_n") * threshold) & (F.col("other_n") >= F.col("n") * threshold)
     met = own.join(others, "key").where(sizes & (F.col("component") != F.col("other_component")))
     if everyone:
