@@ -1,17 +1,20 @@
-"""The main text of web pages, from their markup or from suffix arrays over the pages of a host.
+"""The main text of web pages, from their markup and from suffix arrays over the pages of a host.
 
-Most pages mark their article.  Its text is everything inside that the markup
-doesn't declare to be something else, a menu, an advert or a form, say.
-
-Other pages are compared with the rest of their host: menus, notices and footers
+Every page is compared with the rest of its host: menus, notices and footers
 repeat over its pages, articles do not.  Pages of one host are read in groups as
-streams of words.  A suffix array over each group tells on how many of its pages
-each run of words occurs, Spark adds these numbers up over the host, and blocks
-that consist mostly of runs found on several pages are taken out.
-
-These pages are dealt out by ranges of (host, hash of the page), so a host with
-many pages is spread over many tasks, and each suffix array covers a bounded
+streams of words, and a suffix array over each group tells on how many of its
+pages each run of words occurs.  Groups are dealt by hashes of the pages, so a host
+with many pages is spread over many tasks, and each suffix array covers a bounded
 number of pages.
+
+Most pages mark their article.  Of that text, markup declares some to be something
+else, a menu, an advert or a form, say.  What it doesn't declare, such as a notice
+below each story, is found by its runs: they are on most pages of the host.  Phrases
+and passages that several articles share are on fewer and stay.
+
+On other pages everything may be boilerplate.  There Spark adds the numbers of all
+groups up over the host, and blocks that consist mostly of runs found on several
+pages are taken out.
 """
 
 from __future__ import annotations
@@ -25,11 +28,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from logweave.llm.steps import in_batches, saved
+from logweave.llm.steps import BROADCAST_ROWS, in_batches, saved, sent_if_few
 
 #: Pages of one host that share a suffix array, and words in them at most.
 PAGES_TOGETHER = 64
@@ -39,6 +42,8 @@ RUN_WORDS = 8
 RUN_PAGES = 3
 #: A shorter block is a run of its own from so many words on.
 BLOCK_WORDS = 4
+#: Fewer articles don't tell a notice from a phrase that most of them happen to use.
+NOTICE_PAGES = 5
 
 #: Where markup begins: a comment, a declaration or instruction, or a tag's name.
 _MARKUP = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][^\s/>]*))")
@@ -304,6 +309,19 @@ def run_counts(pages: list[list[str]], host: str) -> tuple[np.ndarray, np.ndarra
     return runs.hashes[at], count[place], np.where(least == most, least, -1)[place]
 
 
+def without_notices(blocks: list[str], host: str, repeated: np.ndarray) -> list[str]:
+    """The blocks of a marked article but those that consist mostly of ``repeated`` runs.
+
+    An article that would lose most of its words is one of many versions of the
+    same text, and stays as it is.
+    """
+    runs = Runs(blocks, host)
+    goes = 2 * runs.covered(np.isin(runs.hashes, repeated)) > runs.sizes
+    if 2 * runs.sizes[goes].sum() > runs.sizes.sum():
+        return blocks
+    return [text for text, g in zip(blocks, goes.tolist(), strict=True) if not g]
+
+
 def _unrepeated(pages: list[list[str]], host: str, repeated: np.ndarray) -> list[str]:
     """The text of each page, given its blocks and the host's repeated runs."""
     runs = Runs([text for blocks in pages for text in blocks], host)
@@ -320,17 +338,109 @@ def _lists(values: pa.Array, sizes: list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), values)
 
 
-def _parse(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and the ``text`` of a marked article; for other pages null and the ``blocks`` to judge."""
+def _host() -> Column:
+    return F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
+
+
+def _articles(pages: DataFrame) -> DataFrame:
+    """``host, part, key`` and the ``blocks`` of each page's marked article; null if it marks none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [page_blocks(page) for page in batch.column(3).to_pylist()]
+            blocks = pa.array([blocks if marked else None for marked, blocks in found], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], blocks], names=["host", "part", "key", "blocks"])
+
+    return in_batches(pages, run, "host string, part long, key long, blocks array<string>")
+
+
+def _common_runs(articles: DataFrame) -> DataFrame:
+    """One row for each group of articles: ``host``, its number of ``pages`` and the ``runs`` on most of them.
+
+    Rows without a host say that there are pages that mark no article.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, group, words = [], None, 0
+
+        def done() -> Iterator[pa.RecordBatch]:
+            if len(found) >= NOTICE_PAGES:
+                hashes, counts, contents = run_counts(found, group[0])
+                common = hashes[(2 * counts > len(found)) & (contents == -1)]
+                columns = [pa.array([group[0]]), pa.array([len(found)], pa.int64()), _lists(pa.array(common), [len(common)])]
+                yield pa.RecordBatch.from_arrays(columns, names=["host", "pages", "runs"])
+            found.clear()
+
+        for batch in batches:
+            if batch.column(3).null_count:
+                unmarked = [pa.nulls(1, pa.string()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(unmarked, names=["host", "pages", "runs"])
+                batch = batch.filter(batch.column(3).is_valid())
+            hosts, parts, _, texts = (c.to_pylist() for c in batch.columns)
+            for own, blocks in zip(zip(hosts, parts, strict=True), texts, strict=True):
+                full = len(found) >= PAGES_TOGETHER or (words >= WORDS_TOGETHER and len(found) >= NOTICE_PAGES)
+                if own != group or full:
+                    yield from done()
+                    group, words = own, 0
+                found.append(blocks)
+                words += sum(text.count(" ") + 1 for text in blocks)
+        yield from done()
+
+    return in_batches(articles, run, "host string, pages long, runs array<long>")
+
+
+def _notices(pages: DataFrame) -> tuple[DataFrame, bool]:
+    """``host`` and the ``repeated`` runs of hosts whose articles mostly have them; and whether all pages mark an article."""
+    own = pages.select(_host().alias("host"), F.xxhash64("page_id").alias("key"), F.coalesce("html", F.lit("")).alias("html"))
+    large = own.groupBy("host").agg(F.ceil(F.count("*") / PAGES_TOGETHER).alias("parts")).where("parts > 1").transform(saved)
+    part = F.pmod("key", F.coalesce("parts", F.lit(1))).alias("part")
+    groups = (
+        own.join(sent_if_few(large), "host", "left")
+        .select("host", part, "key", "html")
+        .transform(_articles)
+        .repartition("host", "part")
+        .sortWithinPartitions("host", "part", "key")
+        .transform(_common_runs)
+        .transform(saved)
+    )
+    # A run counts if it is common in groups that hold most of the host's articles.
+    compared = groups.where("host is not null").groupBy("host").agg(F.sum("pages").alias("compared"))
+    common = groups.select("host", "pages", F.explode("runs").alias("run")).groupBy("host", "run").agg(F.sum("pages").alias("pages"))
+    repeated = common.join(compared, "host").where("2 * pages > compared").select("host", "run").transform(saved)
+    lists = repeated.groupBy("host").agg(F.collect_list("run").alias("repeated"))
+    lists = F.broadcast(lists) if repeated.count() <= BROADCAST_ROWS else lists
+    return lists, groups.where("host is null").isEmpty()
+
+
+def _marked_texts(pages: DataFrame, notices: DataFrame) -> DataFrame:
+    """``page_id, url, text`` of the pages that mark an article, without the ``notices`` of their hosts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for page, host, repeated in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
+                marked, blocks = page_blocks(page)
+                if marked and repeated:
+                    blocks = without_notices(blocks, host, np.array(repeated, np.int64))
+                texts.append("\n".join(blocks) if marked else None)
+            texts = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], texts], names=["page_id", "url", "text"]).filter(texts.is_valid())
+
+    own = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host().alias("host"))
+    own = own.join(notices, "host", "left").select("page_id", "url", "html", "host", "repeated")
+    return in_batches(own, run, pages.select("page_id", "url").schema.add("text", "string"))
+
+
+def _unmarked_blocks(pages: DataFrame) -> DataFrame:
+    """``page_id, url`` and the ``blocks`` to judge of the pages that mark no article."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [page_blocks(page) for page in batch.column(2).to_pylist()]
-            texts = pa.array(["\n".join(blocks) if marked else None for marked, blocks in found], pa.string())
             blocks = pa.array([None if marked else blocks for marked, blocks in found], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], texts, blocks], names=["page_id", "url", "text", "blocks"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], blocks], names=["page_id", "url", "blocks"]).filter(blocks.is_valid())
 
-    ids = pages.select("page_id", "url").schema.add("text", "string").add("blocks", ArrayType(StringType()))
+    ids = pages.select("page_id", "url").schema.add("blocks", ArrayType(StringType()))
     return in_batches(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")), run, ids)
 
 
@@ -382,17 +492,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     its own; repeated rows stay; other columns are ignored.  What only equal
     pages share is no boilerplate.
     """
-    parsed = pages.transform(_parse).transform(saved)
-    articles = parsed.where("text is not null").select("page_id", "url", "text")
-    return articles.unionByName(_unique_texts(parsed.where("text is null")))
+    notices, all_marked = _notices(pages)
+    # Pages are parsed anew each time, which takes less than keeping all their texts.
+    texts = _marked_texts(pages, notices)
+    return texts if all_marked else texts.unionByName(_unique_texts(_unmarked_blocks(pages).transform(saved)))
 
 
 def _unique_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` without the blocks that repeat over the pages of a host."""
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
-    schema = pages.select("page_id", "url", "text").schema
+    schema = pages.select("page_id", "url").schema.add("text", "string")
     groups = (
-        pages.select("page_id", "url", "blocks", host.alias("host"))
+        pages.select("page_id", "url", "blocks", _host().alias("host"))
         .repartitionByRange("host", F.xxhash64("page_id"))
         .sortWithinPartitions("host", F.xxhash64("page_id"))
         .transform(_groups)

@@ -139,6 +139,17 @@ def test_text_that_many_marked_articles_share_stays_in_them(spark):
     assert {r["page_id"]: r["text"] for r in got} == dict(enumerate(texts))
 
 
+def test_a_notice_inside_most_marked_articles_of_a_host_is_taken_out(spark):
+    # Every article has the notice; a third of them share a passage.
+    notice = "Write to us if you like this story"
+    passage = "It was the longest and coldest winter that anyone could remember"
+    own = [f"Story{i} tells at length of item{i} and place{i} where name{i} met other{i} in year{i}" for i in range(150)]
+    texts = [f"{text}\n{passage}" if i % 3 == 0 else text for i, text in enumerate(own)]
+    rows = [(i, f"http://b.example/{i}", f"<article><p>{t.replace(chr(10), '<p>')}<p>{notice}</article>") for i, t in enumerate(texts)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == dict(enumerate(texts))
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
