@@ -40,10 +40,11 @@ MISSED = 1e-12
 #: Rounds at most in which documents meet hubs only, and hubs that each is compared with in a round.
 _ROUNDS = 3
 _HUBS = 8
-#: Shingles of all sets that every executor may hold at once (32 MB).
-_HELD = 4_000_000
-#: Numbers of 64 bits in the bitmap of a set.  Sets of very many shingles fill it, and then it tells less.
-_MARKS = 16
+#: Shingles of all sets that every executor may hold at once (16 MB).  The driver holds them several times while it sends them.
+_HELD = 2_000_000
+#: Numbers of 64 bits in the bitmap of a set.  Sets of very many shingles fill it, and then it tells less; with more
+#: numbers, the code that compares two bitmaps gets too large for the JVM to compile.
+_MARKS = 28
 #: Shingles that are ordered at a time, so that they stay in the processor's cache.
 _TOGETHER = 1 << 16
 
@@ -127,12 +128,13 @@ def _whole_sets(docs: DataFrame) -> DataFrame:
 def _shared_keys(sketches: DataFrame) -> DataFrame:
     """``key, doc_id, n`` for the keys that several documents have.
 
-    Keys are counted with partial sums, so one that very many documents have is
-    spread over tasks like any other.
+    Most keys have one document only, so they are shuffled once and left out
+    there.  A document has one key in each filter: even a key that all documents
+    have adds no more rows to a task than there are documents.
     """
     each = sketches.select(F.explode("keys").alias("key"), "doc_id", "n")
-    shared = each.groupBy("key").agg(F.count("*").alias("often")).where("often > 1").select("key")
-    return each.join(shared, "key")
+    often = F.count("*").over(Window.partitionBy("key"))
+    return each.withColumn("often", often).where("often > 1").drop("often")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -158,14 +160,20 @@ _MEMBER = ("doc_id", "n", "component")
 _PARTS = [f"marks_{i}" for i in range(_MARKS)]
 
 
-def _may_match(threshold: float) -> Column:
-    """Whether the bitmaps of two sets leave room for a similarity of ``threshold``."""
+def _bits() -> Column:
+    """How many bits of a bitmap are set."""
+    return reduce(add, (F.bit_count(F.col(p)) for p in _PARTS))
+
 
-    def lacking(mine: str, theirs: str) -> Column:
-        return reduce(add, (F.bit_count(F.col(mine + p).bitwiseAND(F.bitwise_not(F.col(theirs + p)))) for p in _PARTS))
+def _may_match(threshold: float) -> Column:
+    """Whether the bitmaps of two sets leave room for a similarity of ``threshold``.
 
-    needed = (F.col("n") + F.col("other_n")) * (threshold / (1 + threshold)) - 1e-6
-    return (F.col("n") - lacking("", "other_") >= needed) & (F.col("other_n") - lacking("other_", "") >= needed)
+    A bit of one set alone is a shingle that the other lacks; all others may be shared.
+    """
+    # One sum for both sets: Spark's code for a longer condition is too large to be compiled to machine code.
+    common = reduce(add, (F.bit_count(F.col(p).bitwiseAND(F.col(f"other_{p}"))) for p in _PARTS))
+    hidden = F.least(F.col("n") - F.col("bits"), F.col("other_n") - F.col("other_bits"))
+    return common + hidden >= (F.col("n") + F.col("other_n")) * (threshold / (1 + threshold)) - 1e-6
 
 
 def _meetings(own: DataFrame, sets: DataFrame, threshold: float, turn: int, everyone: bool) -> DataFrame:
@@ -182,9 +190,9 @@ def _meetings(own: DataFrame, sets: DataFrame, threshold: float, turn: int, ever
     if not everyone:
         others = groups.select("key", *(F.col(f"hub.{c}").alias(f"other_{c}") for c in _MEMBER))
     else:
-        marks = sets.select("doc_id", *(F.col("marks")[i].alias(p) for i, p in enumerate(_PARTS)))
+        marks = sets.select("doc_id", *(F.col("marks")[i].alias(p) for i, p in enumerate(_PARTS))).withColumn("bits", _bits())
         own = own.join(groups.select("key"), "key").join(F.broadcast(marks) if marks.count() * _MARKS <= _HELD else marks, "doc_id")
-        others = own.select("key", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, *_PARTS)))
+        others = own.select("key", *(F.col(c).alias(f"other_{c}") for c in (*_MEMBER, "bits", *_PARTS)))
     sizes = (F.col("n") >= F.col("other_n") * threshold) & (F.col("other_n") >= F.col("n") * threshold)
     met = own.join(others, "key").where(sizes & (F.col("component") != F.col("other_component")))
     if everyone:

@@ -43,6 +43,18 @@ def test_bitmaps_never_hide_a_difference_that_is_not_there():
         assert sum(int(v).bit_count() for v in (x & ~y).view(np.uint64)) <= len(np.setdiff1d(a, b))
 
 
+def test_bitmaps_part_sets_that_share_two_thirds(spark):
+    pool = np.random.default_rng(9).integers(0, 2**63, 480, dtype=np.uint64)
+    sets = [np.sort(pool[:400]), np.sort(pool[80:]), np.sort(pool[40:440])]
+    marks = shingle_join.bitmaps(np.concatenate(sets), np.arange(4) * 400)
+    bits = [sum(int(v).bit_count() for v in m.view(np.uint64)) for m in marks]
+    names = ["n", "bits", *shingle_join._PARTS]
+    rows = [(400, b, *m.tolist()) for b, m in zip(bits, marks, strict=True)]
+    # The first set with one of similarity 0.67, then with one of 0.82.
+    pairs = spark.createDataFrame([rows[0] + other for other in rows[1:]], names + [f"other_{n}" for n in names])
+    assert [r[0] for r in pairs.select(shingle_join._may_match(0.75)).collect()] == [False, True]
+
+
 def _assert_groups_of_all_pairs(spark, texts):
     rows = list(enumerate(texts))
     got = {r["doc_id"]: r for r in shingle_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
