tail_and_ingest_growing_files: rebuild a micro-batch's lines once

Symptom: Each micro-batch of appended chunks was split into lines again for its open lines, its read positions and its completed lines.
Evidence: On the sf0.1 tables the stream ran 265 jobs and wrote 63.0 MB of shuffle for 5 MB of text; the kept chunks were released before the lines made from them had been computed. On the sf0.01 tables, with three executors, the run was stopped at 1530 MB of driver memory, with 46 MB of shuffle written by then.
Fix: Complete and unfinished lines come from one rebuild, which is kept until the caller has written them; the state is written from the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1778 -> 1234 s, shuffle 7.12 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 10.63 -> 8.10 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 181 -> 136 MB; at 6 GB of input CPU 5224 -> 2800 s, shuffle 42.31 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 74.92 -> 47.41 GB, longest task 24 -> 3 s, peak JVM execution memory of a task 593 -> 273 MB; with hot keys, at 1 GB of input CPU 2270 -> 1257 s, shuffle 7.12 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 12.06 -> 7.91 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 181 -> 136 MB.

@@ -126,41 +126,44 @@ def drop_carriage_return(text):
     return F.regexp_replace(text, "\r\\z", "")
 
 
-def rebuild_lines(appends: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(complete, open)`` lines of the chunks.
+def rebuild_lines(appends: DataFrame) -> DataFrame:
+    """Every line of the chunks as ``(source_file, line_offset, value, complete)``.
 
-    ``complete`` holds every line ended by a line feed as
-    ``(source_file, line_offset, value)``; ``open`` holds each file's
-    unfinished last line so far as ``(source_file, line_offset, text)``.
+    Lines ended by a line feed are ``complete``.  The others are what a file's
+    unfinished last line has so far, carriage returns included; where a chunk
+    ends with a line feed, that is an empty text at its end.
     """
     pieces = chunk_pieces(appends)
     whole = F.col("ends_line") & (F.col("line_start") == F.col("piece_start"))
     single = pieces.where(whole).select(
-        "source_file", F.col("line_start").alias("line_offset"), drop_carriage_return(F.col("text")).alias("value")
+        "source_file",
+        F.col("line_start").alias("line_offset"),
+        drop_carriage_return(F.col("text")).alias("value"),
+        F.lit(True).alias("complete"),
     )
-    grouped = (
+    joined = (
         pieces.where(~whole)
         .groupBy("source_file", "line_start")
         .agg(
-            F.max("ends_line").alias("_complete"),
+            F.max("ends_line").alias("complete"),
             F.sort_array(F.collect_list(F.struct("piece_start", "text"))).alias("_parts"),
         )
+        .withColumn("_text", F.array_join(F.transform("_parts", lambda p: p["text"]), ""))
         .select(
             "source_file",
             F.col("line_start").alias("line_offset"),
-            "_complete",
-            F.array_join(F.transform("_parts", lambda p: p["text"]), "").alias("_text"),
+            F.when(F.col("complete"), drop_carriage_return(F.col("_text"))).otherwise(F.col("_text")).alias("value"),
+            "complete",
         )
     )
-    joined = grouped.where(F.col("_complete")).select(
-        "source_file", "line_offset", drop_carriage_return(F.col("_text")).alias("value")
-    )
-    unfinished = grouped.where(~F.col("_complete")).select(
-        "source_file", "line_offset", F.col("_text").alias("text")
-    )
-    return single.unionByName(joined), unfinished
+    return single.unionByName(joined)
+
+
+def complete_lines(lines: DataFrame) -> DataFrame:
+    """The lines of :func:`rebuild_lines` that a line feed has ended."""
+    return lines.where("complete").select("source_file", "line_offset", "value")
 
 
 def lines_from_appends(appends: DataFrame) -> DataFrame:
     """Every complete line as ``(source_file, line_offset, value)``."""
-    return rebuild_lines(appends)[0]
+    return complete_lines(rebuild_lines(appends))

@@ -17,11 +17,14 @@ micro-batch fails with that message.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from logweave.operators.appends import rebuild_lines
+from logweave.operators.appends import complete_lines, rebuild_lines
 from logweave.streaming.common import batch_key
 
 PENDING_SCHEMA = StructType(
@@ -52,11 +55,14 @@ def _state(spark: SparkSession, state_dir: str, batch_id: int) -> tuple[DataFram
     )
 
 
-def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
+@contextmanager
+def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> Iterator[DataFrame]:
     """Completed lines of one micro-batch of chunks; writes the next state.
 
-    Returns ``(source_file, line_offset, value)`` for every line this batch
-    completes.  The caller writes them; this function writes the state.
+    Gives ``(source_file, line_offset, value)`` for every line this batch
+    completes.  The caller writes them within the ``with`` block; this function
+    writes the state.  Lines are rebuilt once, for the state and the caller
+    alike, and kept until the block ends.
     """
     spark = chunks.sparkSession
     pending, positions = _state(spark, state_dir, batch_id - 1)
@@ -100,13 +106,13 @@ def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
         )
     )
     placed = candidates.join(layout, ["source_file", "byte_offset"]).persist()
+    region = placed.where("_contiguous").select("source_file", "byte_offset", "chunk", "region_start")
+    lines = rebuild_lines(region).persist()
     try:
-        region = placed.where("_contiguous").select("source_file", "byte_offset", "chunk", "region_start")
-        complete, unfinished = rebuild_lines(region)
-        complete = complete.persist()
+        unfinished = lines.where(~F.col("complete"))
         held = placed.where(~F.col("_contiguous")).select("source_file", "byte_offset", "chunk")
-        opened = unfinished.where(F.col("text") != "").select(
-            "source_file", F.col("line_offset").alias("byte_offset"), F.col("text").alias("chunk")
+        opened = unfinished.where(F.col("value") != "").select(
+            "source_file", F.col("line_offset").alias("byte_offset"), F.col("value").alias("chunk")
         )
         reached = region.groupBy("source_file").agg(
             F.max(F.col("byte_offset") + F.octet_length("chunk")).cast("bigint").alias("next_offset")
@@ -126,6 +132,7 @@ def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
         folder = f"{state_dir}/batch={batch_key(batch_id)}"
         opened.unionByName(held).write.mode("overwrite").parquet(f"{folder}/pending")
         moved.unionByName(kept).join(newest, "source_file").write.mode("overwrite").parquet(f"{folder}/positions")
-        return complete
+        yield complete_lines(lines)
     finally:
+        lines.unpersist()
         placed.unpersist()

@@ -9,6 +9,7 @@ import pytest
 from logweave.operators.appends import lines_from_appends
 from logweave.sources.tables import read_log_appends, table_path
 from logweave.streaming import growing
+from logweave.streaming.chunk_tail import tail_step
 from logweave.streaming.common import wait
 from tests.compare import same_rows
 from tests.conftest import tables_dir
@@ -123,3 +124,23 @@ def test_stream_holds_chunks_that_arrive_ahead_of_a_gap(spark, tmp_path):
     got = growing.read_tailed_lines(spark, out).collect()
     ok, diff = same_rows(got, brute_force_lines(rows))
     assert ok, diff
+
+
+def _stages_run(spark, group, action):
+    """What ``action`` returns, and how many stages had to run for it."""
+    spark.sparkContext.setJobGroup(group, group)
+    result = action()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    infos = [tracker.getStageInfo(s) for s in stages]
+    return result, sum(1 for info in infos if info and info.numCompletedTasks)
+
+
+def test_batch_state_and_lines_come_from_one_rebuild(spark, tmp_path):
+    rows = chunked("a", TEXT_A, [5, 20, 21, 30, 40, 41, 42]) + chunked("b", TEXT_B, [1, 7])
+    with tail_step(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "state"), 0) as lines:
+        # The state is written, so the lines are there: reading them shuffles nothing again.
+        got, stages = _stages_run(spark, "tailed-lines", lambda: [tuple(r) for r in lines.collect()])
+    assert stages == 1
+    ok, diff = same_rows(got, brute_force_lines(rows))
+    assert ok, diff
