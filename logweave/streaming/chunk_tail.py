archive_growing_files: shuffle a micro-batch's chunks once

Symptom: Chunks were grouped twice to drop repeats, and again to find where a file has a gap. Read positions came from four joins that repeated each other.
Evidence: On the sf0.1 tables the three micro-batches wrote 9.0 MB of shuffle in 91 jobs, with about 0.6 MB of packed chunk text each.
Fix: New and waiting chunks are checked and grouped together once. The search for gaps takes only offsets and lengths from the batch, and the new positions are one aggregate. The first micro-batch no longer starts Python workers to read an empty state.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2431 -> 1711 s, shuffle 6.75 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 11.91 -> 6.98 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 181 -> 136 MB; at 6 GB of input CPU 6437 -> 2867 s, shuffle 40.57 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 70.77 -> 41.95 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 593 -> 273 MB; with hot keys, at 1 GB of input CPU 2872 -> 1567 s, shuffle 6.75 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 10.35 -> 7.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 181 -> 136 MB.

@@ -47,7 +47,8 @@ POSITION_SCHEMA = StructType(
 def _state(spark: SparkSession, state_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Pending chunks and read positions left by micro-batch ``batch_id`` (empty before the first)."""
     if batch_id < 0:
-        return spark.createDataFrame([], PENDING_SCHEMA), spark.createDataFrame([], POSITION_SCHEMA)
+        # The limit shows the optimizer that there are no rows; without it Python workers start to send none.
+        return spark.createDataFrame([], PENDING_SCHEMA).limit(0), spark.createDataFrame([], POSITION_SCHEMA).limit(0)
     folder = f"{state_dir}/batch={batch_key(batch_id)}"
     return (
         spark.read.schema(PENDING_SCHEMA).parquet(f"{folder}/pending"),
@@ -55,26 +56,25 @@ def _state(spark: SparkSession, state_dir: str, batch_id: int) -> tuple[DataFram
     )
 
 
-@contextmanager
-def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> Iterator[DataFrame]:
-    """Completed lines of one micro-batch of chunks; writes the next state.
+def placed_chunks(chunks: DataFrame, pending: DataFrame, positions: DataFrame) -> DataFrame:
+    """New and pending chunks, each once, and whether they continue their file without a gap.
 
-    Gives ``(source_file, line_offset, value)`` for every line this batch
-    completes.  The caller writes them within the ``with`` block; this function
-    writes the state.  Lines are rebuilt once, for the state and the caller
-    alike, and kept until the block ends.
+    Besides the chunk: its end, the byte where the file's open line begins
+    (``region_start``), and ``contiguous``.
     """
-    spark = chunks.sparkSession
-    pending, positions = _state(spark, state_dir, batch_id - 1)
-    new = chunks.groupBy("source_file", "byte_offset", "chunk").agg(F.max("appended_at").alias("appended_at"))
+    arrived = (
+        chunks.withColumn("_pending", F.lit(False))
+        .unionByName(pending.withColumn("_pending", F.lit(True)), allowMissingColumns=True)
+        .withColumn("end_offset", F.col("byte_offset") + F.octet_length("chunk"))
+    )
 
     # Drop repeats of bytes already read; stop on a chunk overlapping them.
-    size = F.octet_length("chunk").cast("bigint")
-    checked = new.join(positions, "source_file", "left").where(
-        F.col("next_offset").isNull()
+    checked = arrived.join(positions, "source_file", "left").where(
+        F.col("_pending")
+        | F.col("next_offset").isNull()
         | (F.col("byte_offset") >= F.col("next_offset"))
         | F.when(
-            (F.col("byte_offset") + size > F.col("next_offset")) | (F.col("appended_at") > F.col("last_appended")),
+            (F.col("end_offset") > F.col("next_offset")) | (F.col("appended_at") > F.col("last_appended")),
             F.raise_error(
                 F.concat(
                     F.col("source_file"), F.lit(": chunk at byte "), F.col("byte_offset").cast("string"),
@@ -84,54 +84,75 @@ def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> Iterator[Data
             ),
         ).otherwise(F.lit(False))
     )
-    candidates = checked.select("source_file", "byte_offset", "chunk").unionByName(pending).distinct()
+    candidates = checked.select("source_file", "byte_offset", "chunk").distinct()
 
     # The chunks that continue each file without a gap from its open line.
     # Only offsets and lengths go through the per-file windows; the text
     # joins back on (file, offset), so no file's bytes gather in one task.
-    start = F.coalesce(F.col("line_start"), F.lit(0).cast("bigint"))
+    extents = checked.select(
+        "source_file",
+        "byte_offset",
+        "end_offset",
+        F.coalesce("line_start", F.lit(0)).cast("bigint").alias("region_start"),
+    ).distinct()
     earlier = Window.partitionBy("source_file").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, -1)
     whole_file = Window.partitionBy("source_file")
     layout = (
-        candidates.select("source_file", "byte_offset", (F.col("byte_offset") + size).alias("_end"))
-        .join(positions.select("source_file", "line_start"), "source_file", "left")
-        .withColumn("region_start", start)
-        .withColumn("_reach", F.coalesce(F.max("_end").over(earlier), F.col("region_start")))
+        extents.withColumn("_reach", F.coalesce(F.max("end_offset").over(earlier), F.col("region_start")))
         .withColumn("_gap", F.min(F.when(F.col("byte_offset") > F.col("_reach"), F.col("byte_offset"))).over(whole_file))
         .select(
             "source_file",
             "byte_offset",
+            "end_offset",
             "region_start",
-            (F.col("_gap").isNull() | (F.col("byte_offset") < F.col("_gap"))).alias("_contiguous"),
+            (F.col("_gap").isNull() | (F.col("byte_offset") < F.col("_gap"))).alias("contiguous"),
         )
     )
-    placed = candidates.join(layout, ["source_file", "byte_offset"]).persist()
-    region = placed.where("_contiguous").select("source_file", "byte_offset", "chunk", "region_start")
+    return candidates.join(layout, ["source_file", "byte_offset"])
+
+
+@contextmanager
+def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> Iterator[DataFrame]:
+    """Completed lines of one micro-batch of chunks; writes the next state.
+
+    Gives ``(source_file, line_offset, value)`` for every line this batch
+    completes.  The caller writes them within the ``with`` block; this function
+    writes the state.  Lines are rebuilt once, for the state and the caller
+    alike, and kept until the block ends.
+    """
+    spark = chunks.sparkSession
+    pending, positions = _state(spark, state_dir, batch_id - 1)
+    placed = placed_chunks(chunks, pending, positions).persist()
+    region = placed.where("contiguous").select("source_file", "byte_offset", "chunk", "region_start")
     lines = rebuild_lines(region).persist()
     try:
         unfinished = lines.where(~F.col("complete"))
-        held = placed.where(~F.col("_contiguous")).select("source_file", "byte_offset", "chunk")
+        held = placed.where(~F.col("contiguous")).select("source_file", "byte_offset", "chunk")
         opened = unfinished.where(F.col("value") != "").select(
             "source_file", F.col("line_offset").alias("byte_offset"), F.col("value").alias("chunk")
         )
-        reached = region.groupBy("source_file").agg(
-            F.max(F.col("byte_offset") + F.octet_length("chunk")).cast("bigint").alias("next_offset")
-        )
-        open_starts = unfinished.groupBy("source_file").agg(F.max("line_offset").alias("_open"))
-        moved = reached.join(open_starts, "source_file", "left").select(
-            "source_file", "next_offset", F.coalesce("_open", "next_offset").alias("line_start")
-        )
-        # Every file of the batch or the state, with what moved and what stays.
-        newest = (
-            new.select("source_file", F.col("appended_at").alias("last_appended"))
-            .unionByName(positions.select("source_file", "last_appended"))
+        # Every file of the batch or the state: where it moved to, or else where it stays.
+        moved = (
+            positions.unionByName(
+                chunks.select("source_file", F.col("appended_at").alias("last_appended")), allowMissingColumns=True
+            )
+            .unionByName(
+                placed.where("contiguous").select("source_file", F.col("end_offset").alias("_reached")), allowMissingColumns=True
+            )
+            .unionByName(unfinished.select("source_file", F.col("line_offset").alias("_open")), allowMissingColumns=True)
             .groupBy("source_file")
-            .agg(F.max("last_appended").alias("last_appended"))
+            .agg(*[F.max(c).alias(c) for c in ("next_offset", "line_start", "last_appended", "_reached", "_open")])
+            .select(
+                "source_file",
+                F.coalesce("_reached", "next_offset").alias("next_offset"),
+                F.coalesce("_open", "_reached", "line_start").alias("line_start"),
+                "last_appended",
+            )
+            .where(F.col("next_offset").isNotNull())
         )
-        kept = positions.drop("last_appended").join(moved.select("source_file"), "source_file", "left_anti")
         folder = f"{state_dir}/batch={batch_key(batch_id)}"
         opened.unionByName(held).write.mode("overwrite").parquet(f"{folder}/pending")
-        moved.unionByName(kept).join(newest, "source_file").write.mode("overwrite").parquet(f"{folder}/positions")
+        moved.write.mode("overwrite").parquet(f"{folder}/positions")
         yield complete_lines(lines)
     finally:
         lines.unpersist()

@@ -9,7 +9,7 @@ import pytest
 from logweave.operators.appends import lines_from_appends
 from logweave.sources.tables import read_log_appends, table_path
 from logweave.streaming import growing
-from logweave.streaming.chunk_tail import tail_step
+from logweave.streaming.chunk_tail import PENDING_SCHEMA, POSITION_SCHEMA, placed_chunks, tail_step
 from logweave.streaming.common import wait
 from tests.compare import same_rows
 from tests.conftest import tables_dir
@@ -144,3 +144,33 @@ def test_batch_state_and_lines_come_from_one_rebuild(spark, tmp_path):
     assert stages == 1
     ok, diff = same_rows(got, brute_force_lines(rows))
     assert ok, diff
+
+
+def test_chunk_texts_are_grouped_once_to_drop_repeats(spark, tmp_path):
+    def stored(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    chunks = stored("chunks", chunked("a", TEXT_A, [5, 20]), SCHEMA)
+    pending = stored("pending", [("b", 0, "half a ")], PENDING_SCHEMA)
+    positions = stored("positions", [("b", 7, 0, dt.datetime(2026, 3, 1))], POSITION_SCHEMA)
+    plan = placed_chunks(chunks, pending, positions)._jdf.queryExecution().executedPlan().toString()
+    by_text = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "chunk#" in line]
+    assert len(by_text) == 1
+
+
+def test_state_keeps_quiet_files_and_chunks_ahead_of_a_gap(spark, tmp_path):
+    a = chunked("a", TEXT_A, [5, 20, 40])
+    b = chunked("b", TEXT_B, [3, 7])
+    c = chunked("c", TEXT_A, [15, 30])
+    batches = [
+        [a[0], b[0], c[1], c[1]],  # "c" starts with a gap
+        [a[1], a[0]],  # "b" and "c" are quiet; a chunk of "a" comes again
+        [a[2], a[3], b[1], b[2], c[0], c[2]],
+    ]
+    got = []
+    for batch_id, rows in enumerate(batches):
+        with tail_step(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "state"), batch_id) as lines:
+            got += [tuple(r) for r in lines.collect()]
+    ok, diff = same_rows(got, brute_force_lines(a + b + c))
+    assert ok, diff
