@@ -126,14 +126,14 @@ def drop_carriage_return(text):
     return F.regexp_replace(text, "\r\\z", "")
 
 
-def rebuild_lines(appends: DataFrame) -> DataFrame:
-    """Every line of the chunks as ``(source_file, line_offset, value, complete)``.
+def rebuild_lines(pieces: DataFrame) -> DataFrame:
+    """Every line of :func:`chunk_pieces` as ``(source_file, line_offset, value, complete)``.
 
     Lines ended by a line feed are ``complete``.  The others are what a file's
     unfinished last line has so far, carriage returns included; where a chunk
-    ends with a line feed, that is an empty text at its end.
+    ends with a line feed, that is an empty text at its end.  ``pieces`` is read
+    twice, so keep it when splitting the chunks again would cost more.
     """
-    pieces = chunk_pieces(appends)
     whole = F.col("ends_line") & (F.col("line_start") == F.col("piece_start"))
     single = pieces.where(whole).select(
         "source_file",
@@ -166,4 +166,4 @@ def complete_lines(lines: DataFrame) -> DataFrame:
 
 def lines_from_appends(appends: DataFrame) -> DataFrame:
     """Every complete line as ``(source_file, line_offset, value)``."""
-    return complete_lines(rebuild_lines(appends))
+    return complete_lines(rebuild_lines(chunk_pieces(appends)))

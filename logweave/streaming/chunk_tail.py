@@ -20,11 +20,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from logweave.operators.appends import complete_lines, rebuild_lines
+from logweave.operators.appends import chunk_pieces, complete_lines, rebuild_lines
 from logweave.streaming.common import batch_key
 
 PENDING_SCHEMA = StructType(
@@ -124,7 +125,9 @@ def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> Iterator[Data
     pending, positions = _state(spark, state_dir, batch_id - 1)
     placed = placed_chunks(chunks, pending, positions).persist()
     region = placed.where("contiguous").select("source_file", "byte_offset", "chunk", "region_start")
-    lines = rebuild_lines(region).persist()
+    # Lines within a chunk and lines across chunks both come from these; on disk, they take no memory.
+    pieces = chunk_pieces(region).persist(StorageLevel.DISK_ONLY)
+    lines = rebuild_lines(pieces).persist()
     try:
         unfinished = lines.where(~F.col("complete"))
         held = placed.where(~F.col("contiguous")).select("source_file", "byte_offset", "chunk")
@@ -156,4 +159,5 @@ def tail_step(chunks: DataFrame, state_dir: str, batch_id: int) -> Iterator[Data
         yield complete_lines(lines)
     finally:
         lines.unpersist()
+        pieces.unpersist()
         placed.unpersist()

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from logweave.operators.appends import lines_from_appends
+from logweave.operators.appends import chunk_pieces, complete_lines, lines_from_appends, rebuild_lines
 from logweave.sources.tables import read_log_appends, table_path
 from logweave.streaming import growing
 from logweave.streaming.chunk_tail import PENDING_SCHEMA, POSITION_SCHEMA, placed_chunks, tail_step
@@ -146,6 +146,30 @@ def test_batch_state_and_lines_come_from_one_rebuild(spark, tmp_path):
     assert ok, diff
 
 
+def test_lines_are_rebuilt_from_kept_pieces(spark):
+    rows = chunked("a", TEXT_A, [5, 20, 21, 30, 40, 41, 42]) + chunked("b", TEXT_B, [1, 7])
+    pieces = chunk_pieces(spark.createDataFrame(rows, SCHEMA)).persist()
+    try:
+        pieces.count()
+        lines = complete_lines(rebuild_lines(pieces))
+        got, stages = _stages_run(spark, "kept-pieces", lambda: [tuple(r) for r in lines.collect()])
+    finally:
+        pieces.unpersist()
+    # Only lines across chunks are grouped; no chunk is split or placed again.
+    assert stages <= 2
+    ok, diff = same_rows(got, brute_force_lines(rows))
+    assert ok, diff
+
+
+def test_a_batch_keeps_nothing_after_its_lines_are_written(spark, tmp_path):
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(kept())
+    with tail_step(spark.createDataFrame(chunked("a", TEXT_A, [5, 20]), SCHEMA), str(tmp_path / "state"), 0) as lines:
+        lines.count()
+        assert set(kept()) > before
+    assert set(kept()) <= before
+
+
 def test_chunk_texts_are_grouped_once_to_drop_repeats(spark, tmp_path):
     def stored(name, rows, schema):
         spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name))
